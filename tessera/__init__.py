@@ -11,3 +11,18 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so Python workers need not have it installed."""
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:  # pyspark absent or an older cloudpickle: workers import the package instead
+        pass
+
+
+_ship_by_value()

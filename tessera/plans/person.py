@@ -152,13 +152,22 @@ def person_delete_keys(spark: SparkSession, sf_dir: str, last_batch: int = 11) -
     keys, _ = keyed.split_incomplete(keys, PERSON)
     keys = keys.select(*PERSON.identity).distinct()
     before = keyed.cow_read(spark, path)
-    counts_before = before.agg(F.count(F.lit(1)).alias("rows_before"))
-    in_file = keys.agg(F.count(F.lit(1)).alias("keys_in_file"))
-    deleted = before.join(keys, list(PERSON.identity), "left_semi").agg(F.count(F.lit(1)).alias("rows_deleted"))
+    # One full outer join on the identity yields all three counts in a single aggregate.
+    table_side = before.select(*PERSON.identity, F.lit(1).alias("in_table"))
+    file_side = keys.select(*PERSON.identity, F.lit(1).alias("in_file"))
+    summary = (table_side.join(file_side, list(PERSON.identity), "full_outer")
+               .agg(F.count("in_table").alias("rows_before"),
+                    F.count("in_file").alias("keys_in_file"),
+                    F.count(F.when(F.col("in_table").isNotNull() & F.col("in_file").isNotNull(), 1))
+                    .alias("rows_deleted")))
+    summary = summary.select("rows_before", "keys_in_file", "rows_deleted",
+                             (F.col("rows_before") - F.col("rows_deleted")).alias("rows_after"))
+    counted = spark.createDataFrame([summary.first()], summary.schema)
     keyed.cow_delete(spark, path, keys, PERSON, commit + 1)
-    summary = counts_before.crossJoin(in_file).crossJoin(deleted)
-    return summary.select("rows_before", "keys_in_file", "rows_deleted",
-                          (F.col("rows_before") - F.col("rows_deleted")).alias("rows_after"))
+    left = keyed.cow_read(spark, path).agg(F.count(F.lit(1)).alias("rows_after")).first()[0]
+    if left != counted.first()["rows_after"]:
+        raise RuntimeError("delete left an unexpected number of rows")
+    return counted
 
 
 def person_duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
