@@ -90,7 +90,7 @@ def create_text_table(spark: SparkSession, database: str, table: str, schema: St
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({_ddl(schema)}) USING csv "
-        f"OPTIONS (sep '{sep}', header 'false', quote '', escape '', mode 'PERMISSIVE') "
+        f"OPTIONS (sep '{sep}', header 'false', quote '', escape '', nullValue '\\u0000', mode 'PERMISSIVE') "
         f"LOCATION '{location}'"
     )
     return name

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Marker for NULL in CSV, so that NULL and empty text stay apart on a round trip.
+CSV_NULL = "\\N"
+
 # Timestamp text format that keeps microseconds (the CSV/JSON default drops them).
 MICROS_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 MICROS_TS_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -62,6 +65,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .option("emptyValue", '""')
+       .option("nullValue", CSV_NULL)
        .option("escapeQuotes", True)
        .csv(path))
 
@@ -75,6 +79,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("emptyValue", "")
+            .option("nullValue", CSV_NULL)
             .option("multiLine", True)
             .option("mode", "FAILFAST")
             .schema(schema)
