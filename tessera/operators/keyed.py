@@ -191,7 +191,7 @@ def latest_commit(spark: SparkSession, path: str, kind: str | None = None) -> in
     return None if value is None else int(value)
 
 
-def _record_commit(spark: SparkSession, path: str, commit: int, kind: str, location: str,
+def record_commit(spark: SparkSession, path: str, commit: int, kind: str, location: str,
                    schema: StructType | None = None) -> None:
     """Write the log row of a finished commit; the schema keeps partition columns typed on read."""
     row = spark.createDataFrame([(int(commit), kind, location, schema.json() if schema else None)],
@@ -258,7 +258,7 @@ def cow_apply(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec,
     table = resolve(changes, spec).select(*stored)
     location = _snapshot_location(path, new_commit)
     table.write.mode("overwrite").partitionBy(*spec.partition_fields).parquet(location)
-    _record_commit(spark, path, new_commit, "snapshot", location, _stored_schema(table, spec))
+    record_commit(spark, path, new_commit, "snapshot", location, _stored_schema(table, spec))
     return int(new_commit)
 
 
@@ -278,7 +278,7 @@ def cow_delete(spark: SparkSession, path: str, keys: DataFrame, spec: KeySpec, c
     location = _snapshot_location(path, commit)
     kept = kept.select(*table.columns)
     kept.write.mode("overwrite").partitionBy(*spec.partition_fields).parquet(location)
-    _record_commit(spark, path, commit, "snapshot", location, _stored_schema(kept, spec))
+    record_commit(spark, path, commit, "snapshot", location, _stored_schema(kept, spec))
     return commit
 
 
@@ -300,7 +300,7 @@ def mor_append(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec
     commits = changes.select(spec.commit_column).distinct()
     top = commits.agg(F.max(spec.commit_column)).first()[0]
     if top is not None:
-        _record_commit(spark, path, int(top), "changes", f"{path}/changes")
+        record_commit(spark, path, int(top), "changes", f"{path}/changes")
 
 
 def mor_read(spark: SparkSession, path: str, spec: KeySpec, upto: int | None = None,
@@ -326,4 +326,4 @@ def mor_compact(spark: SparkSession, path: str, spec: KeySpec, upto: int) -> Non
     changes = spark.read.parquet(f"{path}/changes")
     base = resolve(changes, spec, upto=upto, keep_deletes=True)
     base.write.mode("overwrite").parquet(f"{path}/base/v={int(upto)}")
-    _record_commit(spark, path, int(upto), "base", f"{path}/base/v={int(upto)}")
+    record_commit(spark, path, int(upto), "base", f"{path}/base/v={int(upto)}")
