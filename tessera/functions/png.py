@@ -1,0 +1,169 @@
+"""PNG decoding for image files held as binary columns.
+
+A file is decodable when it is a complete, valid PNG: the signature, an ``IHDR`` header, one or
+more ``IDAT`` chunks and a final ``IEND``, every chunk with a correct CRC, nothing after ``IEND``,
+and pixel data of exactly the declared size. Grey, RGB and RGBA images with 8-bit samples are
+supported (interlaced or not); pixels come out row by row with colour channels in blue, green,
+red (then alpha) order and the OpenCV type code used by image tables (0, 16 or 24).
+
+:func:`decode_png` is a small per-file helper; :func:`decode_column` applies it to Arrow batches
+inside a pandas UDF, so Spark distributes the files over tasks and no file passes through the
+driver.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+# PNG colour type -> (channels, OpenCV type code of the decoded image).
+COLOUR_TYPES = {0: (1, 0), 2: (3, 16), 6: (4, 24)}
+# Adam7 passes: (first row, first column, row step, column step).
+ADAM7 = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
+
+DECODED = StructType([
+    StructField("height", IntegerType()),
+    StructField("width", IntegerType()),
+    StructField("n_channels", IntegerType()),
+    StructField("mode", IntegerType()),
+    StructField("data", BinaryType()),
+])
+
+
+def _chunks(blob: bytes):
+    pos = len(SIGNATURE)
+    end = len(blob)
+    while pos < end:
+        if pos + 12 > end:
+            raise ValueError("truncated chunk")
+        (length,) = struct.unpack(">I", blob[pos:pos + 4])
+        kind = blob[pos + 4:pos + 8]
+        body = blob[pos + 8:pos + 8 + length]
+        if len(body) != length or pos + 12 + length > end:
+            raise ValueError("truncated chunk")
+        (crc,) = struct.unpack(">I", blob[pos + 8 + length:pos + 12 + length])
+        if zlib.crc32(kind + body) & 0xFFFFFFFF != crc:
+            raise ValueError("bad checksum")
+        yield kind, body
+        pos += 12 + length
+
+
+def _paeth(a: int, b: int, c: int) -> int:
+    p = a + b - c
+    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+    if pa <= pb and pa <= pc:
+        return a
+    return b if pb <= pc else c
+
+
+def _unfilter(raw: bytes, width: int, height: int, bpp: int) -> np.ndarray:
+    """Undo the per-row filters of one (sub-)image; returns rows of ``width * bpp`` bytes."""
+    stride = width * bpp
+    if len(raw) != height * (stride + 1):
+        raise ValueError("pixel data of the wrong size")
+    out = np.zeros((height, stride), dtype=np.uint8)
+    prev = np.zeros(stride, dtype=np.int32)
+    for y in range(height):
+        start = y * (stride + 1)
+        kind = raw[start]
+        line = np.frombuffer(raw, dtype=np.uint8, count=stride, offset=start + 1).astype(np.int32)
+        if kind == 0:
+            cur = line
+        elif kind == 2:
+            cur = (line + prev) & 0xFF
+        elif kind in (1, 3, 4):
+            cur = line.copy()
+            for i in range(stride):
+                left = cur[i - bpp] if i >= bpp else 0
+                if kind == 1:
+                    pred = left
+                elif kind == 3:
+                    pred = (left + prev[i]) >> 1
+                else:
+                    pred = _paeth(left, prev[i], prev[i - bpp] if i >= bpp else 0)
+                cur[i] = (cur[i] + pred) & 0xFF
+        else:
+            raise ValueError("unknown filter")
+        out[y] = cur
+        prev = cur
+    return out
+
+
+def decode_png(blob: bytes | None):
+    """(height, width, channels, mode, BGR(A) bytes) of a valid PNG, or None."""
+    if not blob or not blob.startswith(SIGNATURE):
+        return None
+    try:
+        header, idat, ended = None, [], False
+        for kind, body in _chunks(blob):
+            if ended:
+                return None
+            if header is None:
+                if kind != b"IHDR" or len(body) != 13:
+                    return None
+                header = struct.unpack(">IIBBBBB", body)
+            elif kind == b"IDAT":
+                idat.append(body)
+            elif kind == b"IEND":
+                ended = True
+        if header is None or not ended or not idat:
+            return None
+        width, height, depth, colour, compression, filtering, interlace = header
+        if depth != 8 or colour not in COLOUR_TYPES or compression or filtering or interlace > 1:
+            return None
+        if width == 0 or height == 0:
+            return None
+        channels, mode = COLOUR_TYPES[colour]
+        inflater = zlib.decompressobj()
+        raw = inflater.decompress(b"".join(idat))
+        if not inflater.eof or inflater.unused_data:
+            return None
+        if interlace == 0:
+            pixels = _unfilter(raw, width, height, channels)
+        else:
+            pixels = np.zeros((height, width * channels), dtype=np.uint8)
+            pos = 0
+            for y0, x0, dy, dx in ADAM7:
+                pw = (width - x0 + dx - 1) // dx if width > x0 else 0
+                ph = (height - y0 + dy - 1) // dy if height > y0 else 0
+                if pw == 0 or ph == 0:
+                    continue
+                size = ph * (pw * channels + 1)
+                sub = _unfilter(raw[pos:pos + size], pw, ph, channels).reshape(ph, pw, channels)
+                pos += size
+                view = pixels.reshape(height, width, channels)
+                view[y0::dy, x0::dx] = sub
+            if pos != len(raw):
+                return None
+        image = pixels.reshape(height, width, channels)
+        if channels >= 3:
+            image = image[:, :, [2, 1, 0] + ([3] if channels == 4 else [])]
+        return height, width, channels, mode, image.tobytes()
+    except (ValueError, zlib.error, struct.error):
+        return None
+
+
+@pandas_udf(DECODED)
+def _decode_batch(blobs: pd.Series) -> pd.DataFrame:
+    rows = [decode_png(None if b is None else bytes(b)) for b in blobs]
+    cols = list(zip(*[r if r is not None else (None,) * 5 for r in rows])) or [[]] * 5
+    frame = pd.DataFrame({
+        "height": pd.array(cols[0], dtype="Int32"),
+        "width": pd.array(cols[1], dtype="Int32"),
+        "n_channels": pd.array(cols[2], dtype="Int32"),
+        "mode": pd.array(cols[3], dtype="Int32"),
+        "data": pd.Series(cols[4], dtype=object),
+    })
+    return frame
+
+
+def decode_column(content: Column) -> Column:
+    """Struct (height, width, n_channels, mode, data) per file; all fields NULL when undecodable."""
+    return _decode_batch(content)

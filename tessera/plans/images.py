@@ -1,0 +1,60 @@
+"""Image jobs over ``image_blobs`` (files as a binary-file reader returns them)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.functions import dates, png
+from tessera.operators import keyed
+from tessera.session import read_table, work_dir
+
+IMAGE_KEYS = keyed.KeySpec(record_key=("uuid",), partition_fields=("dt",), ordering="ts")
+
+
+def image_blobs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "image_blobs")
+
+
+def decode_images(blobs: DataFrame) -> DataFrame:
+    """Decodable files as rows of origin, size, channels, mode and BGR(A) pixel bytes.
+
+    Undecodable files are dropped, never failing the job.
+    """
+    decoded = blobs.select(F.col("path").alias("origin"), png.decode_column(F.col("content")).alias("img"))
+    return decoded.where(F.col("img.data").isNotNull()).select(
+        "origin", "img.height", "img.width", "img.n_channels", "img.mode", "img.data")
+
+
+def image_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Decode the image files, dropping those that are not valid images."""
+    return decode_images(image_blobs(spark, sf_dir))
+
+
+def ingest_images(spark: SparkSession, blobs: DataFrame, path: str, commit: int) -> int | None:
+    """Load decoded images into a keyed table keyed by origin and partitioned by load day.
+
+    ``dt`` is the UTC day of the file's modification time; the load is stamped with ``commit``.
+    Loading the same files again replaces their rows with identical ones.
+    """
+    decoded = blobs.select(
+        F.col("path").alias("uuid"),
+        dates.stamp_yyyymmdd(F.col("modificationTime")).alias("dt"),
+        dates.epoch_millis(F.col("modificationTime")).alias("ts"),
+        png.decode_column(F.col("content")).alias("img"),
+    ).where(F.col("img.data").isNotNull())
+    batch = decoded.select(
+        "uuid", "dt", "ts", "img.height", "img.width", "img.n_channels", "img.mode", "img.data",
+        F.lit("upsert").alias("op"), F.lit(commit).cast("bigint").alias("batch_id"))
+    return keyed.cow_apply(spark, path, batch, IMAGE_KEYS, ["height", "width", "n_channels", "mode", "data"])
+
+
+def image_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ingest the image files twice (commits 1 and 2) and read the keyed table's snapshot."""
+    path = work_dir(spark, "image-table")
+    blobs = image_blobs(spark, sf_dir)
+    ingest_images(spark, blobs, path, 1)
+    ingest_images(spark, blobs, path, 2)
+    table = keyed.cow_read(spark, path)
+    return table.select("uuid", "dt", "height", "width", "n_channels", "mode",
+                        F.octet_length("data").cast("bigint").alias("data_length"))
