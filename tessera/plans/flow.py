@@ -182,6 +182,18 @@ SELECT CASE WHEN f[11] IN ('200', '206') THEN f[11] ELSE 'Error' END AS status_l
 FROM g WHERE ok IS TRUE GROUP BY 1
 """
 
+def _num(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '[0-9]+') THEN TRY_CAST({expr} AS BIGINT) END"
+
+
+FLOW_LOG_LOAD_SQL = _WELL_FORMED + f"""
+SELECT source_file, byte_offset, {_num("trim(f[1], ' ')")} AS epoch_ms, f[2] AS subscriber,
+       f[3] AS access_point, f[4] AS ip, NULLIF(f[5], '') AS host, NULLIF(f[6], '') AS category,
+       {_num("f[7]")} AS up_packets, {_num("f[8]")} AS down_packets, CAST(up_h AS BIGINT) AS up,
+       CAST(down_h AS BIGINT) AS down, TRY_CAST({_num("f[11]")} AS INTEGER) AS status
+FROM g WHERE ok IS TRUE
+"""
+
 FLOW_LINE_COUNT_SQL = "SELECT COUNT(*) AS lines, COUNT(*) > 0 AS non_empty FROM flow_log"
 
 FLOW_ROUTE_PARTITIONS_SQL = _WELL_FORMED + """
