@@ -39,7 +39,7 @@ FIELD_NAMES = (
 
 def strip_line_end(line: Column) -> Column:
     """Remove trailing tab and carriage-return characters (a reader may leave both)."""
-    return F.regexp_replace(line, r"[\t\r]+$", "")
+    return F.rtrim(line, F.lit("\t\r"))
 
 
 def fields(line: Column) -> Column:

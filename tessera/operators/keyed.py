@@ -241,27 +241,37 @@ def cow_apply(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec,
         rejected.write.mode("append").parquet(quarantine)
     if current_commit is not None:
         complete = complete.where(F.col(spec.batch_column) > F.lit(current_commit))
-    changes = change_rows(complete, spec)
+    # The newest commit comes from one pruned column of the batches, before any shuffle.
+    new_commit = complete.agg(F.max(spec.batch_column)).first()[0]
+    if new_commit is None:
+        return current_commit
     stored = [*spec.record_key, *spec.partition_fields, *columns, spec.ordering, spec.commit_column]
     stored = list(dict.fromkeys(stored))
     change_cols = list(dict.fromkeys([*stored, spec.op_column, *spec.tie_break]))
-    changes = changes.select(*change_cols)
-    new_commit = changes.agg(F.max(spec.commit_column)).first()[0]
-    if new_commit is None:
-        return current_commit
-    if current_commit is not None:
-        base = cow_read(spark, path).withColumn(spec.op_column, F.lit("upsert"))
-        for name in spec.tie_break:
-            if name not in base.columns:
-                base = base.withColumn(name, F.lit(None))
-        changes = base.select(*change_cols).unionByName(changes)
-    table = resolve(changes, spec).select(*stored)
+    changes = change_rows(complete, spec).select(*change_cols)
+    if current_commit is None:
+        table = resolve(changes, spec).select(*stored)
+    else:
+        table = merge_changes(cow_read(spark, path).select(*stored), changes, spec)
     location = _snapshot_location(path, new_commit)
     table.write.mode("overwrite").partitionBy(*spec.partition_fields).parquet(location)
     record_commit(spark, path, new_commit, "snapshot", location, _stored_schema(table, spec))
     return int(new_commit)
 
 
+def merge_changes(base: DataFrame, changes: DataFrame, spec: KeySpec) -> DataFrame:
+    """Current rows after applying change rows (all newer than ``base``) to ``base``.
+
+    Only the change rows are resolved (shuffled by identity); the base is filtered with an anti
+    join on the changed identities, which adaptive execution turns into a broadcast join when
+    the changes are small, so a large base is scanned once and never shuffled.
+    """
+    latest = resolve(changes, spec, keep_deletes=True)
+    kept = base.join(latest.select(*spec.identity), list(spec.identity), "left_anti")
+    upserts = latest.where(F.col(spec.op_column) != F.lit(spec.delete_op)).select(*base.columns)
+    return kept.unionByName(upserts)
+
+
 def cow_delete(spark: SparkSession, path: str, keys: DataFrame, spec: KeySpec, commit: int) -> int:
     """Delete the identities in ``keys`` as a new commit; absent keys are ignored.
 
@@ -305,25 +315,42 @@ def mor_append(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec
 
 def mor_read(spark: SparkSession, path: str, spec: KeySpec, upto: int | None = None,
              after: int | None = None) -> DataFrame:
-    """Resolve the current rows: compacted base (if any) plus change rows after it."""
+    """Resolve the current rows: compacted base (if any) plus the change rows after it.
+
+    The change rows after the base are resolved and merged into the base with an anti join, so
+    the base is not shuffled on read.
+    """
     base_commit = latest_commit(spark, path, "base")
     changes = spark.read.parquet(f"{path}/changes")
-    if upto is not None and base_commit is not None and upto < base_commit:
-        base_commit = None
-    if base_commit is not None:
-        changes = changes.where(F.col(spec.commit_column) > F.lit(base_commit))
-        base = spark.read.parquet(f"{path}/base/v={base_commit}")
-        changes = base.unionByName(changes.select(*base.columns))
-    return resolve(changes, spec, upto=upto, after=after)
+    if upto is not None:
+        changes = changes.where(F.col(spec.commit_column) <= F.lit(upto))
+        if base_commit is not None and upto < base_commit:
+            base_commit = None
+    if base_commit is None:
+        return resolve(changes, spec, after=after)
+    base = spark.read.parquet(f"{path}/base/v={base_commit}")
+    newer = changes.where(F.col(spec.commit_column) > F.lit(base_commit)).select(*base.columns)
+    live = base.where(F.col(spec.op_column) != F.lit(spec.delete_op))
+    current = merge_changes(live, newer, spec)
+    if after is not None:
+        current = current.where(F.col(spec.commit_column) > F.lit(after))
+    return current
 
 
 def mor_compact(spark: SparkSession, path: str, spec: KeySpec, upto: int) -> None:
     """Fold change rows up to ``upto`` into a base snapshot; reads return the same rows after.
 
-    The base keeps the winning row of every identity, deletes included, so later change rows
-    still resolve against it exactly as they did against the change rows it replaces.
+    A previous base is carried forward by merging only the change rows after it.
     """
-    changes = spark.read.parquet(f"{path}/changes")
-    base = resolve(changes, spec, upto=upto, keep_deletes=True)
-    base.write.mode("overwrite").parquet(f"{path}/base/v={int(upto)}")
-    record_commit(spark, path, int(upto), "base", f"{path}/base/v={int(upto)}")
+    changes = spark.read.parquet(f"{path}/changes").where(F.col(spec.commit_column) <= F.lit(upto))
+    previous = latest_commit(spark, path, "base")
+    if previous is not None and previous < upto:
+        base = spark.read.parquet(f"{path}/base/v={previous}")
+        base = base.where(F.col(spec.op_column) != F.lit(spec.delete_op))
+        newer = changes.where(F.col(spec.commit_column) > F.lit(previous)).select(*base.columns)
+        folded = merge_changes(base, newer, spec)
+    else:
+        folded = resolve(changes, spec)
+    location = f"{path}/base/v={int(upto)}"
+    folded.write.mode("overwrite").parquet(location)
+    record_commit(spark, path, int(upto), "base", location)

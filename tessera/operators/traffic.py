@@ -12,13 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions import evaluate_once
 from tessera.functions import flowlog as fl
 
 _PARTS = "__parts"
+_UP = "__up"
+_DOWN = "__down"
+_OK = "__ok"
 
 
 def _with_parts(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(_PARTS, fl.fields(F.col("line")))
+    """Lines with their fields split and byte counters read once per line.
+
+    Adds ``__parts`` (the fields), ``__up`` and ``__down`` (the counters, NULL when not valid) and
+    ``__ok`` (the line is well-formed); every check and output column reads these.
+    """
+    parts = F.col(_PARTS)
+    split = evaluate_once(lines, **{_PARTS: fl.fields(F.col("line"))})
+    counted = evaluate_once(split, **{_UP: fl.counter(fl.field(parts, 9)), _DOWN: fl.counter(fl.field(parts, 10))})
+    ok = (F.size(parts) == fl.FIELD_COUNT) & (fl.field(parts, 2) != "") & F.col(_UP).isNotNull() \
+        & F.col(_DOWN).isNotNull()
+    return counted.withColumn(_OK, F.coalesce(ok, F.lit(False)))
 
 
 def usage_records(lines: DataFrame) -> DataFrame:
@@ -26,13 +40,13 @@ def usage_records(lines: DataFrame) -> DataFrame:
     parts = F.col(_PARTS)
     return (
         _with_parts(lines)
-        .where(fl.is_well_formed(parts))
+        .where(F.col(_OK))
         .select(
             fl.field(parts, 2).alias("subscriber"),
-            fl.counter(fl.field(parts, 9)).alias("up"),
-            fl.counter(fl.field(parts, 10)).alias("down"),
+            F.col(_UP).alias("up"),
+            F.col(_DOWN).alias("down"),
+            (F.col(_UP) + F.col(_DOWN)).alias("total"),
         )
-        .withColumn("total", F.col("up") + F.col("down"))
     )
 
 
@@ -40,7 +54,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every line the report cannot parse, with its file and byte position, line unchanged."""
     return (
         _with_parts(lines)
-        .where(~fl.is_well_formed(F.col(_PARTS)))
+        .where(~F.col(_OK))
         .select("source_file", "byte_offset", "line")
     )
 
@@ -50,7 +64,7 @@ def parse_log(lines: DataFrame) -> DataFrame:
     parts = F.col(_PARTS)
     return (
         _with_parts(lines)
-        .where(fl.is_well_formed(parts))
+        .where(F.col(_OK))
         .select("source_file", "byte_offset", *fl.typed_fields(parts))
     )
 
@@ -83,12 +97,12 @@ def daily_totals(lines: DataFrame) -> DataFrame:
     parts = F.col(_PARTS)
     return (
         _with_parts(lines)
-        .where(fl.is_well_formed(parts))
+        .where(F.col(_OK))
         .select(
             fl.utc_day_of_millis(fl.epoch_ms(parts)).alias("day"),
             fl.field(parts, 2).alias("subscriber"),
-            fl.counter(fl.field(parts, 9)).alias("up"),
-            fl.counter(fl.field(parts, 10)).alias("down"),
+            F.col(_UP).alias("up"),
+            F.col(_DOWN).alias("down"),
         )
         .groupBy("day", "subscriber")
         .agg(F.sum("up").alias("up"), F.sum("down").alias("down"), F.count(F.lit(1)).alias("lines"))
@@ -131,7 +145,7 @@ def status_counts(lines: DataFrame, known=("200", "206")) -> DataFrame:
     label = F.when(status.isin(*known), status).otherwise(F.lit("Error"))
     return (
         _with_parts(lines)
-        .where(fl.is_well_formed(parts))
+        .where(F.col(_OK))
         .groupBy(label.alias("status_label"))
         .agg(F.count(F.lit(1)).alias("lines"))
     )

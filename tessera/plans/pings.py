@@ -15,17 +15,17 @@ def cell_pings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ping_geohash(spark: SparkSession, sf_dir: str, precision: int = 10) -> DataFrame:
     """Each ping with its 10-character geohash; bad coordinates give NULL."""
-    return cell_pings(spark, sf_dir).select(
-        "ping_id", geohash.geohash_of_text(F.col("lat"), F.col("lon"), precision).alias("geohash"))
+    tagged = geohash.with_geohash(cell_pings(spark, sf_dir).select("ping_id", "lat", "lon"), "lat", "lon",
+                                  "geohash", precision)
+    return tagged.select("ping_id", "geohash")
 
 
 def ping_density(spark: SparkSession, sf_dir: str, precision: int = 5) -> DataFrame:
     """Pings and distinct subscribers per 5-character geohash cell and UTC day."""
-    tagged = cell_pings(spark, sf_dir).select(
-        geohash.geohash_of_text(F.col("lat"), F.col("lon"), precision).alias("cell"),
-        dates.utc_date(F.col("ts")).alias("day"), "subscriber")
-    return (tagged.where(F.col("cell").isNotNull())
-            .groupBy("cell", "day")
+    pings = cell_pings(spark, sf_dir).select("lat", "lon", "ts", "subscriber")
+    tagged = geohash.with_geohash(pings, "lat", "lon", "cell", precision)
+    return (tagged.where(F.col("cell_valid"))
+            .groupBy("cell", dates.utc_date(F.col("ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("pings"), F.countDistinct("subscriber").alias("subscribers")))
 
 
