@@ -50,6 +50,23 @@ def usage_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def classified(lines: DataFrame) -> DataFrame:
+    """Every line parsed once: ``ok``, the report columns for good lines, and the position and
+    raw text of bad lines (good lines do not carry their text)."""
+    parts = F.col(_PARTS)
+    ok = F.col(_OK)
+    return _with_parts(lines).select(
+        ok.alias("ok"),
+        F.when(ok, fl.field(parts, 2)).alias("subscriber"),
+        F.col(_UP).alias("up"),
+        F.col(_DOWN).alias("down"),
+        F.when(ok, F.col(_UP) + F.col(_DOWN)).alias("total"),
+        F.when(~ok, F.col("source_file")).alias("source_file"),
+        F.when(~ok, F.col("byte_offset")).alias("byte_offset"),
+        F.when(~ok, F.col("line")).alias("line"),
+    )
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every line the report cannot parse, with its file and byte position, line unchanged."""
     return (
@@ -59,6 +76,17 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_log_with_rejects(lines: DataFrame) -> DataFrame:
+    """All lines parsed once: ``valid``, the eleven typed fields for well-formed lines, and the raw
+    text of malformed ones, each with its file position. Writing it partitioned by ``valid`` puts
+    the typed table and the quarantine in separate folders in a single pass over the log."""
+    parts = F.col(_PARTS)
+    ok = F.col(_OK)
+    typed = [F.when(ok, c).alias(name) for name, c in zip(fl.FIELD_NAMES, fl.typed_fields(parts))]
+    return _with_parts(lines).select(
+        "source_file", "byte_offset", *typed, F.when(~ok, F.col("line")).alias("line"), ok.alias("valid"))
+
+
 def parse_log(lines: DataFrame) -> DataFrame:
     """Typed table of all eleven fields for well-formed lines, keeping the file position."""
     parts = F.col(_PARTS)

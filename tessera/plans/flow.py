@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tessera.functions.flowlog import FIELD_NAMES as FIELD_ORDER
 from tessera.operators import traffic
 from tessera.session import read_table, work_dir
 from tessera.sources import files
@@ -27,19 +28,26 @@ def flow_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "flow_log")
 
 
-def write_report(lines: DataFrame, report_dir: str, reject_dir: str) -> None:
+def write_report(spark: SparkSession, lines: DataFrame, report_dir: str, reject_dir: str, staging_dir: str) -> None:
     """Write the report as tab-separated lines in report order, and the malformed lines apart.
 
-    The sort is range-partitioned, so part files follow each other in report order.
+    The raw log is read and parsed once into a compact staging table (numbers for good lines,
+    position and text for bad ones). The report's range-partitioned sort, which samples its input
+    before shuffling, and the reject output both read that table instead of the raw text; part
+    files of the report follow each other in report order.
     """
-    files.write_delimited(traffic.report(lines), report_dir, REPORT_SCHEMA.fieldNames())
-    files.write_parquet(traffic.rejected_lines(lines), reject_dir)
+    files.write_parquet(traffic.classified(lines), staging_dir)
+    staged = spark.read.parquet(staging_dir)
+    good = staged.where(F.col("ok")).select("subscriber", "up", "down", "total")
+    ordered = good.orderBy(F.col("total").desc(), F.col("subscriber").asc(), F.col("up").asc())
+    files.write_delimited(ordered, report_dir, REPORT_SCHEMA.fieldNames())
+    files.write_parquet(staged.where(~F.col("ok")).select("source_file", "byte_offset", "line"), reject_dir)
 
 
 def flow_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Usage report: every well-formed line as subscriber, up, down, total; largest total first."""
     out = work_dir(spark, "flow-report")
-    write_report(flow_lines(spark, sf_dir), f"{out}/report", f"{out}/rejects")
+    write_report(spark, flow_lines(spark, sf_dir), f"{out}/report", f"{out}/rejects", f"{out}/staging")
     written = files.read_delimited(spark, f"{out}/report", REPORT_SCHEMA)
     return written.orderBy(F.col("total").desc(), F.col("subscriber").asc(), F.col("up").asc())
 
@@ -57,10 +65,11 @@ def flow_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def flow_log_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed table of all eleven fields; malformed lines are quarantined with their position."""
     out = work_dir(spark, "flow-log-load")
-    lines = flow_lines(spark, sf_dir)
-    files.write_parquet(traffic.parse_log(lines), f"{out}/typed")
-    files.write_parquet(traffic.rejected_lines(lines), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/typed")
+    parsed = traffic.parse_log_with_rejects(flow_lines(spark, sf_dir))
+    # One pass: typed rows land in valid=true, the quarantine (position and text) in valid=false.
+    files.write_parquet(parsed, out, partition_by=["valid"])
+    typed = spark.read.parquet(f"{out}/valid=true").drop("line")
+    return typed.select("source_file", "byte_offset", *[c for c in FIELD_ORDER])
 
 
 def flow_reject_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
