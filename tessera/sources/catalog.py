@@ -34,6 +34,21 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def drop_external_table(spark: SparkSession, database: str, table: str) -> None:
+    """Forget a table name before re-creating it; refuses to drop a managed table.
+
+    Dropping an external table removes only the catalog entry, never its files. A managed table
+    of the same name would lose its data, so that case is an error instead.
+    """
+    qualified = f"{database}.{table}"
+    if not spark.catalog.tableExists(qualified):
+        return
+    kind = spark.catalog.getTable(qualified).tableType
+    if kind != "EXTERNAL":
+        raise RuntimeError(f"{qualified} exists as a {kind.lower()} table; refusing to replace it")
+    spark.sql(f"DROP TABLE {_quote(database)}.{_quote(table)}")
+
+
 def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
 
@@ -50,7 +65,7 @@ def register_partitioned_table(spark: SparkSession, database: str, table: str, l
     name = f"{_quote(database)}.{_quote(table)}"
     data = [f for f in schema.fields if f.name not in partition_fields]
     parts = [schema[p] for p in partition_fields]
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_external_table(spark, database, table)
     spark.sql(
         f"CREATE TABLE {name} ({_ddl(StructType(data + parts))}) USING parquet "
         f"PARTITIONED BY ({', '.join(_quote(p) for p in partition_fields)}) LOCATION '{location}'"
@@ -68,10 +83,11 @@ def split_partition_path(path: Column, names) -> list[Column]:
 
 def create_table_as(spark: SparkSession, database: str, table: str, schema: StructType,
                     location: str | None = None, fmt: str = "parquet") -> str:
-    """Create ``database.table`` with the schema (replacing an older definition)."""
+    """Create ``database.table`` with the schema over ``location`` (replacing an older external
+    definition of the name)."""
     ensure_database(spark, database)
     name = f"{_quote(database)}.{_quote(table)}"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_external_table(spark, database, table)
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING {fmt}{where}")
     return name
@@ -87,7 +103,7 @@ def create_text_table(spark: SparkSession, database: str, table: str, schema: St
     """Declare a delimited-text table over existing files; short rows pad with NULL."""
     ensure_database(spark, database)
     name = f"{_quote(database)}.{_quote(table)}"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_external_table(spark, database, table)
     spark.sql(
         f"CREATE TABLE {name} ({_ddl(schema)}) USING csv "
         f"OPTIONS (sep '{sep}', header 'false', quote '', escape '', nullValue '\\u0000', mode 'PERMISSIVE') "
