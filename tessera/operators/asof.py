@@ -7,9 +7,12 @@ tie-break value wins.
 
 :func:`asof_join` is native Spark. The right rows are first reduced to one row per (key, time)
 and given a validity interval ``[time, next time)`` with a window over the right side only; the
-join is then an equi-join on the key with an interval condition, so each left row meets only
-the right rows of its own key and keeps exactly one. Adaptive execution splits a key whose left
-rows crowd one partition, because the right side of an outer join can be replicated.
+join is then an equi-join on the key with an interval condition, so each left row keeps exactly
+one interval. With a bucket width the intervals are also listed per time bucket and the bucket
+joins the key (the usual way to turn a range join into an equi-join), so even a key with very
+many right rows offers each left row only the few intervals of its own bucket. Adaptive execution
+splits a key whose left rows crowd one partition, because the right side of an outer join can be
+replicated.
 
 :func:`asof_join_cogrouped` is the per-key function form: both sides are grouped by key and each
 pair of groups is merged with pandas inside one task.
@@ -23,8 +26,13 @@ from pyspark.sql.types import StructType
 
 
 def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
-              tie_break: str, right_columns) -> DataFrame:
-    """Left rows with the columns of their as-of right row (``right_columns``, NULL if none)."""
+              tie_break: str, right_columns, bucket_width: float | None = None) -> DataFrame:
+    """Left rows with the columns of their as-of right row (``right_columns``, NULL if none).
+
+    With ``bucket_width``, times are also grouped into buckets of that width: each right interval
+    is listed under every bucket it overlaps and the join key includes the bucket, so a key with
+    many right rows never pairs a left row with more than the intervals of one bucket.
+    """
     carried = [c for c in right_columns if c not in (key,)]
     latest_per_time = (
         right.groupBy(key, right_time)
@@ -39,8 +47,18 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right
         & (F.col(left_time) >= F.col("__from"))
         & (F.col("__to").isNull() | (F.col(left_time) < F.col("__to")))
     )
+    if bucket_width:
+        width = F.lit(bucket_width)
+        # The newest left time closes open-ended intervals (one aggregated value).
+        newest = left.agg(F.max(left_time)).first()[0]
+        end = F.coalesce(F.col("__to"), F.lit(newest), F.col("__from"))
+        first_bucket = F.floor(F.col("__from") / width)
+        last_bucket = F.greatest(F.floor(end / width), first_bucket)
+        intervals = intervals.withColumn("__bucket", F.explode(F.sequence(first_bucket, last_bucket)))
+        left = left.withColumn("__lbucket", F.floor(F.col(left_time) / width))
+        cond = cond & (F.col("__lbucket") == F.col("__bucket"))
     joined = left.join(intervals, cond, "left")
-    out = [F.col(c) for c in left.columns]
+    out = [F.col(c) for c in left.columns if c != "__lbucket"]
     for c in carried:
         if c == right_time:
             out.append(F.col("__from").alias(c))

@@ -199,7 +199,8 @@ def record_commit(spark: SparkSession, path: str, commit: int, kind: str, locati
     row.coalesce(1).write.mode("overwrite").parquet(f"{path}/{_LOG}/commit_no={int(commit)}")
 
 
-def _snapshot_location(path: str, commit: int) -> str:
+def snapshot_location(path: str, commit: int) -> str:
+    """Folder of the copy-on-write snapshot written by ``commit``."""
     return f"{path}/v={int(commit)}"
 
 
@@ -218,7 +219,7 @@ def cow_read(spark: SparkSession, path: str) -> DataFrame:
     log = commit_log(spark, path)
     stored = log.where((F.col("commit") == commit) & (F.col("kind") == "snapshot")).first()
     schema = StructType.fromJson(json.loads(stored["schema"]))
-    location = _snapshot_location(path, commit)
+    location = snapshot_location(path, commit)
     return spark.read.schema(schema).option("basePath", location).parquet(location)
 
 
@@ -253,7 +254,7 @@ def cow_apply(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec,
         table = resolve(changes, spec).select(*stored)
     else:
         table = merge_changes(cow_read(spark, path).select(*stored), changes, spec)
-    location = _snapshot_location(path, new_commit)
+    location = snapshot_location(path, new_commit)
     table.write.mode("overwrite").partitionBy(*spec.partition_fields).parquet(location)
     record_commit(spark, path, new_commit, "snapshot", location, _stored_schema(table, spec))
     return int(new_commit)
@@ -285,7 +286,7 @@ def cow_delete(spark: SparkSession, path: str, keys: DataFrame, spec: KeySpec, c
         return current
     table = cow_read(spark, path)
     kept = table.join(keys.select(*spec.identity).distinct(), list(spec.identity), "left_anti")
-    location = _snapshot_location(path, commit)
+    location = snapshot_location(path, commit)
     kept = kept.select(*table.columns)
     kept.write.mode("overwrite").partitionBy(*spec.partition_fields).parquet(location)
     record_commit(spark, path, commit, "snapshot", location, _stored_schema(kept, spec))

@@ -130,8 +130,9 @@ def _asof_inputs(spark: SparkSession, sf_dir: str):
 def cell_asof_settings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each daily statistic with the cell setting in effect that day (latest at or before it)."""
     left, right = _asof_inputs(spark, sf_dir)
+    # Days are yyyyMMdd numbers, so a bucket width of 100 groups them by month.
     return asof.asof_join(left, right, "cell_id", "day", "settings_day", "version",
-                          ["settings_day", "version", "band", "tilt"])
+                          ["settings_day", "version", "band", "tilt"], bucket_width=100)
 
 
 def cell_asof_cogrouped(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -240,11 +241,16 @@ def typed_rows_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over views cell_stats and cell_settings.
+def _isnan(c: str) -> str:
+    # Tested on the text form: DuckDB folds isnan() to false when a file's statistics omit NaN.
+    return f"(lower(CAST({c} AS VARCHAR)) LIKE '%nan%')"
+
+
 def _nn(c: str) -> str:
-    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+    return f"(CASE WHEN {_isnan(c)} THEN NULL ELSE {c} END)"
 
 
-CELL_MISSING_LOAD_SQL = "SELECT * FROM cell_stats WHERE load_pct IS NULL OR isnan(load_pct)"
+CELL_MISSING_LOAD_SQL = f"SELECT * FROM cell_stats WHERE load_pct IS NULL OR {_isnan('load_pct')}"
 CELL_REINDEX_SQL = f"""
 WITH cal AS (SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS day
              FROM generate_series(DATE '2024-03-01', DATE '2024-03-31', INTERVAL 1 DAY) t(d)),
@@ -294,9 +300,9 @@ CELL_QUARTILES_SQL = " UNION ALL ".join(
        quantile_cont({_nn(c)}, 0.25) AS p25, quantile_cont({_nn(c)}, 0.5) AS p50,
        quantile_cont({_nn(c)}, 0.75) AS p75, MAX({_nn(c)}) AS max FROM cell_stats""" for c in METRICS)
 CELL_DROP_MISSING_SQL = "SELECT * FROM cell_stats WHERE " + " AND ".join(
-    ["day IS NOT NULL", "cell_id IS NOT NULL"] + [f"{c} IS NOT NULL AND NOT isnan({c})" for c in METRICS])
+    ["day IS NOT NULL", "cell_id IS NOT NULL"] + [f"{c} IS NOT NULL AND NOT {_isnan(c)}" for c in METRICS])
 CELL_FILL_MISSING_SQL = "SELECT day, cell_id, " + ", ".join(
-    f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 24.0 ELSE {c} END AS {c}" for c in METRICS) + " FROM cell_stats"
+    f"CASE WHEN {c} IS NULL OR {_isnan(c)} THEN 24.0 ELSE {c} END AS {c}" for c in METRICS) + " FROM cell_stats"
 CELL_STATS_RENAME_SQL = """
 SELECT day AS stat_day, cell_id AS cell, calls AS n_calls, drops AS n_drops, up_mb AS mb_up,
        down_mb AS mb_down, load_pct AS load FROM cell_stats"""

@@ -36,10 +36,13 @@ def write_report(spark: SparkSession, lines: DataFrame, report_dir: str, reject_
     before shuffling, and the reject output both read that table instead of the raw text; part
     files of the report follow each other in report order.
     """
-    files.write_parquet(traffic.classified(lines), staging_dir)
+    # ``seq`` tells copies of one line apart: rows equal in (total, subscriber, up) are identical,
+    # so ordering them by ``seq`` changes nothing, but it lets the range partitioner split a
+    # group of copies holding a large share of all lines over several tasks.
+    files.write_parquet(traffic.classified(lines).withColumn("seq", F.monotonically_increasing_id()), staging_dir)
     staged = spark.read.parquet(staging_dir)
-    good = staged.where(F.col("ok")).select("subscriber", "up", "down", "total")
-    ordered = good.orderBy(F.col("total").desc(), F.col("subscriber").asc(), F.col("up").asc())
+    good = staged.where(F.col("ok")).select("subscriber", "up", "down", "total", "seq")
+    ordered = good.orderBy(F.col("total").desc(), F.col("subscriber").asc(), F.col("up").asc(), F.col("seq").asc())
     files.write_delimited(ordered, report_dir, REPORT_SCHEMA.fieldNames())
     files.write_parquet(staged.where(~F.col("ok")).select("source_file", "byte_offset", "line"), reject_dir)
 

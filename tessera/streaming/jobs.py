@@ -26,6 +26,12 @@ def usage_totals_stream(spark: SparkSession, landing: str, table_path: str, chec
     return state.keep_current(totals, table_path, checkpoint, trigger, name=None)
 
 
+def read_usage_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current per-subscriber totals kept by :func:`usage_totals_stream`."""
+    return state.read_latest(spark, table_path, ["subscriber"]).select(
+        "subscriber", "up", "down", "total", "lines")
+
+
 def consume_topic(spark: SparkSession, store: topics.TopicStore, topic_names, out: str, checkpoint: str,
                   columns=("partition", "offset", "timestamp"), trigger: dict | None = None):
     """Decode every record of the topics into ``out`` (exactly once through the file sink).
@@ -87,7 +93,7 @@ def latest_per_key_stream(spark: SparkSession, store: topics.TopicStore, topic:
 
 def read_latest_per_key(spark: SparkSession, table_path: str) -> DataFrame:
     """The materialised topic: keys whose latest value is not a tombstone, decoded as text."""
-    current = state.read_current(spark, table_path).where(F.col("value").isNotNull())
+    current = state.read_latest(spark, table_path, ["key"]).where(F.col("value").isNotNull())
     return current.select(topics.utf8_text(F.col("key")).alias("key"), topics.utf8_text(F.col("value")).alias("value"),
                           "partition", "offset", "timestamp")
 

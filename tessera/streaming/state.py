@@ -1,19 +1,41 @@
 """Tables kept current by streaming queries, and the runner that drives a query to its end.
 
-A complete-mode aggregation holds its state in the checkpoint's state store (partitioned by the
-grouping key across ``spark.sql.shuffle.partitions``); after every micro-batch the whole result
-is written as a new version folder ``v=<batch>`` and recorded in the table's commit log. A retried
-batch rewrites its own version, and readers only see recorded versions, so a stop at any point
-leaves the previous version readable and a restart resumes from the checkpoint.
+A streaming aggregation holds its state in the checkpoint's state store, partitioned by the
+grouping key across ``spark.sql.shuffle.partitions``. In update mode each micro-batch emits only
+the keys whose values changed; :func:`keep_current` writes those rows to their own folder
+``batch=<id>`` and records the batch in the table's commit log. Readers take, per key, the row of
+the newest recorded batch, so the write per batch is proportional to the keys it touched, not to
+the table. A retried batch rewrites its own folder, readers only see recorded batches, and a
+restart resumes from the checkpoint, so a stop at any point loses and repeats nothing.
+:func:`keep_current_complete` instead writes the whole result every batch, for small tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import keyed
 
 
+def write_changes(batch: DataFrame, table_path: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows and record the batch as committed."""
+    location = f"{table_path}/changes/batch={int(batch_id)}"
+    batch.write.mode("overwrite").parquet(location)
+    keyed.record_commit(batch.sparkSession, table_path, int(batch_id), "changes", location, batch.schema)
+
+
+def read_latest(spark: SparkSession, table_path: str, key_columns) -> DataFrame:
+    """Current rows of a table kept by :func:`keep_current`: per key, the newest recorded batch."""
+    newest = keyed.latest_commit(spark, table_path, "changes")
+    if newest is None:
+        raise FileNotFoundError(f"no batch recorded at {table_path}")
+    changes = spark.read.parquet(f"{table_path}/changes").where(F.col("batch") <= F.lit(newest))
+    values = [c for c in changes.columns if c not in key_columns and c != "batch"]
+    latest = changes.groupBy(*key_columns).agg(F.max(F.struct("batch", *values)).alias("__row"))
+    return latest.select(*key_columns, *[F.col(f"__row.{c}").alias(c) for c in values])
+
+
 def write_version(batch: DataFrame, table_path: str, version: int) -> None:
     location = f"{table_path}/v={int(version)}"
     batch.write.mode("overwrite").parquet(location)
@@ -21,7 +43,7 @@ def write_version(batch: DataFrame, table_path: str, version: int) -> None:
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest recorded version of a table kept by :func:`keep_current`."""
+    """The newest recorded version of a table kept by :func:`keep_current_complete`."""
     version = keyed.latest_commit(spark, table_path, "version")
     if version is None:
         raise FileNotFoundError(f"no version recorded at {table_path}")
@@ -34,6 +56,21 @@ def _start(writer, trigger: dict):
 
 def keep_current(aggregated: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
                  name: str | None = None):
+    """Run a streaming aggregation in update mode, writing each batch's changed rows.
+
+    Read the table with :func:`read_latest`. ``trigger`` is passed to ``DataStreamWriter.trigger``
+    (default: process what is available, then stop). Returns the started query.
+    """
+    writer = (aggregated.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: write_changes(df, table_path, batch_id)))
+    if name:
+        writer = writer.queryName(name)
+    return _start(writer, trigger or {"availableNow": True})
+
+
+def keep_current_complete(aggregated: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                          name: str | None = None):
     """Run a streaming aggregation in complete mode, writing each batch's result as a new version.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process what is available, then

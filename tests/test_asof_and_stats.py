@@ -47,6 +47,13 @@ def test_asof_cogrouped_matches_brute_force(spark):
     assert sorted(map(tuple, got.collect()), key=repr) == _brute(LEFT, RIGHT)
 
 
+@pytest.mark.parametrize("width", [1, 2, 7, 1000])
+def test_asof_bucketed_matches_brute_force(spark, width):
+    left, right = _frames(spark)
+    got = asof.asof_join(left, right, "cell_id", "day", "settings_day", "version", COLS, bucket_width=width)
+    assert sorted(map(tuple, got.select(*ASOF_SCHEMA.fieldNames()).collect()), key=repr) == _brute(LEFT, RIGHT)
+
+
 def test_asof_never_fills_a_null_from_an_older_row(spark):
     left, right = _frames(spark)
     got = asof.asof_join(left, right, "cell_id", "day", "settings_day", "version", COLS)

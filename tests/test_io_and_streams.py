@@ -82,7 +82,7 @@ def test_streaming_totals_survive_a_restart(spark):
     spark.createDataFrame([(x,) for x in second], "value string").write.text(f"{landing}/b")
     state.run_until_done(jobs.usage_totals_stream(spark, landing + "/*", table, ckpt))
     state.run_until_done(jobs.usage_totals_stream(spark, landing + "/*", table, ckpt))   # nothing new
-    got = {r["subscriber"]: (r["up"], r["down"], r["total"], r["lines"]) for r in state.read_current(spark, table).collect()}
+    got = {r["subscriber"]: (r["up"], r["down"], r["total"], r["lines"]) for r in jobs.read_usage_totals(spark, table).collect()}
     assert got == {"s1": (11, 22, 33, 2), "s2": (5, 5, 10, 1)}
 
 
