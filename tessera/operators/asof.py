@@ -34,14 +34,10 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right
     many right rows never pairs a left row with more than the intervals of one bucket.
     """
     carried = [c for c in right_columns if c not in (key,)]
-    latest_per_time = (
-        right.groupBy(key, right_time)
-        .agg(F.max(F.struct(F.col(tie_break), *[F.col(c) for c in carried if c not in (tie_break, right_time)]))
-             .alias("__r"))
-    )
-    nxt = F.lead(right_time).over(Window.partitionBy(key).orderBy(right_time))
-    intervals = latest_per_time.select(
-        F.col(key).alias("__rk"), F.col(right_time).alias("__from"), nxt.alias("__to"), "__r")
+    others = [c for c in carried if c not in (tie_break, right_time)]
+    reduced = validity_intervals(right, key, right_time, tie_break, others)
+    intervals = reduced.select(F.col(key).alias("__rk"), F.col("from_time").alias("__from"),
+                               F.col("to_time").alias("__to"), F.struct(tie_break, *others).alias("__r"))
     cond = (
         (F.col(key) == F.col("__rk"))
         & (F.col(left_time) >= F.col("__from"))
@@ -67,6 +63,16 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right
     return joined.select(*out)
 
 
+def validity_intervals(right: DataFrame, key: str, time: str, tie_break: str, columns) -> DataFrame:
+    """Per key, the right rows as intervals ``[from_time, to_time)``: one row per (key, time) with the
+    greatest tie-break value, valid until the key's next time (NULL for the newest)."""
+    per_time = (right.groupBy(key, time)
+                .agg(F.max(F.struct(F.col(tie_break), *[F.col(c) for c in columns])).alias("__r")))
+    nxt = F.lead(time).over(Window.partitionBy(key).orderBy(time))
+    return per_time.select(key, F.col(time).alias("from_time"), nxt.alias("to_time"),
+                           F.col(f"__r.{tie_break}").alias(tie_break), *[F.col(f"__r.{c}").alias(c) for c in columns])
+
+
 def asof_join_cogrouped(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                         tie_break: str, right_columns, schema: StructType) -> DataFrame:
     """The same join as :func:`asof_join`, computed per key by a pandas function on both groups.

@@ -138,6 +138,32 @@ def daily_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def hourly_peaks(lines: DataFrame) -> DataFrame:
+    """Per UTC day and subscriber, the hour of the day with the most bytes (earliest hour on ties).
+
+    Two aggregations: bytes per (day, hour, subscriber), then the greatest (total, -hour) per
+    (day, subscriber) as a struct maximum, both combined inside each task before shuffling.
+    """
+    parts = F.col(_PARTS)
+    millis = fl.epoch_ms(parts)
+    hourly = (
+        _with_parts(lines)
+        .where(F.col(_OK) & millis.isNotNull())
+        .select(
+            fl.utc_day_of_millis(millis).alias("day"),
+            F.pmod(F.floor(millis / F.lit(3_600_000)), F.lit(24)).cast("int").alias("hour"),
+            fl.field(parts, 2).alias("subscriber"),
+            (F.col(_UP) + F.col(_DOWN)).alias("bytes"),
+        )
+        .groupBy("day", "subscriber", "hour")
+        .agg(F.sum("bytes").alias("total"))
+    )
+    best = hourly.groupBy("day", "subscriber").agg(
+        F.max(F.struct(F.col("total"), (-F.col("hour")).alias("neg_hour"))).alias("__best"))
+    return best.select("day", "subscriber", (-F.col("__best.neg_hour")).alias("hour"),
+                       F.col("__best.total").alias("total"))
+
+
 def top_subscribers(lines: DataFrame, k: int = 10) -> DataFrame:
     """The k subscribers with the largest total bytes, ranked 1..k (ties by subscriber).
 

@@ -142,6 +142,15 @@ def cell_asof_cogrouped(spark: SparkSession, sf_dir: str) -> DataFrame:
                                     ["settings_day", "version", "band", "tilt"], ASOF_SCHEMA)
 
 
+def cell_settings_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Validity interval of every effective cell setting: from its day up to (not including) the
+    next setting's day, open-ended for the newest. Among versions sharing a day the greatest wins.
+    This is the interval table the as-of join reads."""
+    right = cell_settings(spark, sf_dir)
+    return asof.validity_intervals(right, "cell_id", "day", "version", ["band", "tilt"]).select(
+        "cell_id", F.col("from_time").alias("from_day"), F.col("to_time").alias("to_day"), "version", "band", "tilt")
+
+
 def cell_demean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's load minus the mean load of its cell."""
     df = cell_stats(spark, sf_dir).select("day", "cell_id", cleaning.nan_as_null("load_pct").alias("load_pct"))
@@ -285,6 +294,10 @@ t AS (SELECT cell_id, day AS settings_day, version, band, tilt FROM (
 SELECT s.day, s.cell_id, s.load_pct, t.settings_day, t.version, t.band, t.tilt
 FROM s ASOF LEFT JOIN t ON s.cell_id = t.cell_id AND s.day >= t.settings_day"""
 CELL_ASOF_COGROUPED_SQL = CELL_ASOF_SETTINGS_SQL
+CELL_SETTINGS_HISTORY_SQL = """
+SELECT cell_id, day AS from_day, lead(day) OVER (PARTITION BY cell_id ORDER BY day) AS to_day, version, band, tilt
+FROM (SELECT *, row_number() OVER (PARTITION BY cell_id, day ORDER BY version DESC) AS rn FROM cell_settings)
+WHERE rn = 1"""
 CELL_DEMEAN_SQL = f"""
 SELECT day, cell_id, {_nn("load_pct")} AS load_pct,
        {_nn("load_pct")} - AVG({_nn("load_pct")}) OVER (PARTITION BY cell_id) AS load_dev FROM cell_stats"""

@@ -125,6 +125,11 @@ def flow_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return traffic.daily_totals(flow_lines(spark, sf_dir))
 
 
+def flow_hourly_peaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Busiest UTC hour per subscriber and day (lines with a readable time only)."""
+    return traffic.hourly_peaks(flow_lines(spark, sf_dir))
+
+
 def flow_top_subscribers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten subscribers with the largest total bytes."""
     return traffic.top_subscribers(flow_lines(spark, sf_dir), 10)
@@ -206,6 +211,17 @@ SELECT source_file, byte_offset, {_num("trim(f[1], ' ')")} AS epoch_ms, f[2] AS
 FROM g WHERE ok IS TRUE
 """
 
+FLOW_HOURLY_PEAKS_SQL = _WELL_FORMED + """
+, h AS (
+  SELECT CAST(make_timestamp(CAST(trim(f[1], ' ') AS BIGINT) * 1000) AS DATE) AS day,
+         CAST(((CAST(trim(f[1], ' ') AS BIGINT) // 3600000) % 24) AS INTEGER) AS hour,
+         subscriber, CAST(SUM(up_h + down_h) AS BIGINT) AS total
+  FROM g WHERE ok IS TRUE AND regexp_full_match(trim(f[1], ' '), '[0-9]+') GROUP BY ALL)
+SELECT day, subscriber, hour, total FROM (
+  SELECT *, row_number() OVER (PARTITION BY day, subscriber ORDER BY total DESC, hour) AS rn FROM h)
+WHERE rn = 1
+"""
+
 FLOW_LINE_COUNT_SQL = "SELECT COUNT(*) AS lines, COUNT(*) > 0 AS non_empty FROM flow_log"
 
 FLOW_ROUTE_PARTITIONS_SQL = _WELL_FORMED + """

@@ -118,6 +118,13 @@ def person_as_of(spark: SparkSession, sf_dir: str, end: int = 10) -> DataFrame:
     return _present(keyed.resolve(_changes(spark, sf_dir), PERSON, upto=end))
 
 
+def person_change_feed(spark: SparkSession, sf_dir: str, begin: int = 1, end: int = 3) -> DataFrame:
+    """The change feed between two commits: every winning change (upserts and deletes) of the
+    commits in (begin, end], one per identity and commit, for consumers that replay changes."""
+    feed = _changes(spark, sf_dir).where((F.col("commit") > begin) & (F.col("commit") <= end))
+    return feed.select("id", "country", "city", "op", "name", "age", "ts", F.col("commit").cast("bigint"))
+
+
 def person_commits(spark: SparkSession, sf_dir: str, n: int = 10) -> DataFrame:
     """The oldest ``n`` commits that still stamp rows of the current table."""
     path, _ = build_table(spark, batches(spark, sf_dir), PERSON, "person-commits")
@@ -259,6 +266,13 @@ PERSON_INCREMENTAL_SQL = _RESOLVED.format(identity="id, country, city", where=""
 PERSON_RANGE_SQL = _RESOLVED.format(identity="id, country, city", where="WHERE batch_id <= 3",
                                     after="AND batch_id > 1")
 PERSON_AS_OF_SQL = _RESOLVED.format(identity="id, country, city", where="WHERE batch_id <= 10", after="")
+PERSON_CHANGE_FEED_SQL = """
+SELECT id, country, city, op, name, age, ts, batch_id AS "commit" FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_id, id, country, city
+      ORDER BY ts DESC, op DESC NULLS LAST, name DESC NULLS LAST, age DESC NULLS LAST) AS rn
+  FROM person_batches WHERE id IS NOT NULL AND country IS NOT NULL AND city IS NOT NULL)
+WHERE rn = 1 AND batch_id > 1 AND batch_id <= 3
+"""
 PERSON_COMMITS_SQL = f"""SELECT DISTINCT "commit" FROM ({PERSON_UPSERT_SQL}) ORDER BY 1 LIMIT 10"""
 PERSON_DELETE_WHERE_SQL = f"SELECT * FROM ({PERSON_UPSERT_SQL}) WHERE id % 7 <> 5"
 PERSON_DUPLICATE_KEYS_SQL = f"""

@@ -15,6 +15,9 @@ CASES = [
     ("flow_top_subscribers", flow.flow_top_subscribers, flow.FLOW_TOP_SUBSCRIBERS_SQL),
     ("flow_status_recode", flow.flow_status_recode, flow.FLOW_STATUS_RECODE_SQL),
     ("flow_line_count", flow.flow_line_count, flow.FLOW_LINE_COUNT_SQL),
+    ("flow_hourly_peaks", flow.flow_hourly_peaks, flow.FLOW_HOURLY_PEAKS_SQL),
+    ("person_change_feed", person.person_change_feed, person.PERSON_CHANGE_FEED_SQL),
+    ("cell_settings_history", cells.cell_settings_history, cells.CELL_SETTINGS_HISTORY_SQL),
     ("person_load", person.person_load, person.PERSON_LOAD_SQL),
     ("person_precombine", person.person_precombine, person.PERSON_PRECOMBINE_SQL),
     ("person_stamp", person.person_stamp, person.PERSON_STAMP_SQL),
