@@ -33,7 +33,7 @@ changes nothing.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +55,6 @@ class KeySpec:
     scope: str = "partition"
     commit_column: str = "commit"
     batch_column: str = "batch_id"
-    extra: dict = field(default_factory=dict, compare=False)
 
     @property
     def identity(self) -> tuple[str, ...]:
@@ -143,19 +142,6 @@ def change_rows(batches: DataFrame, spec: KeySpec) -> DataFrame:
     return precombine(batches, spec).withColumn(spec.commit_column, F.col(spec.batch_column))
 
 
-def apply_eager(current: DataFrame, batch: DataFrame, spec: KeySpec, commit: int) -> DataFrame:
-    """Copy-on-write merge of one precombined batch: replace matches, add the rest, drop deletes.
-
-    ``current`` holds the table's rows (without op); the result has the same columns. This is the
-    anti-join form; :func:`resolve` gives the same rows from change rows.
-    """
-    winners = batch.withColumn(spec.commit_column, F.lit(commit))
-    keys = winners.select(*spec.identity).distinct()
-    kept = current.join(keys, list(spec.identity), "left_anti")
-    upserts = winners.where(F.col(spec.op_column) != F.lit(spec.delete_op)).select(*current.columns)
-    return kept.unionByName(upserts)
-
-
 # --------------------------------------------------------------------------------------------
 # Storage: commit log, copy-on-write snapshots, merge-on-read change rows.
 
@@ -196,7 +182,7 @@ def record_commit(spark: SparkSession, path: str, commit: int, kind: str, locati
     """Write the log row of a finished commit; the schema keeps partition columns typed on read."""
     row = spark.createDataFrame([(int(commit), kind, location, schema.json() if schema else None)],
                                 "commit long, kind string, location string, schema string")
-    row.coalesce(1).write.mode("overwrite").parquet(f"{path}/{_LOG}/commit_no={int(commit)}")
+    row.coalesce(1).write.mode("overwrite").parquet(f"{path}/{_LOG}/entry={kind}-{int(commit)}")
 
 
 def snapshot_location(path: str, commit: int) -> str:
@@ -228,10 +214,11 @@ def cow_apply(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec,
     """Apply change batches (``spec.batch_column`` = commit number) to a copy-on-write table.
 
     Batches whose commit is not newer than the table's last commit are skipped, so re-applying a
-    committed batch leaves the table unchanged. All new batches are merged in one pass: the
-    current rows take part as change rows of their own commit, and the latest row per identity
-    wins. The new snapshot is written partitioned by the partition fields and becomes visible
-    only once its log row exists. Rows with a NULL key or partition value go to ``quarantine``.
+    committed batch leaves the table unchanged. All new batches are merged in one pass: their
+    change rows are resolved to the latest row per identity and merged into the current rows
+    (:func:`merge_changes`). The new snapshot is written partitioned by the partition fields and
+    becomes visible only once its log row exists. Rows with a NULL key or partition value go to
+    ``quarantine``.
 
     ``columns`` lists the payload columns stored besides identity, ordering and commit.
     Returns the new commit number (or the current one when nothing was new).

@@ -56,22 +56,19 @@ def resume_group(spark: SparkSession, store: topics.TopicStore, positions: DataF
 
 
 def consume_async(spark: SparkSession, store: topics.TopicStore, topic_names, out: str, checkpoint: str,
-                  trigger: dict | None = None, on_failed_commit=None):
+                  trigger: dict | None = None):
     """Consume with asynchronous progress commits where the sink allows it.
 
-    Batches are written by batch id (a replayed batch overwrites its own folder), and readers
-    remove duplicates by (topic, partition, offset), so a record delivered again after a restart
-    counts once. ``on_failed_commit`` receives failures of a batch write without stopping the job.
+    With a Kafka store, progress is committed without waiting for the commit to finish
+    (``asyncProgressTrackingEnabled``); a failed progress commit only means a restart replays
+    some batches. Batches are written by batch id (a replayed batch overwrites its own folder) and
+    :func:`delivered_once` removes duplicates by (topic, partition, offset), so a record delivered
+    again after a restart counts once. A failed write fails the batch, which a restart retries.
     """
     records = topics.decoded(store.read_stream(spark, topic_names, "earliest"), ("topic", "partition", "offset"))
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        try:
-            df.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        except Exception as error:
-            if on_failed_commit is None:
-                raise
-            on_failed_commit(batch_id, error)
+        df.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if store.is_kafka:
