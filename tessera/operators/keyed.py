@@ -37,7 +37,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tessera.sources.catalog import escape_partition_value
 
 _WIN = "__winner"
 
@@ -197,16 +199,115 @@ def _stored_schema(table: DataFrame, spec: KeySpec) -> StructType:
     return StructType(data + parts)
 
 
-def cow_read(spark: SparkSession, path: str) -> DataFrame:
-    """Read the latest committed copy-on-write snapshot (partition columns recovered from folders)."""
+_MANIFEST = "_manifest"
+
+
+def _partition_dir(spec: KeySpec, values) -> str:
+    return "/".join(f"{name}={escape_partition_value(str(value))}"
+                    for name, value in zip(spec.partition_fields, values))
+
+
+def _manifest_location(path: str, commit: int) -> str:
+    return f"{path}/{_MANIFEST}/v={int(commit)}"
+
+
+def _snapshot_entry(spark: SparkSession, path: str):
+    """(commit, schema, partition fields, manifest rows) of the newest snapshot, or None."""
     commit = latest_commit(spark, path, "snapshot")
     if commit is None:
-        raise FileNotFoundError(f"no committed snapshot at {path}")
-    log = commit_log(spark, path)
-    stored = log.where((F.col("commit") == commit) & (F.col("kind") == "snapshot")).first()
+        return None
+    stored = commit_log(spark, path).where((F.col("commit") == commit) & (F.col("kind") == "snapshot")).first()
     schema = StructType.fromJson(json.loads(stored["schema"]))
+    # One row per live partition: bounded by the number of partitions, not by the rows.
+    manifest = [tuple(r) for r in spark.read.parquet(stored["location"]).collect()]
+    return commit, schema, manifest
+
+
+def _read_partitions(spark: SparkSession, path: str, spec: KeySpec, schema: StructType, entries) -> DataFrame:
+    """Rows of the listed partitions, each read from the snapshot folder that last wrote it."""
+    if not entries:
+        return spark.createDataFrame([], schema)
+    paths = []
+    for entry in entries:
+        *values, version = entry
+        suffix = _partition_dir(spec, values)
+        paths.append(f"{snapshot_location(path, version)}/{suffix}" if suffix else snapshot_location(path, version))
+    fields = [f for f in schema.fields if f.name not in spec.partition_fields]
+    with_version = StructType(fields + [StructField("v", LongType())] + [schema[p] for p in spec.partition_fields])
+    rows = spark.read.schema(with_version).option("basePath", path).parquet(*paths)
+    return rows.select(*schema.fieldNames())
+
+
+def cow_read(spark: SparkSession, path: str) -> DataFrame:
+    """Read the newest committed copy-on-write snapshot.
+
+    A snapshot is a manifest of live partitions, each in the folder of the commit that last
+    rewrote it; partition columns are recovered from the folder names.
+    """
+    entry = _snapshot_entry(spark, path)
+    if entry is None:
+        raise FileNotFoundError(f"no committed snapshot at {path}")
+    _, schema, manifest = entry
+    return _read_partitions(spark, path, spec_for_partitions(schema, manifest), schema, manifest)
+
+
+def snapshot_partitions(spark: SparkSession, path: str):
+    """(schema, [(partition values, folder)]) of the newest snapshot, for registering it by name."""
+    entry = _snapshot_entry(spark, path)
+    if entry is None:
+        raise FileNotFoundError(f"no committed snapshot at {path}")
+    _, schema, manifest = entry
+    spec = spec_for_partitions(schema, manifest)
+    folders = [(tuple(e[:-1]), f"{snapshot_location(path, e[-1])}/{_partition_dir(spec, e[:-1])}") for e in manifest]
+    return schema, folders
+
+
+def spec_for_partitions(schema: StructType, manifest) -> KeySpec:
+    """A spec naming the partition columns of a stored snapshot (the last fields of its schema)."""
+    width = len(manifest[0]) - 1 if manifest else 0
+    names = tuple(schema.fieldNames()[len(schema.fields) - width:]) if width else ()
+    return KeySpec(partition_fields=names)
+
+
+def _commit_partitions(spark: SparkSession, path: str, spec: KeySpec, commit: int, rows: DataFrame,
+                       previous, touched) -> None:
+    """Write ``rows`` (the new content of the ``touched`` partitions) as commit ``commit``.
+
+    The new manifest keeps every untouched partition of ``previous`` where it was and points the
+    touched ones that still hold rows at the new folder; touched partitions left empty drop out.
+    """
     location = snapshot_location(path, commit)
-    return spark.read.schema(schema).option("basePath", location).parquet(location)
+    if spec.partition_fields:
+        rows.write.mode("overwrite").partitionBy(*spec.partition_fields).parquet(location)
+        written = spark.read.schema(_stored_schema(rows, spec)).option("basePath", location).parquet(location)
+        # One row per partition folder just written (partition values come from the folder names).
+        live = [tuple(r) for r in written.select(*spec.partition_fields).distinct().collect()]
+    else:
+        rows.write.mode("overwrite").parquet(location)
+        live = [()]
+    touched_set = {tuple(t) for t in touched}
+    kept = [e for e in (previous or []) if tuple(e[:-1]) not in touched_set]
+    manifest = kept + [(*values, int(commit)) for values in live]
+    manifest_schema = StructType([rows.schema[p] for p in spec.partition_fields] + [StructField("v", LongType())])
+    spark.createDataFrame(manifest, manifest_schema).coalesce(1).write.mode("overwrite").parquet(
+        _manifest_location(path, commit))
+    record_commit(spark, path, commit, "snapshot", _manifest_location(path, commit), _stored_schema(rows, spec))
+
+
+def _touched_partitions(spark: SparkSession, path: str, spec: KeySpec, changed: DataFrame, manifest, schema,
+                        own: bool = True):
+    """Partitions a set of changed identities can affect: their own (``own``), and under global
+    scope also the partitions where those keys live now (a moved key leaves its old partition)."""
+    if not spec.partition_fields:
+        return [()]
+    parts = changed.select(*spec.partition_fields) if own else None
+    if spec.scope == "global":
+        current = _read_partitions(spark, path, spec, schema, manifest)
+        keys = changed.select(*spec.record_key).distinct()
+        living = current.join(keys, list(spec.record_key), "left_semi").select(*spec.partition_fields)
+        parts = living if parts is None else parts.unionByName(living)
+    # Bounded by the number of partitions of the table.
+    return [tuple(r) for r in parts.distinct().collect()]
 
 
 def cow_apply(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec,
@@ -215,15 +316,17 @@ def cow_apply(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec,
 
     Batches whose commit is not newer than the table's last commit are skipped, so re-applying a
     committed batch leaves the table unchanged. All new batches are merged in one pass: their
-    change rows are resolved to the latest row per identity and merged into the current rows
-    (:func:`merge_changes`). The new snapshot is written partitioned by the partition fields and
-    becomes visible only once its log row exists. Rows with a NULL key or partition value go to
-    ``quarantine``.
+    change rows are resolved to the latest row per identity and merged (:func:`merge_changes`)
+    into the partitions they touch, which alone are rewritten; untouched partitions stay where
+    they are and the new snapshot's manifest points at them. The snapshot becomes visible only
+    once its log row exists, so a failed write leaves the previous one readable. Rows with a NULL
+    key or partition value go to ``quarantine``.
 
     ``columns`` lists the payload columns stored besides identity, ordering and commit.
     Returns the new commit number (or the current one when nothing was new).
     """
-    current_commit = None if overwrite else latest_commit(spark, path, "snapshot")
+    entry = None if overwrite else _snapshot_entry(spark, path)
+    current_commit = entry[0] if entry else None
     complete, rejected = split_incomplete(batches, spec)
     if quarantine is not None:
         rejected.write.mode("append").parquet(quarantine)
@@ -237,13 +340,16 @@ def cow_apply(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec,
     stored = list(dict.fromkeys(stored))
     change_cols = list(dict.fromkeys([*stored, spec.op_column, *spec.tie_break]))
     changes = change_rows(complete, spec).select(*change_cols)
-    if current_commit is None:
+    if entry is None:
         table = resolve(changes, spec).select(*stored)
-    else:
-        table = merge_changes(cow_read(spark, path).select(*stored), changes, spec)
-    location = snapshot_location(path, new_commit)
-    table.write.mode("overwrite").partitionBy(*spec.partition_fields).parquet(location)
-    record_commit(spark, path, new_commit, "snapshot", location, _stored_schema(table, spec))
+        _commit_partitions(spark, path, spec, new_commit, table, [], [])
+        return int(new_commit)
+    _, schema, manifest = entry
+    touched = _touched_partitions(spark, path, spec, changes, manifest, schema)
+    present = [e for e in manifest if tuple(e[:-1]) in set(touched)]
+    base = _read_partitions(spark, path, spec, schema, present).select(*stored)
+    merged = merge_changes(base, changes, spec)
+    _commit_partitions(spark, path, spec, new_commit, merged, manifest, touched)
     return int(new_commit)
 
 
@@ -263,20 +369,24 @@ def merge_changes(base: DataFrame, changes: DataFrame, spec: KeySpec) -> DataFra
 def cow_delete(spark: SparkSession, path: str, keys: DataFrame, spec: KeySpec, commit: int) -> int:
     """Delete the identities in ``keys`` as a new commit; absent keys are ignored.
 
-    ``keys`` must hold the identity columns (key and partition under partition scope).
+    ``keys`` must hold the identity columns (key and partition under partition scope). Only the
+    partitions holding deleted keys are rewritten.
     """
     missing = [c for c in spec.identity if c not in keys.columns]
     if missing:
         raise ValueError(f"key rows lack identity columns {missing}")
-    current = latest_commit(spark, path, "snapshot")
-    if current is not None and commit <= current:
+    entry = _snapshot_entry(spark, path)
+    if entry is None:
+        raise FileNotFoundError(f"no committed snapshot at {path}")
+    current, schema, manifest = entry
+    if commit <= current:
         return current
-    table = cow_read(spark, path)
-    kept = table.join(keys.select(*spec.identity).distinct(), list(spec.identity), "left_anti")
-    location = snapshot_location(path, commit)
-    kept = kept.select(*table.columns)
-    kept.write.mode("overwrite").partitionBy(*spec.partition_fields).parquet(location)
-    record_commit(spark, path, commit, "snapshot", location, _stored_schema(kept, spec))
+    doomed = keys.select(*spec.identity).distinct()
+    touched = _touched_partitions(spark, path, spec, doomed, manifest, schema, own=spec.scope != "global")
+    present = [e for e in manifest if tuple(e[:-1]) in set(touched)]
+    base = _read_partitions(spark, path, spec, schema, present)
+    kept = base.join(doomed, list(spec.identity), "left_anti").select(*schema.fieldNames())
+    _commit_partitions(spark, path, spec, commit, kept, manifest, touched)
     return commit
 
 

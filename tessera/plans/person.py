@@ -190,16 +190,13 @@ def person_catalog_sync(spark: SparkSession, sf_dir: str, database: str = "keyed
     path = work_dir(spark, "person-catalog")
     all_batches = batches(spark, sf_dir)
     commits = [r[0] for r in all_batches.select("batch_id").distinct().orderBy("batch_id").collect()]
-    schema = None
     for commit in commits:
         done = keyed.cow_apply(spark, path, all_batches.where(F.col("batch_id") == commit), PERSON, PAYLOAD,
                                quarantine=f"{path}/_quarantine")
         if done is None:
             continue
-        if schema is None:
-            schema = keyed.cow_read(spark, path).schema
-        catalog.register_partitioned_table(spark, database, table, keyed.snapshot_location(path, done),
-                                           schema, PERSON.partition_fields)
+        schema, partitions = keyed.snapshot_partitions(spark, path)
+        catalog.register_partitioned_table(spark, database, table, path, schema, PERSON.partition_fields, partitions)
     registered = spark.table(f"{database}.{table}")
     per_partition = (registered.groupBy(keyed.partition_path(PERSON).alias("partition_path"))
                      .agg(F.count(F.lit(1)).alias("rows")))

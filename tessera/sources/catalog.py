@@ -2,7 +2,7 @@
 
 Tables are external (``LOCATION``), so dropping a name never removes data. Partitioned tables
 over existing folders stay empty until their partitions are registered, which
-:func:`register_partitioned_table` does after every change.
+:func:`register_partitioned_table` does with an explicit location per partition.
 """
 
 from __future__ import annotations
@@ -53,13 +53,18 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
 
 
+def _literal(value) -> str:
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 def register_partitioned_table(spark: SparkSession, database: str, table: str, location: str,
-                               schema: StructType, partition_fields) -> None:
-    """Point ``database.table`` at ``location`` and register every partition folder found there.
+                               schema: StructType, partition_fields, partitions) -> None:
+    """Point ``database.table`` at exactly the given partition folders.
 
-    The name is re-created over the new location (an external table, so no data moves) and
-    ``recoverPartitions`` lists the partition folders, so readers by name see exactly the
-    committed snapshot.
+    ``partitions`` lists (partition values, folder) pairs; every folder is registered as that
+    partition's location, so readers by name see exactly this set of partitions, whichever
+    folders hold them. The name is re-created (an external table, so no data moves).
     """
     ensure_database(spark, database)
     name = f"{_quote(database)}.{_quote(table)}"
@@ -70,7 +75,12 @@ def register_partitioned_table(spark: SparkSession, database: str, table: str, l
         f"CREATE TABLE {name} ({_ddl(StructType(data + parts))}) USING parquet "
         f"PARTITIONED BY ({', '.join(_quote(p) for p in partition_fields)}) LOCATION '{location}'"
     )
-    spark.catalog.recoverPartitions(f"{database}.{table}")
+    specs = []
+    for values, folder in partitions:
+        assignment = ", ".join(f"{_quote(n)} = {_literal(v)}" for n, v in zip(partition_fields, values))
+        specs.append(f"PARTITION ({assignment}) LOCATION {_literal(folder)}")
+    for start in range(0, len(specs), 500):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs[start:start + 500])}")
 
 
 def split_partition_path(path: Column, names) -> list[Column]:

@@ -132,3 +132,31 @@ def test_change_rows_equal_brute_force(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA) if rows else spark.createDataFrame([], SCHEMA)
     got = _state(keyed.resolve(keyed.change_rows(df, SPEC), SPEC))
     assert got == _eager(rows)
+
+
+def test_copy_on_write_rewrites_only_touched_partitions(spark):
+    path = work_dir(spark, "test-cow-parts")
+    keyed.cow_apply(spark, path, _batches(spark).where(F.col("batch_id") == 1), SPEC, ["name", "age"])
+    keyed.cow_apply(spark, path, _batches(spark).where(F.col("batch_id") == 3), SPEC, ["name", "age"])
+    _, folders = keyed.snapshot_partitions(spark, path)
+    where = {values: folder for values, folder in folders}
+    # Batch 3 deletes a key of (N, A) only: that partition moves to the new folder, (N, B) stays.
+    assert "/v=3/" in where[("N", "A")] and "/v=1/" in where[("N", "B")]
+    assert _state(keyed.cow_read(spark, path), ("id", "city", "commit")) == [(1, "A", 1), (3, "B", 1)]
+
+
+def test_global_delete_finds_the_key_in_any_partition(spark):
+    spec = SPEC.as_global()
+    path = work_dir(spark, "test-cow-global-del")
+    keyed.cow_apply(spark, path, _batches(spark), spec, ["name", "age"])
+    keyed.cow_delete(spark, path, spark.createDataFrame([(3,)], "id long"), spec, 9)
+    assert sorted(r["id"] for r in keyed.cow_read(spark, path).collect()) == [1, 2]
+
+
+def test_emptied_partition_disappears(spark):
+    path = work_dir(spark, "test-cow-empty")
+    rows = [(1, 1, "upsert", 5, "N", "Z", "zed", 1), (2, 2, "delete", 5, "N", "Z", None, None)]
+    keyed.cow_apply(spark, path, spark.createDataFrame(rows[:1], SCHEMA), SPEC, ["name", "age"])
+    keyed.cow_apply(spark, path, spark.createDataFrame(rows[1:], SCHEMA), SPEC, ["name", "age"])
+    assert keyed.cow_read(spark, path).count() == 0
+    assert keyed.snapshot_partitions(spark, path)[1] == []
