@@ -47,3 +47,16 @@ def length_or_zero(df: DataFrame, column: str) -> Column:
 def utf8_text(binary: Column) -> Column:
     """Binary payload decoded as UTF-8; each invalid byte sequence becomes U+FFFD, NULL stays NULL."""
     return F.make_valid_utf8(binary.cast("string"))
+
+
+def register_length_function(spark, name: str = "length_or_zero") -> None:
+    """Register :func:`utf16_length` as a SQL function ``name(text)`` for use in SQL statements.
+
+    It is a SQL function (evaluated in the JVM, no Python). Its parameter is declared as a
+    string, so SQL casts primitive arguments to text; the DataFrame form
+    :func:`length_or_zero` additionally rejects arrays, maps and structs by type.
+    """
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(value STRING) RETURNS INT "
+        "RETURN coalesce(CAST(octet_length(encode(value, 'UTF-16BE')) / 2 AS INT), 0)"
+    )

@@ -26,16 +26,40 @@ def write_changes(batch: DataFrame, table_path: str, batch_id: int) -> None:
 
 
 def read_latest(spark: SparkSession, table_path: str, key_columns) -> DataFrame:
-    """Current rows of a table kept by :func:`keep_current`: per key, the newest recorded batch."""
+    """Current rows of a table kept by :func:`keep_current`: per key, the newest recorded batch.
+
+    A compacted base (see :func:`compact`) stands for every batch up to its number, so a read
+    scans the base plus the batches recorded after it.
+    """
     newest = keyed.latest_commit(spark, table_path, "changes")
     if newest is None:
         raise FileNotFoundError(f"no batch recorded at {table_path}")
     changes = spark.read.parquet(f"{table_path}/changes").where(F.col("batch") <= F.lit(newest))
+    base_batch = keyed.latest_commit(spark, table_path, "base")
+    if base_batch is not None:
+        base = spark.read.parquet(f"{table_path}/base/v={base_batch}").withColumn("batch", F.lit(base_batch))
+        changes = base.unionByName(changes.where(F.col("batch") > F.lit(base_batch)).select(*base.columns))
     values = [c for c in changes.columns if c not in key_columns and c != "batch"]
     latest = changes.groupBy(*key_columns).agg(F.max(F.struct("batch", *values)).alias("__row"))
     return latest.select(*key_columns, *[F.col(f"__row.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, table_path: str, key_columns) -> int | None:
+    """Fold every recorded batch into a base, so later reads scan the base and newer batches only.
+
+    Safe while the stream runs: the base covers the batches recorded when it started, and batches
+    recorded later are still read from their own folders. Returns the batch the base covers.
+    """
+    newest = keyed.latest_commit(spark, table_path, "changes")
+    if newest is None:
+        return None
+    current = read_latest(spark, table_path, key_columns)
+    location = f"{table_path}/base/v={newest}"
+    current.write.mode("overwrite").parquet(location)
+    keyed.record_commit(spark, table_path, newest, "base", location)
+    return newest
+
+
 def write_version(batch: DataFrame, table_path: str, version: int) -> None:
     location = f"{table_path}/v={int(version)}"
     batch.write.mode("overwrite").parquet(location)

@@ -135,3 +135,9 @@ def test_png_column_decoding(spark):
     got = df.select(png.decode_column(F.col("content")).alias("i")).select("i.*").collect()
     assert (got[0]["height"], got[0]["data"]) == (1, bytearray([7]))
     assert got[1]["data"] is None and got[2]["data"] is None
+
+
+def test_length_sql_function(spark):
+    text.register_length_function(spark, "len16")
+    row = spark.sql("SELECT len16('a\U0001F600') AS a, len16(NULL) AS b, len16(123) AS c").first()
+    assert (row["a"], row["b"], row["c"]) == (3, 0, 3)

@@ -82,8 +82,11 @@ def test_streaming_totals_survive_a_restart(spark):
     spark.createDataFrame([(x,) for x in second], "value string").write.text(f"{landing}/b")
     state.run_until_done(jobs.usage_totals_stream(spark, landing + "/*", table, ckpt))
     state.run_until_done(jobs.usage_totals_stream(spark, landing + "/*", table, ckpt))   # nothing new
+    state.compact(spark, table, ["subscriber"])
+    spark.createDataFrame([(_log_line("s3", 1, 1),)], "value string").write.text(f"{landing}/c")
+    state.run_until_done(jobs.usage_totals_stream(spark, landing + "/*", table, ckpt))
     got = {r["subscriber"]: (r["up"], r["down"], r["total"], r["lines"]) for r in jobs.read_usage_totals(spark, table).collect()}
-    assert got == {"s1": (11, 22, 33, 2), "s2": (5, 5, 10, 1)}
+    assert got == {"s1": (11, 22, 33, 2), "s2": (5, 5, 10, 1), "s3": (1, 1, 2, 1)}
 
 
 def _records(spark, rows):
