@@ -142,6 +142,18 @@ def person_delete_where(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _present(keyed.cow_read(spark, path))
 
 
+def require_key_columns(spark: SparkSession, key_file: str, spec: keyed.KeySpec) -> None:
+    """Reject a key file whose records lack the record key or a partition field.
+
+    The file's own fields are inferred (key files are small), because a declared schema would
+    silently read missing fields as NULL.
+    """
+    present = set(spark.read.json(key_file).columns)
+    missing = [c for c in spec.identity if c not in present]
+    if missing:
+        raise ValueError(f"key file {key_file} lacks the columns {missing}")
+
+
 def person_delete_keys(spark: SparkSession, sf_dir: str, last_batch: int = 11) -> DataFrame:
     """Delete the records listed in a key file from the table of batches 1..11; count what is left.
 
@@ -154,6 +166,7 @@ def person_delete_keys(spark: SparkSession, sf_dir: str, last_batch: int = 11) -
     key_rows = all_batches.where((F.col("batch_id") == last_batch + 1) & (F.col("op") == "delete"))
     key_file = f"{path}/_keyfile"
     files.write_json_lines(key_rows.select("id", "country", "city"), key_file)
+    require_key_columns(spark, key_file, PERSON)
     keys = files.read_json_lines(spark, key_file, StructType([
         StructField("id", LongType()), StructField("country", StringType()), StructField("city", StringType())]))
     keys, _ = keyed.split_incomplete(keys, PERSON)

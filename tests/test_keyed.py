@@ -160,3 +160,15 @@ def test_emptied_partition_disappears(spark):
     keyed.cow_apply(spark, path, spark.createDataFrame(rows[1:], SCHEMA), SPEC, ["name", "age"])
     assert keyed.cow_read(spark, path).count() == 0
     assert keyed.snapshot_partitions(spark, path)[1] == []
+
+
+def test_key_file_without_partition_columns_is_rejected(spark):
+    import pytest
+
+    from tessera.plans.person import PERSON, require_key_columns
+    from tessera.sources import files
+
+    path = work_dir(spark, "test-keyfile")
+    files.write_json_lines(spark.createDataFrame([(5,)], "id long"), path)
+    with pytest.raises(ValueError):
+        require_key_columns(spark, path, PERSON)
