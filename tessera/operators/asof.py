@@ -83,28 +83,51 @@ def asof_join_cogrouped(left: DataFrame, right: DataFrame, key: str, left_time:
     right_cols = list(right_columns)
     left_cols = list(left.columns)
     out_names = schema.fieldNames()
+    out_types = {f.name: f.dataType.typeName() for f in schema.fields}
+
+    def nullable(values, mask, name):
+        import numpy as np
+        import pandas as pd
+
+        kind = out_types[name]
+        mask = np.asarray(mask, dtype=bool)
+        if kind in ("long", "integer", "short", "byte"):
+            return pd.arrays.IntegerArray(np.where(mask, 0, values).astype("int64"), mask)
+        if kind in ("double", "float"):
+            return pd.arrays.FloatingArray(np.where(mask, 0.0, values).astype("float64"), mask)
+        return pd.Series(np.where(mask, None, values), dtype=object)
 
     def merge(lpdf, rpdf):
+        import numpy as np
         import pandas as pd
 
         if lpdf.empty:
             return pd.DataFrame({n: pd.Series(dtype="object") for n in out_names})
-        lpdf = lpdf.reset_index(drop=True)
-        lpdf["__order"] = range(len(lpdf))
-        lpdf = lpdf.sort_values([left_time, "__order"], kind="mergesort")
-        r = rpdf[[right_time, *[c for c in right_cols if c != right_time]]].copy()
-        r.columns = ["__rt", *[f"__r_{c}" for c in right_cols if c != right_time]]
-        r["__rt_copy"] = r["__rt"]
-        r = r.sort_values(["__rt", f"__r_{tie_break}"], kind="mergesort", na_position="first")
-        r = r.drop_duplicates(subset=["__rt"], keep="last")
-        lpdf["__lt"] = lpdf[left_time].astype("int64")
-        r["__rt"] = r["__rt"].astype("int64")
-        merged = pd.merge_asof(lpdf, r, left_on="__lt", right_on="__rt", direction="backward",
-                               allow_exact_matches=True)
-        result = pd.DataFrame({c: merged[c] for c in left_cols})
+        # Right rows in (time, tie-break) order; the last row of each time is the one that counts.
+        r = rpdf.sort_values([right_time, tie_break], kind="mergesort", na_position="first")
+        rt = r[right_time].to_numpy(dtype="int64")
+        last = np.ones(len(rt), dtype=bool)
+        if len(rt):
+            last[:-1] = rt[1:] != rt[:-1]
+        r = r[last]
+        rt = rt[last]
+        lt = lpdf[left_time].to_numpy(dtype="int64")
+        pos = np.searchsorted(rt, lt, side="right") - 1
+        unmatched = pos < 0
+        take = np.where(unmatched, 0, pos)
+        out = {}
+        for c in left_cols:
+            col = lpdf[c]
+            out[c] = nullable(col.to_numpy(), col.isna().to_numpy(), c)
         for c in right_cols:
-            result[c] = merged["__rt_copy"] if c == right_time else merged[f"__r_{c}"]
-        result = result.astype(object).where(pd.notna(result), None)
-        return result[out_names]
+            if len(r):
+                col = r[c].to_numpy()[take]
+                missing = unmatched | pd.isna(r[c]).to_numpy()[take]
+            else:
+                col = np.zeros(len(lt), dtype="int64") if out_types[c] in ("long", "integer") else \
+                    np.full(len(lt), None, dtype=object)
+                missing = np.ones(len(lt), dtype=bool)
+            out[c] = nullable(col, missing, c)
+        return pd.DataFrame({n: out[n] for n in out_names})
 
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInPandas(merge, schema)
