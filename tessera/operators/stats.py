@@ -91,75 +91,97 @@ def approx_quartiles(df: DataFrame, columns, accuracy: int = 10_000) -> DataFram
     return _unpivot(wide.select(*cols), columns, ["count", "p25", "p50", "p75"])
 
 
-def exact_quantiles(df: DataFrame, columns, probabilities=(0.25, 0.5, 0.75),
-                    bracket_rows: int = 200_000) -> DataFrame:
+def exact_quantiles(df: DataFrame, columns, probabilities=(0.25, 0.5, 0.75), bracket_rows: int = 200_000,
+                    grid: int = 1000, accuracy: int = 10_000) -> DataFrame:
     """Exact interpolated quantiles per column, without gathering a column in one task.
 
     For probability q over n values, position h = (n - 1) q (from 0) is interpolated between the
-    values at floor(h) and ceil(h). The values at those ranks are found in two passes:
-
-    1. a sketch (``percentile_approx``) with rank error below ``n / accuracy`` brackets each rank
-       between two values L <= v_r <= U;
-    2. one aggregation counts the values below L and groups the values inside [L, U] by value;
-       the bracket holds about ``4 n / accuracy`` distinct values, so a running count over it
-       finds the exact value at each rank.
-
-    ``accuracy`` is chosen from n so that a bracket holds at most about ``bracket_rows`` distinct
-    values. Returns (metric, probability, value).
+    values at ranks floor(h) and ceil(h). Each such rank is located by narrowing a value bracket
+    [L, U] that is known to contain it:
+
+    1. one pass computes, per rank still to locate, a grid of approximate percentiles (a
+       mergeable sketch, rank error below 1/``accuracy``) of the values inside its bracket, and
+       picks grid points safely below and above the rank as the new bracket;
+    2. one pass counts the values below and inside each new bracket.
+
+    Each round shrinks a bracket by a factor of about ``grid / 2`` (or ends it when L = U), so a
+    few rounds reach at most ``bracket_rows`` values; the final pass groups those by value and a
+    running count over them finds the exact value at each rank. Sketch sizes, brackets and the
+    per-rank metadata collected to the driver are all bounded, whatever the table size.
+    Returns (metric, probability, value).
     """
     spark = df.sparkSession
     values = long_values(df, columns)
     counts = {r["metric"]: int(r["n"]) for r in values.groupBy("metric").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_max = max(counts.values(), default=0)
-    accuracy = int(min(max(10_000, math.ceil(4 * n_max / bracket_rows) + 1), 50_000_000))
 
-    # Target ranks per metric: floor(h) and ceil(h), with the sketch percentages bracketing them.
-    targets = []
+    # One target per (metric, probability, rank); state is [L, U, below, inside].
+    targets, state = [], {}
     for metric, n in counts.items():
+        if n == 0:
+            continue
         for q in probabilities:
             h = (n - 1) * q
             for rank in sorted({math.floor(h), math.ceil(h)}):
-                margin = 2.0 * n / accuracy + 1
-                lo = min(max((rank - margin) / n, 0.0), 1.0)
-                hi = min(max((rank + 1 + margin) / n, 0.0), 1.0)
-                targets.append((metric, float(q), int(rank), lo, hi))
+                tid = len(targets)
+                targets.append((tid, metric, float(q), int(rank)))
+                state[tid] = [None, None, 0, n]
     if not targets:
         return spark.createDataFrame([], "metric string, probability double, value double")
-    target_df = spark.createDataFrame(targets, "metric string, probability double, rank long, lo double, hi double")
-
-    percentages = sorted({t[3] for t in targets} | {t[4] for t in targets})
-    sketch = values.groupBy("metric").agg(
-        F.percentile_approx("value", percentages, accuracy).alias("cuts"))
-    index = {p: i for i, p in enumerate(percentages)}
-    lo_idx = F.create_map(*[x for p, i in index.items() for x in (F.lit(p), F.lit(i))])
-    bounds = (target_df.join(sketch, "metric")
-              .select("metric", "probability", "rank",
-                      F.element_at("cuts", lo_idx[F.col("lo")] + 1).alias("L"),
-                      F.element_at("cuts", lo_idx[F.col("hi")] + 1).alias("U")))
-    # Widen to the extremes at the ends so the bracket always contains the rank.
-    ext = values.groupBy("metric").agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
-    bounds = (bounds.join(ext, "metric")
-              .select("metric", "probability", "rank",
-                      F.when(F.col("rank") == 0, F.col("vmin")).otherwise(F.col("L")).alias("L"),
-                      F.col("U")))
-
-    # The bounds table has one row per (metric, rank target): a few dozen rows at most.
-    tagged = values.join(F.broadcast(bounds), "metric")
-    below = (tagged.where(F.col("value") < F.col("L"))
-             .groupBy("metric", "probability", "rank").agg(F.count(F.lit(1)).alias("below")))
-    inside = (tagged.where((F.col("value") >= F.col("L")) & (F.col("value") <= F.col("U")))
-              .groupBy("metric", "probability", "rank", "value").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("metric", "probability", "rank").orderBy("value")
-    located = (inside.join(bounds.select("metric", "probability", "rank"), ["metric", "probability", "rank"])
-               .join(below, ["metric", "probability", "rank"], "left")
-               .withColumn("below", F.coalesce("below", F.lit(0)))
+
+    def bounds_frame(ids):
+        rows = [(t, targets[t][1], state[t][0], state[t][1]) for t in ids]
+        return spark.createDataFrame(rows, "tid long, metric string, lo double, hi double")
+
+    def within():
+        v = F.col("value")
+        return (F.col("lo").isNull() | (v >= F.col("lo"))) & (F.col("hi").isNull() | (v <= F.col("hi")))
+
+    points = [i / grid for i in range(grid + 1)]
+    margin = 2.0 / accuracy
+    settled = set()
+    for _ in range(12):
+        # A bracket is settled when small enough, a single value, or no longer shrinking (a few
+        # heavily repeated values): the final pass groups by value, so its size is the number of
+        # distinct values inside, never the number of rows.
+        todo = [t for t in state if t not in settled and state[t][3] > bracket_rows
+                and not (state[t][0] is not None and state[t][0] == state[t][1])]
+        if not todo:
+            break
+        before = {t: (state[t][0], state[t][1]) for t in todo}
+        # The bounds table has one row per rank still to locate (a few per column): broadcast.
+        tagged = values.join(F.broadcast(bounds_frame(todo)), "metric").where(within())
+        sketches = tagged.groupBy("tid").agg(F.percentile_approx("value", points, accuracy).alias("cuts")).collect()
+        for row in sketches:
+            tid, cuts = int(row["tid"]), row["cuts"]
+            lo, hi, below, inside = state[tid]
+            local = targets[tid][3] - below
+            i_lo = max(0, math.floor((local / inside - margin) * grid))
+            i_hi = min(grid, math.ceil(((local + 1) / inside + margin) * grid))
+            state[tid][0] = cuts[i_lo] if i_lo > 0 else cuts[0]
+            state[tid][1] = cuts[i_hi] if i_hi < grid else cuts[grid]
+        recount = (values.join(F.broadcast(bounds_frame(todo)), "metric")
+                   .groupBy("tid")
+                   .agg(F.count(F.when(F.col("value") < F.col("lo"), 1)).alias("below"),
+                        F.count(F.when(within(), 1)).alias("inside"))
+                   .collect())
+        for row in recount:
+            state[int(row["tid"])][2] = int(row["below"])
+            state[int(row["tid"])][3] = int(row["inside"])
+        settled |= {t for t in todo if (state[t][0], state[t][1]) == before[t]}
+
+    final = spark.createDataFrame(
+        [(t, targets[t][1], targets[t][2], targets[t][3], state[t][0], state[t][1], state[t][2]) for t in state],
+        "tid long, metric string, probability double, rank long, lo double, hi double, below long")
+    inside = (values.join(F.broadcast(final.select("tid", "metric", "lo", "hi")), "metric").where(within())
+              .groupBy("tid", "value").agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("tid").orderBy("value")
+    located = (inside.join(final.select("tid", "metric", "probability", "rank", "below"), "tid")
                .withColumn("upto", F.col("below") + F.sum("n").over(w))
                .withColumn("from", F.col("upto") - F.col("n"))
                .where((F.col("rank") >= F.col("from")) & (F.col("rank") < F.col("upto")))
                .select("metric", "probability", "rank", "value"))
     lo_hi = (located.groupBy("metric", "probability")
-             .agg(F.min_by("value", "rank").alias("v_lo"), F.max_by("value", "rank").alias("v_hi"),
-                  F.min("rank").alias("r_lo")))
+             .agg(F.min_by("value", "rank").alias("v_lo"), F.max_by("value", "rank").alias("v_hi")))
     n_map = F.create_map(*[x for m, n in counts.items() for x in (F.lit(m), F.lit(n))])
     h = (n_map[F.col("metric")] - 1) * F.col("probability")
     frac = h - F.floor(h)

@@ -133,3 +133,11 @@ def test_fill_and_drop_missing(spark):
     df = spark.createDataFrame([(1, float("nan")), (2, None), (3, 1.0)], "k long, v double")
     assert [r["v"] for r in cleaning.fill_missing(df, 24.0).orderBy("k").collect()] == [24.0, 24.0, 1.0]
     assert [r["k"] for r in cleaning.drop_missing(df).collect()] == [3]
+
+
+def test_exact_quantiles_with_heavy_duplicates(spark):
+    values = [1.0] * 300 + [2.0] * 300 + [3.0, 4.0]
+    df = spark.createDataFrame([(v,) for v in values], "a double")
+    got = {r["probability"]: r["value"] for r in stats.exact_quantiles(df, ["a"], bracket_rows=5).collect()}
+    for q in (0.25, 0.5, 0.75):
+        assert got[q] == float(np.quantile(np.array(values), q))
