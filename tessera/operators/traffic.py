@@ -138,6 +138,24 @@ def daily_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def category_usage(lines: DataFrame) -> DataFrame:
+    """Bytes and lines per content category (field 6, empty text as its own group) and UTC day."""
+    parts = F.col(_PARTS)
+    return (
+        _with_parts(lines)
+        .where(F.col(_OK))
+        .select(
+            fl.utc_day_of_millis(fl.epoch_ms(parts)).alias("day"),
+            fl.field(parts, 6).alias("category"),
+            F.col(_UP).alias("up"),
+            F.col(_DOWN).alias("down"),
+        )
+        .groupBy("day", "category")
+        .agg(F.sum("up").alias("up"), F.sum("down").alias("down"), F.count(F.lit(1)).alias("lines"))
+        .select("day", "category", "up", "down", (F.col("up") + F.col("down")).alias("total"), "lines")
+    )
+
+
 def hourly_peaks(lines: DataFrame) -> DataFrame:
     """Per UTC day and subscriber, the hour of the day with the most bytes (earliest hour on ties).
 

@@ -125,6 +125,11 @@ def flow_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return traffic.daily_totals(flow_lines(spark, sf_dir))
 
 
+def flow_category_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and lines per content category and UTC event day."""
+    return traffic.category_usage(flow_lines(spark, sf_dir))
+
+
 def flow_hourly_peaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Busiest UTC hour per subscriber and day (lines with a readable time only)."""
     return traffic.hourly_peaks(flow_lines(spark, sf_dir))
@@ -211,6 +216,14 @@ SELECT source_file, byte_offset, {_num("trim(f[1], ' ')")} AS epoch_ms, f[2] AS
 FROM g WHERE ok IS TRUE
 """
 
+FLOW_CATEGORY_USAGE_SQL = _WELL_FORMED + """
+SELECT CASE WHEN regexp_full_match(trim(f[1], ' '), '[0-9]+')
+            THEN CAST(make_timestamp(CAST(trim(f[1], ' ') AS BIGINT) * 1000) AS DATE) END AS day,
+       f[6] AS category, CAST(SUM(up_h) AS BIGINT) AS up, CAST(SUM(down_h) AS BIGINT) AS down,
+       CAST(SUM(up_h) + SUM(down_h) AS BIGINT) AS total, COUNT(*) AS lines
+FROM g WHERE ok IS TRUE GROUP BY ALL
+"""
+
 FLOW_HOURLY_PEAKS_SQL = _WELL_FORMED + """
 , h AS (
   SELECT CAST(make_timestamp(CAST(trim(f[1], ' ') AS BIGINT) * 1000) AS DATE) AS day,

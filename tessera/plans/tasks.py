@@ -94,6 +94,23 @@ def task_daily_report(spark: SparkSession, sf_dir: str) -> DataFrame:
                  F.max(F.when(completed, seconds)).alias("max_seconds")))
 
 
+RUN_CONTENT = ["task_name", "begin_time", "end_time", "status", "interface_time"]
+
+
+def task_retried_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Runs that repeat an earlier run under a new id (same task, times, status and data day).
+
+    The first id of each distinct run is an aggregate, joined back with NULL-safe equality, so a
+    run repeated many times is never sorted inside one task.
+    """
+    runs = task_runs(spark, sf_dir).alias("r")
+    first = (task_runs(spark, sf_dir).groupBy(*RUN_CONTENT).agg(F.min("id").alias("repeats_id"))
+             .select(*[F.col(c).alias(f"f_{c}") for c in RUN_CONTENT], "repeats_id"))
+    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"f_{c}")) for c in RUN_CONTENT]
+    return (runs.join(first, cond, "inner").where(F.col("r.id") > F.col("repeats_id"))
+            .select(F.col("r.id").alias("id"), F.col("r.task_name").alias("task_name"), "repeats_id"))
+
+
 @pandas_udf(LongType())
 def _plus_one(ids):
     return ids + 1
@@ -232,6 +249,13 @@ SELECT CAST(timezone('UTC', begin_time) AS DATE) AS day, task_name, COUNT(*) AS
        COUNT(*) FILTER (WHERE status = 'FAILED') AS failed,
        MAX(CASE WHEN end_time IS NOT NULL AND end_time >= begin_time THEN {_SECONDS} END) AS max_seconds
 FROM task_runs GROUP BY 1, 2"""
+TASK_RETRIED_RUNS_SQL = """
+SELECT r.id, r.task_name, f.repeats_id FROM task_runs r JOIN (
+  SELECT task_name, begin_time, end_time, status, interface_time, MIN(id) AS repeats_id FROM task_runs GROUP BY ALL) f
+ON r.task_name IS NOT DISTINCT FROM f.task_name AND r.begin_time IS NOT DISTINCT FROM f.begin_time
+   AND r.end_time IS NOT DISTINCT FROM f.end_time AND r.status IS NOT DISTINCT FROM f.status
+   AND r.interface_time IS NOT DISTINCT FROM f.interface_time
+WHERE r.id > f.repeats_id"""
 TASK_SCALAR_FUNCTION_SQL = "SELECT id, id + 1 AS next_id FROM task_runs"
 TASK_STATUS_ENUM_SQL = """
 SELECT id, status, CAST(CASE status WHEN 'SUCCESS' THEN 1 WHEN 'FAILED' THEN 2 WHEN 'RUNNING' THEN 3 END AS TINYINT)

@@ -16,6 +16,8 @@ CASES = [
     ("flow_status_recode", flow.flow_status_recode, flow.FLOW_STATUS_RECODE_SQL),
     ("flow_line_count", flow.flow_line_count, flow.FLOW_LINE_COUNT_SQL),
     ("flow_hourly_peaks", flow.flow_hourly_peaks, flow.FLOW_HOURLY_PEAKS_SQL),
+    ("flow_category_usage", flow.flow_category_usage, flow.FLOW_CATEGORY_USAGE_SQL),
+    ("task_retried_runs", tasks.task_retried_runs, tasks.TASK_RETRIED_RUNS_SQL),
     ("person_change_feed", person.person_change_feed, person.PERSON_CHANGE_FEED_SQL),
     ("cell_settings_history", cells.cell_settings_history, cells.CELL_SETTINGS_HISTORY_SQL),
     ("person_load", person.person_load, person.PERSON_LOAD_SQL),
