@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tessera.session import path_exists
 from tessera.sources.catalog import escape_partition_value
 
 _WIN = "__winner"
@@ -150,17 +151,6 @@ def change_rows(batches: DataFrame, spec: KeySpec) -> DataFrame:
 _LOG = "_log"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def commit_log(spark: SparkSession, path: str) -> DataFrame | None:
     """Finished commits of the table at ``path``: (commit, kind, location), or None if new."""
     if not path_exists(spark, f"{path}/{_LOG}"):

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.functions.flowlog import FIELD_NAMES as FIELD_ORDER
 from tessera.operators import traffic
-from tessera.session import read_table, work_dir
+from tessera.session import path_exists, read_table, work_dir
 from tessera.sources import files
 
 REPORT_SCHEMA = StructType([
@@ -110,16 +110,10 @@ def _ensure_route_folders(spark: SparkSession, out: str, count: int) -> None:
     schema = StructType([StructField("value", StringType())])
     for route in range(count):
         path = f"{out}/route={route}"
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             spark.createDataFrame([], schema).write.mode("overwrite").text(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def flow_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes per UTC event day and subscriber; late lines count on their own day."""
     return traffic.daily_totals(flow_lines(spark, sf_dir))
