@@ -111,7 +111,7 @@ def publish_with_report(spark: SparkSession, lines: DataFrame, store: topics.Top
             sent, failed = int(observed.get["rows"]), 0
         except Exception:
             sent, failed = 0, int(df.count())
-        report = spark.createDataFrame([(int(batch_id), sent, failed)], "batch_id long, sent long, failed long")
+        report = df.sparkSession.createDataFrame([(int(batch_id), sent, failed)], "batch_id long, sent long, failed long")
         report.write.mode("overwrite").parquet(f"{report_path}/batch={batch_id}")
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(send)
