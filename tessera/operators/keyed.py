@@ -19,8 +19,10 @@ reduced inside each map task and never concentrates in one reducer. Commit bound
 
 Two storage layouts are offered:
 
-* copy-on-write (:func:`cow_apply`): every commit writes a complete snapshot folder
-  ``v=<commit>`` partitioned by the partition fields; readers only ever see committed snapshots;
+* copy-on-write (:func:`cow_apply`): a commit rewrites only the partitions it touches, into its
+  own folder ``v=<commit>`` partitioned by the partition fields, and writes a manifest naming the
+  folder that holds each live partition; readers only ever see committed snapshots, and older
+  snapshots stay readable because nothing is overwritten or deleted;
 * merge-on-read (:func:`mor_append`): every commit appends its change rows under
   ``changes/commit=<n>``; readers resolve the latest row per identity, and :func:`mor_compact`
   folds change rows into a base snapshot without changing what is read.
@@ -202,11 +204,14 @@ def _manifest_location(path: str, commit: int) -> str:
 
 
 def _snapshot_entry(spark: SparkSession, path: str):
-    """(commit, schema, partition fields, manifest rows) of the newest snapshot, or None."""
-    commit = latest_commit(spark, path, "snapshot")
-    if commit is None:
+    """(commit, schema, manifest rows) of the newest snapshot, or None."""
+    log = commit_log(spark, path)
+    if log is None:
+        return None
+    stored = log.where(F.col("kind") == "snapshot").orderBy(F.col("commit").desc()).first()
+    if stored is None:
         return None
-    stored = commit_log(spark, path).where((F.col("commit") == commit) & (F.col("kind") == "snapshot")).first()
+    commit = int(stored["commit"])
     schema = StructType.fromJson(json.loads(stored["schema"]))
     # One row per live partition: bounded by the number of partitions, not by the rows.
     manifest = [tuple(r) for r in spark.read.parquet(stored["location"]).collect()]
