@@ -32,3 +32,12 @@ def test_aggregations_combine_before_the_shuffle(spark, small_dir):
     plan = _plan(person.person_incremental(spark, small_dir))
     # A partial aggregate below the exchange keeps a hot key from reaching one task whole.
     assert plan.count("SortAggregate") + plan.count("HashAggregate") >= 2
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
+    from tessera.__main__ import main
+
+    assert main(["list"]) == 0
+    assert "flow_report" in capsys.readouterr().out.split()
+    assert main(["run", "settings_max_version", small_dir]) == 0
+    assert capsys.readouterr().out.strip() == "1"
