@@ -20,8 +20,8 @@ reduced inside each map task and never concentrates in one reducer. Commit bound
 Two storage layouts are offered:
 
 * copy-on-write (:func:`cow_apply`): a commit rewrites only the partitions it touches, into its
-  own folder ``v=<commit>`` partitioned by the partition fields, and writes a manifest naming the
-  folder that holds each live partition; readers only ever see committed snapshots, and older
+  own folder ``v=<commit>`` partitioned by the partition fields, and its commit-log entry carries a
+  manifest naming the folder that holds each live partition; readers only ever see committed snapshots, and older
   snapshots stay readable because nothing is overwritten or deleted;
 * merge-on-read (:func:`mor_append`): every commit appends its change rows under
   ``changes/commit=<n>``; readers resolve the latest row per identity, and :func:`mor_compact`
@@ -172,10 +172,16 @@ def latest_commit(spark: SparkSession, path: str, kind: str | None = None) -> in
 
 
 def record_commit(spark: SparkSession, path: str, commit: int, kind: str, location: str,
-                   schema: StructType | None = None) -> None:
-    """Write the log row of a finished commit; the schema keeps partition columns typed on read."""
-    row = spark.createDataFrame([(int(commit), kind, location, schema.json() if schema else None)],
-                                "commit long, kind string, location string, schema string")
+                  schema: StructType | None = None, manifest=None) -> None:
+    """Write the log row of a finished commit.
+
+    The schema keeps partition columns typed on read; ``manifest`` (a copy-on-write snapshot's
+    live partitions, one entry per partition) travels in the same row, so a commit is one write.
+    """
+    row = spark.createDataFrame(
+        [(int(commit), kind, location, schema.json() if schema else None,
+          json.dumps([list(e) for e in manifest]) if manifest is not None else None)],
+        "commit long, kind string, location string, schema string, manifest string")
     row.coalesce(1).write.mode("overwrite").parquet(f"{path}/{_LOG}/entry={kind}-{int(commit)}")
 
 
@@ -191,18 +197,11 @@ def _stored_schema(table: DataFrame, spec: KeySpec) -> StructType:
     return StructType(data + parts)
 
 
-_MANIFEST = "_manifest"
-
-
 def _partition_dir(spec: KeySpec, values) -> str:
     return "/".join(f"{name}={escape_partition_value(str(value))}"
                     for name, value in zip(spec.partition_fields, values))
 
 
-def _manifest_location(path: str, commit: int) -> str:
-    return f"{path}/{_MANIFEST}/v={int(commit)}"
-
-
 def _snapshot_entry(spark: SparkSession, path: str):
     """(commit, schema, manifest rows) of the newest snapshot, or None."""
     log = commit_log(spark, path)
@@ -211,11 +210,10 @@ def _snapshot_entry(spark: SparkSession, path: str):
     stored = log.where(F.col("kind") == "snapshot").orderBy(F.col("commit").desc()).first()
     if stored is None:
         return None
-    commit = int(stored["commit"])
     schema = StructType.fromJson(json.loads(stored["schema"]))
-    # One row per live partition: bounded by the number of partitions, not by the rows.
-    manifest = [tuple(r) for r in spark.read.parquet(stored["location"]).collect()]
-    return commit, schema, manifest
+    # One entry per live partition: bounded by the number of partitions, not by the rows.
+    manifest = [tuple(e) for e in json.loads(stored["manifest"])]
+    return int(stored["commit"]), schema, manifest
 
 
 def _read_partitions(spark: SparkSession, path: str, spec: KeySpec, schema: StructType, entries) -> DataFrame:
@@ -283,10 +281,7 @@ def _commit_partitions(spark: SparkSession, path: str, spec: KeySpec, commit: in
     touched_set = {tuple(t) for t in touched}
     kept = [e for e in (previous or []) if tuple(e[:-1]) not in touched_set]
     manifest = kept + [(*values, int(commit)) for values in live]
-    manifest_schema = StructType([rows.schema[p] for p in spec.partition_fields] + [StructField("v", LongType())])
-    spark.createDataFrame(manifest, manifest_schema).coalesce(1).write.mode("overwrite").parquet(
-        _manifest_location(path, commit))
-    record_commit(spark, path, commit, "snapshot", _manifest_location(path, commit), _stored_schema(rows, spec))
+    record_commit(spark, path, commit, "snapshot", location, _stored_schema(rows, spec), manifest)
 
 
 def _touched_partitions(spark: SparkSession, path: str, spec: KeySpec, changed: DataFrame, manifest, schema,
@@ -306,7 +301,8 @@ def _touched_partitions(spark: SparkSession, path: str, spec: KeySpec, changed:
 
 
 def cow_apply(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec,
-              columns: list[str], overwrite: bool = False, quarantine: str | None = None) -> int | None:
+              columns: list[str], overwrite: bool = False, quarantine: str | None = None,
+              commit: int | None = None) -> int | None:
     """Apply change batches (``spec.batch_column`` = commit number) to a copy-on-write table.
 
     Batches whose commit is not newer than the table's last commit are skipped, so re-applying a
@@ -317,7 +313,8 @@ def cow_apply(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec,
     once its log row exists, so a failed write leaves the previous one readable. Rows with a NULL
     key or partition value go to ``quarantine``.
 
-    ``columns`` lists the payload columns stored besides identity, ordering and commit.
+    ``columns`` lists the payload columns stored besides identity, ordering and commit. When the
+    caller knows the batches hold exactly one commit, passing it as ``commit`` saves a pass.
     Returns the new commit number (or the current one when nothing was new).
     """
     entry = None if overwrite else _snapshot_entry(spark, path)
@@ -327,10 +324,15 @@ def cow_apply(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec,
         rejected.write.mode("append").parquet(quarantine)
     if current_commit is not None:
         complete = complete.where(F.col(spec.batch_column) > F.lit(current_commit))
-    # The newest commit comes from one pruned column of the batches, before any shuffle.
-    new_commit = complete.agg(F.max(spec.batch_column)).first()[0]
-    if new_commit is None:
-        return current_commit
+    if commit is not None:
+        if current_commit is not None and commit <= current_commit:
+            return current_commit
+        new_commit = commit
+    else:
+        # The newest commit comes from one pruned column of the batches, before any shuffle.
+        new_commit = complete.agg(F.max(spec.batch_column)).first()[0]
+        if new_commit is None:
+            return current_commit
     stored = [*spec.record_key, *spec.partition_fields, *columns, spec.ordering, spec.commit_column]
     stored = list(dict.fromkeys(stored))
     change_cols = list(dict.fromkeys([*stored, spec.op_column, *spec.tie_break]))

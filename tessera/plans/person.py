@@ -201,11 +201,13 @@ def person_catalog_sync(spark: SparkSession, sf_dir: str, database: str = "keyed
                         table: str = "person") -> DataFrame:
     """Register the table by name after each commit; report rows per registered partition."""
     path = work_dir(spark, "person-catalog")
-    all_batches = batches(spark, sf_dir)
-    commits = [r[0] for r in all_batches.select("batch_id").distinct().orderBy("batch_id").collect()]
+    complete, rejected = keyed.split_incomplete(batches(spark, sf_dir), PERSON)
+    rejected.write.mode("append").parquet(f"{path}/_quarantine")
+    # The commit numbers (one row per batch) drive one commit and one registration each.
+    commits = [r[0] for r in complete.select("batch_id").distinct().orderBy("batch_id").collect()]
     for commit in commits:
-        done = keyed.cow_apply(spark, path, all_batches.where(F.col("batch_id") == commit), PERSON, PAYLOAD,
-                               quarantine=f"{path}/_quarantine")
+        done = keyed.cow_apply(spark, path, complete.where(F.col("batch_id") == commit), PERSON, PAYLOAD,
+                               commit=int(commit))
         if done is None:
             continue
         schema, partitions = keyed.snapshot_partitions(spark, path)
