@@ -35,7 +35,7 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None,
     return df
 
 
-def write_text(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
+def write_text(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
     """Write a single string column as text lines, each ended by ``\\n``."""
     writer = df.write.mode(mode)
     if partition_by:
@@ -43,7 +43,7 @@ def write_text(df: DataFrame, path: str, mode: str = "overwrite", partition_by=N
     writer.option("lineSep", "\n").text(path)
 
 
-def write_delimited(df: DataFrame, path: str, columns, sep: str = "\t", mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, columns, sep: str = "\t", mode: str = "errorifexists") -> None:
     """Write the columns as ``sep``-joined lines without a header (the classic report format)."""
     line = F.concat_ws(sep, *[F.col(c).cast("string") for c in columns]).alias("value")
     write_text(df.select(line), path, mode=mode)
@@ -56,7 +56,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     return spark.read.option("lineSep", "\n").text(path).select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header; NULL is written as an unquoted empty field and empty text as ``""``."""
     (df.write.mode(mode)
        .option("header", True)
@@ -86,7 +86,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .csv(path))
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON object per line; NULL fields are written as ``null`` rather than dropped."""
     (df.write.mode(mode)
        .option("ignoreNullFields", False)
@@ -105,14 +105,14 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
             .json(path))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_orc(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_orc(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).orc(path)
 
 
