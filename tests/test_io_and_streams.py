@@ -124,3 +124,15 @@ def test_publish_changes_as_json(spark):
            .select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
            .collect()}
     assert got == {("1", "Zoë's"), (None, "x")}
+
+
+def test_consumer_lag_handles_empty_partitions_and_commits_past_the_end(spark):
+    ts = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    commits = spark.createDataFrame(
+        [("g", "t", 0, 2, ts, "sync"), ("g", "t", 0, 1, ts + dt.timedelta(seconds=1), "async"),
+         ("g", "t", 1, 5, ts, "auto"), ("g", "u", 0, 3, ts, "auto")],
+        "group_id string, topic string, partition int, committed_offset long, commit_ts timestamp, commit_mode string")
+    records = _records(spark, [(b"k", b"v", "t", 0, o, o) for o in range(4)] + [(b"k", b"v", "t", 1, 0, 1)])
+    got = {(r["topic"], r["partition"]): (r["committed_offset"], r["end_offset"], r["lag"])
+           for r in topics.consumer_lag(commits, records).collect()}
+    assert got == {("t", 0): (1, 4, 3), ("t", 1): (5, 1, -4), ("u", 0): (3, 0, -3)}
