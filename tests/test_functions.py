@@ -141,3 +141,11 @@ def test_length_sql_function(spark):
     text.register_length_function(spark, "len16")
     row = spark.sql("SELECT len16('a\U0001F600') AS a, len16(NULL) AS b, len16(123) AS c").first()
     assert (row["a"], row["b"], row["c"]) == (3, 0, 3)
+
+
+def test_density_cells_are_prefixes_of_ping_geohashes(spark, small_dir):
+    from tessera.plans import pings
+
+    full = {r["geohash"][:5] for r in pings.ping_geohash(spark, small_dir).collect() if r["geohash"]}
+    cells = {r["cell"] for r in pings.ping_density(spark, small_dir).collect()}
+    assert cells == full

@@ -95,3 +95,22 @@ def test_line_count_of_empty_input(spark):
     df = _lines(spark, []).where(F.lit(False))
     row = traffic.line_count(df).first()
     assert (row["lines"], row["non_empty"]) == (0, False)
+
+
+def test_flow_report_order_and_reject_law(spark, small_dir):
+    from tessera.plans import flow
+
+    rows = [tuple(r) for r in flow.flow_report(spark, small_dir).collect()]
+    keys = [(-t, s, u) for s, u, d, t in rows]
+    assert keys == sorted(keys)
+    assert all(t == u + d for s, u, d, t in rows)
+    lines = flow.flow_lines(spark, small_dir).count()
+    assert len(rows) + flow.flow_reject_lines(spark, small_dir).count() == lines
+
+
+def test_totals_law(spark, small_dir):
+    from tessera.plans import flow
+
+    totals = flow.flow_totals(spark, small_dir).collect()
+    report = flow.flow_report(spark, small_dir).count()
+    assert sum(r["lines"] for r in totals) == report
