@@ -17,6 +17,9 @@ from tessera.llm.textbatch import mix, shingles, slices
 #: Slots of a signature. A prime, so that start + step * j visits every slot once.
 SLOTS = 97
 
+#: Sets that are compared with one copy of a hub's set.
+HUB_SHARE = 200
+
 #: Documents of a neighbourhood that one task compares at a time.
 BLOCK = 128
 
@@ -144,9 +147,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
     texts = docs.withColumnRenamed("doc_id", "node").join(small_or_not(met.select("node")), "node", "left_semi")
     sets = space.keep(_sets(texts, words).dropDuplicates(["node"]))
 
-    pairs = starred.where("node <> hub").select("node", "hub").distinct()
-    near = pairs.join(sets, "node").withColumnRenamed("items", "own")
-    near = salted_join(near, sets.select(F.col("node").alias("hub"), "items"), "hub", F.col("node"))
+    # A hub's set is sent once for every HUB_SHARE sets that are compared with it.
+    pairs = space.keep(starred.where("node <> hub").select("node", "hub").distinct())
+    shares = space.keep(pairs.groupBy("hub").agg(F.ceil(F.count("*") / HUB_SHARE).cast("int").alias("shares")))
+    pairs = salted_join(pairs, shares, "hub", F.col("node")).select("node", "hub", F.pmod(F.xxhash64("node"), F.col("shares")).cast("int").alias("share"))
+    hub_sets = sets.withColumnRenamed("node", "hub").join(shares, "hub").select("hub", "items", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    near = pairs.join(sets.withColumnRenamed("items", "own"), "node").join(hub_sets, ["hub", "share"])
     common = F.size(F.array_intersect("own", "items"))
     near = near.where(100 * common >= percent * (F.size("own") + F.size("items") - common))
     links = space.keep(near.select(F.col("node").alias("a"), F.col("hub").alias("b")))
@@ -166,7 +172,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
     asked = dealt.where("query").withColumn("part", part).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     held = dealt.withColumn("query", F.lit(False)).withColumn("block", block).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     both = asked.unionByName(held).select("group", "part", "block", "node", "component", "query")
-    more = salted_join(both, sets, "node", F.struct("group", "part", "block")).groupBy("group", "part", "block").applyInPandas(_links_in_block(percent), "a long, b long")
+    more = both.join(sets, "node").groupBy("group", "part", "block").applyInPandas(_links_in_block(percent), "a long, b long")
     more = space.keep(more)
     if more.take(1):
         found = space.keep(connected_components(space, links.unionByName(more)))
