@@ -44,7 +44,9 @@ def canonical(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     number = np.arange(len(at)) < len(n_at)
     order = np.argsort(at)
     at, end, number = at[order], end[order], number[order]
-    owner, own = texts.owner(at), texts.hashes(LOWER[data], at, end)
+    # Capitals from À to Þ have the bytes 195, 128 to 158; small letters lie 32 further on.
+    accented = np.concatenate([[False], data[:-1] == 195])[: len(data)] & (data >= 128) & (data <= 158) & (data != 151)
+    owner, own = texts.owner(at), texts.hashes(LOWER[data] + 32 * accented.astype(np.uint8), at, end)
     first = np.diff(owner, prepend=-1) != 0
     marks = np.concatenate([[0], np.cumsum(_MARK[data])])
     inside = ~first & (marks[at] == marks[np.concatenate([[0], end[:-1]])[: len(at)]])
@@ -52,7 +54,8 @@ def canonical(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     units = " ".join(UNITS).encode()
     known = Texts(np.frombuffer(units, np.uint8), np.array([0, len(units)]))
     known = known.hashes(known.data, *known.runs(_LETTER[known.data]))
-    capital = inside & ~number & _UPPER[data[at]] & ~_UPPER[data[np.minimum(at + 1, len(data) - 1)]] & (end > at + 1) if len(at) else number
+    large = np.concatenate([_UPPER[data] | np.append(accented[1:], False)[: len(data)], [False]])
+    capital = inside & ~number & _UPPER[data[at]] & ~large[at + 1] & (end > at + 1) if len(at) else number
     template = np.select([number, after_number & np.isin(own, known), capital], [NUMBER, UNIT, NAME], own)
     return owner, template, own
 

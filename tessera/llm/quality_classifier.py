@@ -40,16 +40,30 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return both >> BITS, both & ((1 << BITS) - 1)
 
 
-def fit(docs: DataFrame, labels: DataFrame, min_z: float = 4.0) -> tuple[np.ndarray, float]:
-    """Weigh every feature by how much likelier it makes a good document; also the share of good ones.
-
-    All labelled documents are counted, in one grouped aggregation. A feature whose log-odds lie
-    within ``min_z`` standard errors of 0 says nothing and weighs 0.
+def _logistic_regression(x: np.ndarray, good: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """Weights of the columns of ``x`` by Newton's method."""
+    weights = np.zeros(x.shape[1])
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(weights)), x.T @ (good - p) - ridge * weights)
+        weights += step
+        if np.abs(step).max() < 1e-4:
+            break
+    return weights
+
+
+def fit(docs: DataFrame, labels: DataFrame, min_z: float = 4.0, n_features: int = 500, sample: int = 20_000) -> tuple[np.ndarray, float, float]:
+    """Learn what tells good documents from bad: a weight for every feature, a constant, and the
+    share of good documents.
+
+    One grouped aggregation counts every feature over all labelled documents. The ``n_features`` whose
+    shares of good and bad documents differ most, and by at least ``min_z`` standard errors, go into a
+    logistic regression over at most ``sample`` labelled documents, those with the smallest hashed ids.
     """
     known = labels.selectExpr("cast(doc_id as long) doc_id", "good").where("good is not null").dropDuplicates(["doc_id"])
-    known = docs.select("doc_id", "text").join(small_or_not(known), "doc_id").select("text", "good")
+    known = docs.select("doc_id", "text").join(small_or_not(known), "doc_id")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, docs_ = np.zeros((2, 1 << BITS), np.int64), np.zeros(2, np.int64)
         for batch in batches:
             good = np.array(batch.column("good").to_pylist(), np.int64)
@@ -60,17 +74,36 @@ def fit(docs: DataFrame, labels: DataFrame, min_z: float = 4.0) -> tuple[np.ndar
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), *(pa.array(np.append(counts[k, seen], docs_[k])) for k in (0, 1))], ["place", "bad", "good"])
 
-    rows = known.mapInArrow(run, "place long, bad long, good long").groupBy("place").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    rows = known.select("text", "good").mapInArrow(count, "place long, bad long, good long").groupBy("place").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     table = rows.toPandas().set_index("place")  # at most 2**BITS + 1 rows
     weights = np.zeros(1 << BITS)
     if -1 not in table.index or not table.loc[-1].all():
-        return weights, 0.5
+        return weights, 0.0, 0.5
     bad_docs, good_docs = table.loc[-1, ["bad", "good"]]
     table = table.drop(-1)
-    bad, good = table["bad"].to_numpy() + 0.5, table["good"].to_numpy() + 0.5
-    odds = np.log(good / (good_docs + 1)) - np.log(bad / (bad_docs + 1))
-    weights[table.index] = np.where(np.abs(odds) >= min_z * np.sqrt(1 / good + 1 / bad), odds, 0)
-    return weights, float(good_docs / (good_docs + bad_docs))
+    bad, good = table["bad"].to_numpy(float), table["good"].to_numpy(float)
+    share = (good + bad) / (good_docs + bad_docs)
+    error = np.sqrt(share * (1 - share) * (1 / good_docs + 1 / bad_docs))
+    z = np.abs(good / good_docs - bad / bad_docs) / np.maximum(error, 1e-12)
+    best = np.argsort(-z, kind="stable")[:n_features]
+    places = np.sort(table.index.to_numpy()[best[z[best] >= min_z]])
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, texts in slices(batch.column("text")):
+                owner, place = features(texts)
+                told = np.isin(place, places)
+                at = np.searchsorted(owner[told], np.arange(texts.n + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([batch.column("good").slice(i, texts.n), pa.ListArray.from_arrays(pa.array(at), pa.array(np.searchsorted(places, place[told])))], ["good", "found"])
+
+    chosen = small_or_not(labels.selectExpr("cast(doc_id as long) doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(sample))
+    seen = known.join(chosen, "doc_id").select("text", "good").mapInArrow(pick, "good int, found array<long>").toPandas()  # at most ``sample`` rows
+    x = np.zeros((len(seen), len(places) + 1))
+    x[:, -1] = 1
+    x[np.repeat(np.arange(len(seen)), seen["found"].map(len)), np.concatenate([*seen["found"], np.zeros(0)]).astype(int)] = 1
+    learned = _logistic_regression(x, seen["good"].to_numpy(float))
+    weights[places] = learned[:-1]
+    return weights, float(learned[-1]), float(good_docs / (good_docs + bad_docs))
 
 
 def _logit(p: Column) -> Column:
@@ -92,7 +125,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
     ``docs`` has ``doc_id``, ``text`` and the columns named by ``host`` and ``path`` (a section of the
     host); ``labels`` has ``doc_id`` and ``good`` (0, 1 or null). Other columns are ignored.
 
-    The text's evidence is the sum of its features' log-odds. Grouped aggregation then gives every
+    The text's evidence is how far a logistic regression on its features moves the log-odds that it is
+    good (see :func:`fit`). Grouped aggregation then gives every
     host the mean of its documents' probabilities, shrunk towards the mean of all, and every path
     the same, shrunk towards its host; the fewer documents a site has, the more it leans on the level
     above. How strongly is estimated from how much sites differ. The path's value is the document's
@@ -103,14 +137,15 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
     spark = docs.sparkSession
     space = Workspace(spark, "quality")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(k) for c, k in ((host, "host"), (path, "path"))])
-    weights, prior = fit(docs, labels)
+    weights, constant, prior = fit(docs, labels)
+    constant -= float(np.log(prior / (1 - prior)))
     sent = spark.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, texts in slices(batch.column("text")):
                 owner, place = features(texts)
-                evidence = np.bincount(owner, sent.value[place], minlength=texts.n)
+                evidence = np.bincount(owner, sent.value[place], minlength=texts.n) + constant
                 yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, texts.n) for c in ("doc_id", "host", "path")), pa.array(np.clip(evidence, -20, 20))], ["doc_id", "host", "path", "evidence"])
 
     rows = space.keep(docs.mapInArrow(run, "doc_id long, host string, path string, evidence double"))
