@@ -5,7 +5,7 @@ Subpackages:
 * ``functions``  column expressions (log-line parsing, geohash, text, dates)
 * ``operators``  DataFrame -> DataFrame building blocks (keyed tables, as-of join,
   statistics, cleaning, reports)
-* ``sources``    file, JDBC, catalog and image input/output
+* ``sources``    file, JDBC and catalog input/output
 * ``streaming``  Structured Streaming jobs (restartable totals, topic consumers/publishers)
 * ``plans``      the named jobs: each reads its input tables and returns a DataFrame
 """

@@ -54,7 +54,7 @@ def field(parts: Column, position: int) -> Column:
 
 def _digits(text: Column) -> Column:
     """The number written as plain ASCII digits; NULL for any other text or a 64-bit overflow."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def counter(text: Column) -> Column:
@@ -79,8 +79,11 @@ def epoch_ms(parts: Column) -> Column:
 
 
 def utc_day_of_millis(millis: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond value, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(millis / F.lit(86_400_000)).cast("int"))
+    """UTC calendar date of an epoch-millisecond value, independent of the session time zone.
+
+    NULL where the value lies beyond every date.
+    """
+    return F.date_from_unix_date(F.call_function("div", millis, F.lit(86_400_000)).try_cast("int"))
 
 
 def empty_as_null(text: Column) -> Column:

@@ -39,7 +39,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.session import path_exists
 from tessera.sources.catalog import escape_partition_value
@@ -152,6 +152,14 @@ def change_rows(batches: DataFrame, spec: KeySpec) -> DataFrame:
 
 _LOG = "_log"
 
+#: Spark's folder name for a partition value that is NULL or empty text. NULL ones are quarantined.
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def with_empty_text(rows: DataFrame, names) -> DataFrame:
+    """Text partition columns as they were written: a value that reads as NULL was empty text."""
+    return rows.withColumns({n: F.coalesce(n, F.lit("")) for n in names if rows.schema[n].dataType == StringType()})
+
 
 def commit_log(spark: SparkSession, path: str) -> DataFrame | None:
     """Finished commits of the table at ``path``: (commit, kind, location), or None if new."""
@@ -172,22 +180,27 @@ def latest_commit(spark: SparkSession, path: str, kind: str | None = None) -> in
 
 
 def record_commit(spark: SparkSession, path: str, commit: int, kind: str, location: str,
-                  schema: StructType | None = None, manifest=None) -> None:
+                  schema: StructType | None = None, manifest=None, version: int | None = None) -> None:
     """Write the log row of a finished commit.
 
+    ``version`` numbers the writes of a table; a table that is loaded anew keeps counting, so the
+    greatest one is the newest whatever its commit. By default it is the commit.
+
     The schema keeps partition columns typed on read; ``manifest`` (a copy-on-write snapshot's
     live partitions, one entry per partition) travels in the same row, so a commit is one write.
     """
     row = spark.createDataFrame(
         [(int(commit), kind, location, schema.json() if schema else None,
-          json.dumps([list(e) for e in manifest]) if manifest is not None else None)],
-        "commit long, kind string, location string, schema string, manifest string")
-    row.coalesce(1).write.mode("overwrite").parquet(f"{path}/{_LOG}/entry={kind}-{int(commit)}")
+          json.dumps([list(e) for e in manifest]) if manifest is not None else None,
+          int(commit if version is None else version))],
+        "commit long, kind string, location string, schema string, manifest string, version long")
+    name = f"{kind}-{int(commit if version is None else version)}"
+    row.coalesce(1).write.mode("overwrite").parquet(f"{path}/{_LOG}/entry={name}")
 
 
-def snapshot_location(path: str, commit: int) -> str:
-    """Folder of the copy-on-write snapshot written by ``commit``."""
-    return f"{path}/v={int(commit)}"
+def snapshot_location(path: str, version: int) -> str:
+    """Folder of one write of a copy-on-write table."""
+    return f"{path}/v={int(version)}"
 
 
 def _stored_schema(table: DataFrame, spec: KeySpec) -> StructType:
@@ -198,7 +211,8 @@ def _stored_schema(table: DataFrame, spec: KeySpec) -> StructType:
 
 
 def _partition_dir(spec: KeySpec, values) -> str:
-    return "/".join(f"{name}={escape_partition_value(str(value))}"
+    # Spark stores empty text under its default folder name and reads it back as NULL.
+    return "/".join(f"{name}={escape_partition_value(str(value)) if value != '' else DEFAULT_PARTITION}"
                     for name, value in zip(spec.partition_fields, values))
 
 
@@ -207,7 +221,7 @@ def _snapshot_entry(spark: SparkSession, path: str):
     log = commit_log(spark, path)
     if log is None:
         return None
-    stored = log.where(F.col("kind") == "snapshot").orderBy(F.col("commit").desc()).first()
+    stored = log.where(F.col("kind") == "snapshot").orderBy(F.col("version").desc()).first()
     if stored is None:
         return None
     schema = StructType.fromJson(json.loads(stored["schema"]))
@@ -228,7 +242,7 @@ def _read_partitions(spark: SparkSession, path: str, spec: KeySpec, schema: Stru
     fields = [f for f in schema.fields if f.name not in spec.partition_fields]
     with_version = StructType(fields + [StructField("v", LongType())] + [schema[p] for p in spec.partition_fields])
     rows = spark.read.schema(with_version).option("basePath", path).parquet(*paths)
-    return rows.select(*schema.fieldNames())
+    return with_empty_text(rows, spec.partition_fields).select(*schema.fieldNames())
 
 
 def cow_read(spark: SparkSession, path: str) -> DataFrame:
@@ -269,19 +283,22 @@ def _commit_partitions(spark: SparkSession, path: str, spec: KeySpec, commit: in
     The new manifest keeps every untouched partition of ``previous`` where it was and points the
     touched ones that still hold rows at the new folder; touched partitions left empty drop out.
     """
-    location = snapshot_location(path, commit)
+    log = commit_log(spark, path)
+    version = 1 + (log.where(F.col("kind") == "snapshot").agg(F.max("version")).first()[0] or 0) if log is not None else 1
+    location = snapshot_location(path, version)
     if spec.partition_fields:
         rows.write.mode("overwrite").partitionBy(*spec.partition_fields).parquet(location)
         written = spark.read.schema(_stored_schema(rows, spec)).option("basePath", location).parquet(location)
         # One row per partition folder just written (partition values come from the folder names).
+        written = with_empty_text(written, spec.partition_fields)
         live = [tuple(r) for r in written.select(*spec.partition_fields).distinct().collect()]
     else:
         rows.write.mode("overwrite").parquet(location)
         live = [()]
     touched_set = {tuple(t) for t in touched}
     kept = [e for e in (previous or []) if tuple(e[:-1]) not in touched_set]
-    manifest = kept + [(*values, int(commit)) for values in live]
-    record_commit(spark, path, commit, "snapshot", location, _stored_schema(rows, spec), manifest)
+    manifest = kept + [(*values, version) for values in live]
+    record_commit(spark, path, commit, "snapshot", location, _stored_schema(rows, spec), manifest, version)
 
 
 def _touched_partitions(spark: SparkSession, path: str, spec: KeySpec, changed: DataFrame, manifest, schema,
@@ -320,6 +337,8 @@ def cow_apply(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec,
     entry = None if overwrite else _snapshot_entry(spark, path)
     current_commit = entry[0] if entry else None
     complete, rejected = split_incomplete(batches, spec)
+    if current_commit is not None:
+        rejected = rejected.where(F.col(spec.batch_column) > F.lit(current_commit))
     if quarantine is not None:
         rejected.write.mode("append").parquet(quarantine)
     if current_commit is not None:
@@ -395,6 +414,9 @@ def mor_append(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec
     replaces its own rows instead of duplicating them.
     """
     complete, rejected = split_incomplete(batches, spec)
+    stored = latest_commit(spark, path, "changes")
+    if stored is not None:
+        rejected = rejected.where(F.col(spec.batch_column) > F.lit(stored))
     if quarantine is not None:
         rejected.write.mode("append").parquet(quarantine)
     changes = change_rows(complete, spec).drop(spec.batch_column)
@@ -402,8 +424,7 @@ def mor_append(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(spec.commit_column)
         .parquet(f"{path}/changes"))
-    commits = changes.select(spec.commit_column).distinct()
-    top = commits.agg(F.max(spec.commit_column)).first()[0]
+    top = complete.agg(F.max(spec.batch_column)).first()[0]
     if top is not None:
         record_commit(spark, path, int(top), "changes", f"{path}/changes")
 

@@ -199,10 +199,10 @@ def with_route(records: DataFrame, modulus: int = 6) -> DataFrame:
     The remainder is taken on the decimal text, so subscriber numbers of any length route exactly.
     """
     sub = F.col("subscriber")
-    as_number = F.when(sub.rlike(r"^[0-9]+$"), sub.try_cast("decimal(38,0)"))
+    as_number = F.when(sub.rlike(r"^[0-9]+\z"), sub.try_cast("decimal(38,0)"))
     route = F.when(as_number.isNotNull(), F.pmod(as_number, F.lit(modulus)).cast("int")).otherwise(F.lit(0))
     # Texts longer than 38 digits do not fit a decimal: fold them digit-wise.
-    long_digits = sub.rlike(r"^[0-9]{39,}$")
+    long_digits = sub.rlike(r"^[0-9]{39,}\z")
     folded = F.aggregate(
         F.split(sub, ""), F.lit(0).cast("long"),
         lambda acc, d: F.pmod(acc * 10 + d.cast("long"), F.lit(modulus)),

@@ -7,7 +7,7 @@ directly (see their modules).
 
 from __future__ import annotations
 
-from tessera.plans import cells, flow, images, notes, person, pings, tasks, topics
+from tessera.plans import cells, flow, notes, person, pings, tasks, topics
 
 JOBS = {
     "flow_report": flow.flow_report,
@@ -39,7 +39,8 @@ JOBS = {
     "person_partition_glob": person.person_partition_glob,
     "person_json_roundtrip": person.person_json_roundtrip,
     "person_sql_view": person.person_sql_view,
-    "person_change_pairs": person.person_change_pairs,
+    "person_changes_current": person.person_changes_current,
+    "person_key_history": person.person_key_history,
     "cell_missing_load": cells.cell_missing_load,
     "cell_reindex": cells.cell_reindex,
     "cell_assign_range": cells.cell_assign_range,
@@ -92,6 +93,4 @@ JOBS = {
     "note_split_rows": notes.note_split_rows,
     "note_length_or_zero": notes.note_length_or_zero,
     "consumer_lag": topics.consumer_lag,
-    "image_decode": images.image_decode,
-    "image_ingest": images.image_ingest,
 }

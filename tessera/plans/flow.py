@@ -51,8 +51,10 @@ def flow_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Usage report: every well-formed line as subscriber, up, down, total; largest total first."""
     out = work_dir(spark, "flow-report")
     write_report(spark, flow_lines(spark, sf_dir), f"{out}/report", f"{out}/rejects", f"{out}/staging")
-    written = files.read_delimited(spark, f"{out}/report", REPORT_SCHEMA)
-    return written.orderBy(F.col("total").desc(), F.col("subscriber").asc(), F.col("up").asc())
+    # The staged rows still have ``seq``, which lets the sort split a large group of copies.
+    staged = spark.read.parquet(f"{out}/staging").where(F.col("ok"))
+    ordered = staged.orderBy(F.col("total").desc(), F.col("subscriber").asc(), F.col("up").asc(), F.col("seq").asc())
+    return ordered.select(*REPORT_SCHEMA.fieldNames())
 
 
 def flow_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,7 +73,7 @@ def flow_log_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     parsed = traffic.parse_log_with_rejects(flow_lines(spark, sf_dir))
     # One pass: typed rows land in valid=true, the quarantine (position and text) in valid=false.
     files.write_parquet(parsed, out, partition_by=["valid"])
-    typed = spark.read.parquet(f"{out}/valid=true").drop("line")
+    typed = spark.read.schema(parsed.schema).parquet(out).where("valid")
     return typed.select("source_file", "byte_offset", *[c for c in FIELD_ORDER])
 
 

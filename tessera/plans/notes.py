@@ -72,7 +72,7 @@ def note_length_or_zero(spark: SparkSession, sf_dir: str) -> DataFrame:
 def read_note_files(spark: SparkSession, path: str) -> DataFrame:
     """Note files read as text lines; a carriage return before the line feed is removed."""
     lines = files.read_text_lines(spark, path, line_sep="\n")
-    return lines.select(F.regexp_replace("value", "\r$", "").alias("value"))
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
 
 
 # Reference SQL (DuckDB dialect) over a view named note_lines.

@@ -7,7 +7,7 @@ then ``age``. Batch ``b`` is commit ``b``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -212,7 +212,7 @@ def person_catalog_sync(spark: SparkSession, sf_dir: str, database: str = "keyed
             continue
         schema, partitions = keyed.snapshot_partitions(spark, path)
         catalog.register_partitioned_table(spark, database, table, path, schema, PERSON.partition_fields, partitions)
-    registered = spark.table(f"{database}.{table}")
+    registered = keyed.with_empty_text(spark.table(f"{database}.{table}"), PERSON.partition_fields)
     per_partition = (registered.groupBy(keyed.partition_path(PERSON).alias("partition_path"))
                      .agg(F.count(F.lit(1)).alias("rows")))
     parts = catalog.split_partition_path(F.col("partition_path"), ["country", "city"])
@@ -230,6 +230,7 @@ def person_partition_glob(spark: SparkSession, sf_dir: str, country: str = "Norl
         StructField("ts", LongType()), StructField("commit", LongType()),
         StructField("country", StringType()), StructField("city", StringType())]))
         .option("basePath", stored).parquet(f"{stored}/{pattern}"))
+    df = keyed.with_empty_text(df, PERSON.partition_fields)
     return df.select("id", "country", "city", "name", "age", "ts", "commit")
 
 
@@ -246,16 +247,23 @@ def person_sql_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.sql("SELECT country, city, id, name, age FROM people")
 
 
-def person_change_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every ordered pair of change rows sharing a record key (an inner self-join on id).
+def person_changes_current(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every change next to its record's current state, to find edits that were overwritten or lost."""
+    complete, _ = keyed.split_incomplete(batches(spark, sf_dir), PERSON)
+    current = keyed.resolve(keyed.change_rows(complete, PERSON), PERSON).select(
+        *PERSON.identity, *[F.col(c).alias(f"current_{c}") for c in ("commit", "ts", "name", "age")])
+    return complete.join(current, list(PERSON.identity), "left").select(
+        "batch_id", "id", "country", "city", "op", "ts", "name", "age", "current_commit", "current_ts", "current_name", "current_age")
 
-    Written as an equi-join so Spark plans a hash or sort-merge join; adaptive execution splits
-    a key whose rows crowd one partition.
-    """
-    rows = batches(spark, sf_dir).where(F.col("id").isNotNull()).select("id", "batch_id", "ts")
-    left = rows.select("id", F.col("batch_id").alias("batch_1"), F.col("ts").alias("ts_1"))
-    right = rows.select("id", F.col("batch_id").alias("batch_2"), F.col("ts").alias("ts_2"))
-    return left.join(right, "id", "inner").select("id", "batch_1", "ts_1", "batch_2", "ts_2")
+
+def person_key_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of every record key, deletes included, oldest first, and what replaced it."""
+    complete, _ = keyed.split_incomplete(batches(spark, sf_dir), PERSON)
+    versions = keyed.change_rows(complete, PERSON)
+    number = F.row_number().over(Window.partitionBy("id").orderBy("commit", "country", "city"))
+    following = F.lead("commit").over(Window.partitionBy(*PERSON.identity).orderBy("commit"))
+    return versions.select("id", number.cast("long").alias("version"), "commit", "country", "city", "op", "name", "age", "ts",
+                           following.alias("replaced_by")).orderBy("id", "version")
 
 
 # Reference SQL (DuckDB dialect) over a view named person_batches.
@@ -315,7 +323,14 @@ SELECT *, id AS uuid, country || '/' || city AS partition_path, batch_id AS "com
 """
 PERSON_JSON_ROUNDTRIP_SQL = "SELECT * FROM person_batches"
 PERSON_SQL_VIEW_SQL = "SELECT country, city, id, name, age FROM person_batches"
-PERSON_CHANGE_PAIRS_SQL = """
-SELECT a.id, a.batch_id AS batch_1, a.ts AS ts_1, b.batch_id AS batch_2, b.ts AS ts_2
-FROM person_batches a JOIN person_batches b ON a.id = b.id
-"""
+PERSON_CHANGES_CURRENT_SQL = f"""
+SELECT b.batch_id, b.id, b.country, b.city, b.op, b.ts, b.name, b.age,
+       c."commit" AS current_commit, c.ts AS current_ts, c.name AS current_name, c.age AS current_age
+FROM person_batches b LEFT JOIN ({PERSON_UPSERT_SQL}) c ON b.id = c.id AND b.country = c.country AND b.city = c.city
+WHERE b.id IS NOT NULL AND b.country IS NOT NULL AND b.city IS NOT NULL"""
+PERSON_KEY_HISTORY_SQL = """
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY batch_id, country, city) AS version, batch_id AS "commit",
+       country, city, op, name, age, ts, lead(batch_id) OVER (PARTITION BY id, country, city ORDER BY batch_id) AS replaced_by
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, id, country, city
+                                   ORDER BY ts DESC, op DESC NULLS LAST, name DESC NULLS LAST, age DESC NULLS LAST) AS rn
+      FROM person_batches WHERE id IS NOT NULL AND country IS NOT NULL AND city IS NOT NULL) WHERE rn = 1"""

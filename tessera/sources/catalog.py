@@ -63,7 +63,8 @@ def register_partitioned_table(spark: SparkSession, database: str, table: str, l
     """Point ``database.table`` at exactly the given partition folders.
 
     ``partitions`` lists (partition values, folder) pairs; every folder is registered as that
-    partition's location, so readers by name see exactly this set of partitions, whichever
+    partition's location (empty text as NULL, which is how the
+    catalog names it), so readers by name see exactly this set of partitions, whichever
     folders hold them. The name is re-created (an external table, so no data moves).
     """
     ensure_database(spark, database)
@@ -77,7 +78,7 @@ def register_partitioned_table(spark: SparkSession, database: str, table: str, l
     )
     specs = []
     for values, folder in partitions:
-        assignment = ", ".join(f"{_quote(n)} = {_literal(v)}" for n, v in zip(partition_fields, values))
+        assignment = ", ".join(f"{_quote(n)} = {_literal(v) if v != '' else 'NULL'}" for n, v in zip(partition_fields, values))
         specs.append(f"PARTITION ({assignment}) LOCATION {_literal(folder)}")
     for start in range(0, len(specs), 500):
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs[start:start + 500])}")

@@ -57,8 +57,13 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """CSV with a header; NULL is written as an unquoted empty field and empty text as ``""``."""
-    (df.write.mode(mode)
+    """CSV with a header; NULL is written as ``\\N`` and empty text as ``""``.
+
+    Text that starts with a backslash gets one more, so that it can't be taken for the NULL marker.
+    """
+    marked = {f.name: F.when(F.col(f.name).startswith("\\"), F.concat(F.lit("\\"), f.name)).otherwise(F.col(f.name))
+              for f in df.schema if f.dataType.typeName() == "string"}
+    (df.withColumns(marked).write.mode(mode)
        .option("header", True)
        .option("timestampFormat", MICROS_TS_FORMAT)
        .option("timestampNTZFormat", MICROS_TS_NTZ_FORMAT)
@@ -72,7 +77,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` with a declared schema."""
-    return (spark.read
+    rows = (spark.read
             .option("header", True)
             .option("timestampFormat", MICROS_TS_FORMAT)
             .option("timestampNTZFormat", MICROS_TS_NTZ_FORMAT)
@@ -84,6 +89,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .option("mode", "FAILFAST")
             .schema(schema)
             .csv(path))
+    return rows.withColumns({f.name: F.when(F.col(f.name).startswith("\\"), F.substr(f.name, F.lit(2))).otherwise(F.col(f.name))
+                             for f in schema if f.dataType.typeName() == "string"})
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

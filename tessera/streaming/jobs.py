@@ -21,7 +21,7 @@ def usage_totals_stream(spark: SparkSession, landing: str, table_path: str, chec
     and is stripped by the parser). The totals are a streaming aggregation whose state lives in
     the checkpoint, so a stop and restart neither loses nor double-counts a line.
     """
-    lines = spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", 16).text(landing)
+    lines = spark.readStream.option("lineSep", "\n").text(landing)
     totals = traffic.totals(lines.withColumnRenamed("value", "line"))
     return state.keep_current(totals, table_path, checkpoint, trigger, name=None)
 

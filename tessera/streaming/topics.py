@@ -47,19 +47,23 @@ class TopicStore:
 
     def _kafka(self, reader, topics, starting):
         reader = reader.format("kafka").option("kafka.bootstrap.servers", self.bootstrap)
-        reader = reader.option("subscribe", ",".join(topics)).option("startingOffsets", starting)
+        reader = reader.option("startingOffsets", starting)
+        reader = reader.option("subscribePattern", ".*") if topics is None else reader.option("subscribe", ",".join(topics))
         for k, v in self.options.items():
             reader = reader.option(k, v)
         return reader.load()
 
     def read_stream(self, spark: SparkSession, topics, starting: str = "earliest") -> DataFrame:
-        """A streaming DataFrame of the topics' records from ``starting`` (earliest or latest)."""
+        """A streaming DataFrame of the topics' records from ``starting`` (earliest or latest).
+
+        Without ``topics``, all topics are read.
+        """
         if self.is_kafka:
             return self._kafka(spark.readStream, topics, starting)
         if starting != "earliest":
             raise ValueError("a file-backed topic store replays from the earliest record")
-        stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 64).parquet(self.path)
-        return stream.where(F.col("topic").isin(list(topics)))
+        stream = spark.readStream.schema(RECORD_SCHEMA).parquet(self.path)
+        return stream if topics is None else stream.where(F.col("topic").isin(list(topics)))
 
     def read(self, spark: SparkSession, topics, starting_offsets: dict | None = None) -> DataFrame:
         """A bounded read of the topics; ``starting_offsets`` maps topic -> {partition: offset}."""

@@ -37,7 +37,8 @@ CASES = [
     ("person_partition_glob", person.person_partition_glob, person.PERSON_PARTITION_GLOB_SQL),
     ("person_json_roundtrip", person.person_json_roundtrip, person.PERSON_JSON_ROUNDTRIP_SQL),
     ("person_sql_view", person.person_sql_view, person.PERSON_SQL_VIEW_SQL),
-    ("person_change_pairs", person.person_change_pairs, person.PERSON_CHANGE_PAIRS_SQL),
+    ("person_changes_current", person.person_changes_current, person.PERSON_CHANGES_CURRENT_SQL),
+    ("person_key_history", person.person_key_history, person.PERSON_KEY_HISTORY_SQL),
     ("cell_missing_load", cells.cell_missing_load, cells.CELL_MISSING_LOAD_SQL),
     ("cell_reindex", cells.cell_reindex, cells.CELL_REINDEX_SQL),
     ("cell_assign_range", cells.cell_assign_range, cells.CELL_ASSIGN_RANGE_SQL),

@@ -7,7 +7,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions import dates, geohash, png, text
+from tessera.functions import dates, geohash, text
 
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
@@ -96,47 +96,6 @@ def test_dates_in_utc(spark):
     assert [r["d"] for r in got[:2]] == ["01:00:00", "23:59:54"]
 
 
-def _png(width, height, colour, pixels_per_row, filters=None, interlace=0, corrupt_crc=False, tail=b""):
-    """Build a PNG from raw rows (test fixture written with zlib and struct)."""
-    def chunk(kind, body):
-        crc = zlib.crc32(kind + body) & 0xFFFFFFFF
-        if corrupt_crc and kind == b"IDAT":
-            crc ^= 1
-        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", crc)
-    raw = b"".join(bytes([(filters or [0] * height)[i]]) + row for i, row in enumerate(pixels_per_row))
-    ihdr = struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, interlace)
-    return png.SIGNATURE + chunk(b"IHDR", ihdr) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"") + tail
-
-
-def test_png_decode_rgb_to_bgr():
-    blob = _png(2, 1, 2, [bytes([1, 2, 3, 4, 5, 6])])
-    assert png.decode_png(blob) == (1, 2, 3, 16, bytes([3, 2, 1, 6, 5, 4]))
-
-
-def test_png_decode_filters():
-    # Sub filter on a grey row: stored deltas 10, 5 -> 10, 15; Up filter on the next row: +1.
-    blob = _png(2, 2, 0, [bytes([10, 5]), bytes([1, 1])], filters=[1, 2])
-    assert png.decode_png(blob) == (2, 2, 1, 0, bytes([10, 15, 11, 16]))
-
-
-def test_png_rejects_bad_files():
-    good = _png(1, 1, 6, [bytes([1, 2, 3, 4])])
-    assert png.decode_png(good)[3] == 24
-    assert png.decode_png(good[:-5]) is None                      # truncated
-    assert png.decode_png(_png(1, 1, 6, [bytes([1, 2, 3, 4])], corrupt_crc=True)) is None
-    assert png.decode_png(good + b"junk") is None                 # bytes after the end chunk
-    assert png.decode_png(b"") is None and png.decode_png(b"hello") is None
-    assert png.decode_png(_png(2, 1, 2, [bytes([1, 2, 3])])) is None   # pixel data too short
-
-
-def test_png_column_decoding(spark):
-    blobs = [(bytearray(_png(1, 1, 0, [bytes([7])])),), (bytearray(b"not an image"),), (None,)]
-    df = spark.createDataFrame(blobs, "content binary")
-    got = df.select(png.decode_column(F.col("content")).alias("i")).select("i.*").collect()
-    assert (got[0]["height"], got[0]["data"]) == (1, bytearray([7]))
-    assert got[1]["data"] is None and got[2]["data"] is None
-
-
 def test_length_sql_function(spark):
     text.register_length_function(spark, "len16")
     row = spark.sql("SELECT len16('a\U0001F600') AS a, len16(NULL) AS b, len16(123) AS c").first()

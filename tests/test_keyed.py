@@ -70,7 +70,7 @@ def test_copy_on_write_storage_is_idempotent_and_quarantines(spark):
     assert again == 4 and _state(keyed.cow_read(spark, path)) == first
     assert spark.read.parquet(f"{path}/_q").count() == 2
     # the stored snapshot is partitioned by country and city folders
-    assert spark.read.parquet(f"{path}/v=4").inputFiles()[0].count("country=") == 1
+    assert spark.read.parquet(f"{path}/v=1").inputFiles()[0].count("country=") == 1
 
 
 def test_incremental_batches_equal_one_pass(spark):
@@ -140,8 +140,8 @@ def test_copy_on_write_rewrites_only_touched_partitions(spark):
     keyed.cow_apply(spark, path, _batches(spark).where(F.col("batch_id") == 3), SPEC, ["name", "age"])
     _, folders = keyed.snapshot_partitions(spark, path)
     where = {values: folder for values, folder in folders}
-    # Batch 3 deletes a key of (N, A) only: that partition moves to the new folder, (N, B) stays.
-    assert "/v=3/" in where[("N", "A")] and "/v=1/" in where[("N", "B")]
+    # Batch 3 deletes a key of (N, A) only: that partition moves to the folder of the second write, (N, B) stays.
+    assert "/v=2/" in where[("N", "A")] and "/v=1/" in where[("N", "B")]
     assert _state(keyed.cow_read(spark, path), ("id", "city", "commit")) == [(1, "A", 1), (3, "B", 1)]
 
 
