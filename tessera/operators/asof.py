@@ -14,8 +14,9 @@ many right rows offers each left row only the few intervals of its own bucket. A
 splits a key whose left rows crowd one partition, because the right side of an outer join can be
 replicated.
 
-:func:`asof_join_cogrouped` is the per-key function form: both sides are grouped by key and each
-pair of groups is merged with pandas inside one task.
+:func:`asof_join_cogrouped` is the function form: both sides are grouped by key and time bucket, and
+each pair of groups is merged with pandas inside one task. A bucket also gets the right row that is
+in force when it starts.
 """
 
 from __future__ import annotations
@@ -44,14 +45,8 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right
         & (F.col("__to").isNull() | (F.col(left_time) < F.col("__to")))
     )
     if bucket_width:
-        width = F.lit(bucket_width)
-        # The newest left time closes open-ended intervals (one aggregated value).
-        newest = left.agg(F.max(left_time)).first()[0]
-        end = F.coalesce(F.col("__to"), F.lit(newest), F.col("__from"))
-        first_bucket = F.floor(F.col("__from") / width)
-        last_bucket = F.greatest(F.floor(end / width), first_bucket)
-        intervals = intervals.withColumn("__bucket", F.explode(F.sequence(first_bucket, last_bucket)))
-        left = left.withColumn("__lbucket", F.floor(F.col(left_time) / width))
+        intervals = _by_bucket(intervals, left, left_time, "__from", "__to", bucket_width)
+        left = left.withColumn("__lbucket", F.floor(F.col(left_time) / F.lit(bucket_width)))
         cond = cond & (F.col("__lbucket") == F.col("__bucket"))
     joined = left.join(intervals, cond, "left")
     out = [F.col(c) for c in left.columns if c != "__lbucket"]
@@ -63,6 +58,15 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right
     return joined.select(*out)
 
 
+def _by_bucket(intervals: DataFrame, left: DataFrame, left_time: str, start: str, end: str, width: float) -> DataFrame:
+    """List each interval under every time bucket it overlaps, as ``__bucket``."""
+    # The newest left time closes open-ended intervals (one aggregated value).
+    newest = left.agg(F.max(left_time)).first()[0]
+    first = F.floor(F.col(start) / F.lit(width))
+    last = F.greatest(F.floor(F.coalesce(F.col(end), F.lit(newest), F.col(start)) / F.lit(width)), first)
+    return intervals.withColumn("__bucket", F.explode(F.sequence(first, last)))
+
+
 def validity_intervals(right: DataFrame, key: str, time: str, tie_break: str, columns) -> DataFrame:
     """Per key, the right rows as intervals ``[from_time, to_time)``: one row per (key, time) with the
     greatest tie-break value, valid until the key's next time (NULL for the newest)."""
@@ -74,8 +78,8 @@ def validity_intervals(right: DataFrame, key: str, time: str, tie_break: str, co
 
 
 def asof_join_cogrouped(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
-                        tie_break: str, right_columns, schema: StructType) -> DataFrame:
-    """The same join as :func:`asof_join`, computed per key by a pandas function on both groups.
+                        tie_break: str, right_columns, schema: StructType, bucket_width: float) -> DataFrame:
+    """The same join as :func:`asof_join`, computed per key and bucket by a pandas function on both groups.
 
     Groups arrive unsorted, so each side is sorted inside the function. The right columns are
     renamed apart before merging so that a right column sharing a left name stays separate.
@@ -130,4 +134,8 @@ def asof_join_cogrouped(left: DataFrame, right: DataFrame, key: str, left_time:
             out[c] = nullable(col, missing, c)
         return pd.DataFrame({n: out[n] for n in out_names})
 
-    return left.groupBy(key).cogroup(right.groupBy(key)).applyInPandas(merge, schema)
+    others = [c for c in right_cols if c not in (tie_break, right_time)]
+    intervals = validity_intervals(right, key, right_time, tie_break, others).withColumnRenamed("from_time", right_time)
+    right = _by_bucket(intervals, left, left_time, right_time, "to_time", bucket_width).drop("to_time")
+    left = left.withColumn("__bucket", F.floor(F.col(left_time) / F.lit(bucket_width)))
+    return left.groupBy(key, "__bucket").cogroup(right.groupBy(key, "__bucket")).applyInPandas(merge, schema)

@@ -79,15 +79,16 @@ def day_labels(start: str, end: str) -> Column:
     return F.transform(days, lambda d: F.date_format(d, "yyyyMMdd").cast("bigint"))
 
 
-def reindex(df: DataFrame, key: str, label: str, labels: Column) -> DataFrame:
+def reindex(df: DataFrame, key: str, label: str, labels: Column, within: tuple | None = None) -> DataFrame:
     """Every key paired with every label of ``labels``; rows of ``df`` fill in where present.
 
     The label array is generated per key (an ``explode``, not a join), and ``df`` joins back on
     (key, label). Rows repeated for one (key, label) are collapsed to one. Labels outside the
-    calendar are dropped.
+    calendar are dropped. ``within`` gives the smallest and largest label, which lets the scan
+    skip the rows outside.
     """
     frame = df.select(key).distinct().select(key, F.explode(labels).alias(label))
-    values = df.dropDuplicates([key, label])
+    values = (df.where(F.col(label).between(*within)) if within else df).dropDuplicates([key, label])
     return frame.join(values, [key, label], "left")
 
 

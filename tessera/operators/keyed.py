@@ -142,9 +142,22 @@ def resolve(changes: DataFrame, spec: KeySpec, upto: int | None = None, after: i
     return latest
 
 
+def with_commit(batches: DataFrame, spec: KeySpec) -> DataFrame:
+    """Batch rows stamped with their commit (the batch number).
+
+    :func:`resolve` picks the same winners from these as from :func:`change_rows`, in one shuffle.
+    """
+    return batches.withColumn(spec.commit_column, F.col(spec.batch_column))
+
+
+def balanced(rows: DataFrame, spec: KeySpec) -> DataFrame:
+    """Bring the rows of a partition folder together before a write; Spark splits large ones."""
+    return rows.hint("rebalance", *[F.col(c) for c in spec.partition_fields]) if spec.partition_fields else rows
+
+
 def change_rows(batches: DataFrame, spec: KeySpec) -> DataFrame:
     """Precombined batch rows stamped with their commit (the batch number)."""
-    return precombine(batches, spec).withColumn(spec.commit_column, F.col(spec.batch_column))
+    return with_commit(precombine(batches, spec), spec)
 
 
 # --------------------------------------------------------------------------------------------
@@ -287,7 +300,7 @@ def _commit_partitions(spark: SparkSession, path: str, spec: KeySpec, commit: in
     version = 1 + (log.where(F.col("kind") == "snapshot").agg(F.max("version")).first()[0] or 0) if log is not None else 1
     location = snapshot_location(path, version)
     if spec.partition_fields:
-        rows.write.mode("overwrite").partitionBy(*spec.partition_fields).parquet(location)
+        balanced(rows, spec).write.mode("overwrite").partitionBy(*spec.partition_fields).parquet(location)
         written = spark.read.schema(_stored_schema(rows, spec)).option("basePath", location).parquet(location)
         # One row per partition folder just written (partition values come from the folder names).
         written = with_empty_text(written, spec.partition_fields)
@@ -355,7 +368,7 @@ def cow_apply(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec,
     stored = [*spec.record_key, *spec.partition_fields, *columns, spec.ordering, spec.commit_column]
     stored = list(dict.fromkeys(stored))
     change_cols = list(dict.fromkeys([*stored, spec.op_column, *spec.tie_break]))
-    changes = change_rows(complete, spec).select(*change_cols)
+    changes = with_commit(complete, spec).select(*change_cols)
     if entry is None:
         table = resolve(changes, spec).select(*stored)
         _commit_partitions(spark, path, spec, new_commit, table, [], [])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField, StructType,
@@ -40,7 +41,7 @@ CALENDAR = ("20240301", "20240331")
 def cell_reindex(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each cell's series on the fixed March calendar; absent days become empty rows."""
     df = cleaning.nans_as_nulls(cell_stats(spark, sf_dir), METRICS)
-    out = cleaning.reindex(df, "cell_id", "day", cleaning.day_labels(*CALENDAR))
+    out = cleaning.reindex(df, "cell_id", "day", cleaning.day_labels(*CALENDAR), within=tuple(map(int, CALENDAR)))
     return out.select("cell_id", "day", *METRICS)
 
 
@@ -136,10 +137,10 @@ def cell_asof_settings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cell_asof_cogrouped(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same as-of join computed by a per-cell pandas function over both groups."""
+    """The same as-of join computed by a pandas function over both tables' groups of a cell and month."""
     left, right = _asof_inputs(spark, sf_dir)
     return asof.asof_join_cogrouped(left, right, "cell_id", "day", "settings_day", "version",
-                                    ["settings_day", "version", "band", "tilt"], ASOF_SCHEMA)
+                                    ["settings_day", "version", "band", "tilt"], ASOF_SCHEMA, bucket_width=100)
 
 
 def cell_settings_history(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -164,17 +165,22 @@ DEMEAN_SCHEMA = StructType([
 
 
 def _demean_group(pdf):
-    """Subtract the group's mean load from each row (pandas skips NaN in the mean)."""
+    """Subtract the cell's mean load, which every row carries, from each row of the group."""
     out = pdf[["day", "cell_id", "load_pct"]].copy()
     out["load_pct"] = out["load_pct"].astype("float64")
-    out["load_dev"] = out["load_pct"] - out["load_pct"].mean()
+    out["load_dev"] = out["load_pct"] - pdf["mean"].astype("float64")
     return out
 
 
 def cell_demean_grouped(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The per-cell demeaning as a function applied to each cell's group of rows."""
+    """The per-cell demeaning as a function applied to groups of rows.
+
+    A group is one cell's month, so a cell with very many rows is spread over tasks.
+    """
     df = cell_stats(spark, sf_dir).select("day", "cell_id", cleaning.nan_as_null("load_pct").alias("load_pct"))
-    return df.groupBy("cell_id").applyInPandas(_demean_group, DEMEAN_SCHEMA)
+    means = df.groupBy("cell_id").agg(F.avg("load_pct").alias("mean"))
+    month = F.floor(F.col("day") / 100).alias("month")
+    return df.join(means, "cell_id").groupBy("cell_id", month).applyInPandas(_demean_group, DEMEAN_SCHEMA)
 
 
 def cell_means(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -242,11 +248,16 @@ def _settings_tuple(row):
 def typed_rows_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build a typed table from Python tuples with a declared five-type schema.
 
-    The tuples are made on the executors from the distributed settings table (an RDD of
-    tuples), so no rows pass through the driver.
+    The tuples are made on the executors, a batch of the settings table at a time.
     """
-    tuples = cell_settings(spark, sf_dir).rdd.map(_settings_tuple)
-    return spark.createDataFrame(tuples, TYPED_SCHEMA)
+    def build(batches):
+        schema = pa.schema([("a", pa.int64()), ("b", pa.float64()), ("c", pa.string()), ("d", pa.date32()),
+                            ("e", pa.timestamp("us", "UTC"))])
+        for batch in batches:
+            tuples = [_settings_tuple(row) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array([t[i] for t in tuples], f.type) for i, f in enumerate(schema)], schema=schema)
+
+    return cell_settings(spark, sf_dir).mapInArrow(build, TYPED_SCHEMA)
 
 
 # Reference SQL (DuckDB dialect) over views cell_stats and cell_settings.

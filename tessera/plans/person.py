@@ -100,7 +100,7 @@ def person_merge_on_read(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     complete, _ = keyed.split_incomplete(batches(spark, sf_dir), PERSON)
-    return keyed.change_rows(complete, PERSON)
+    return keyed.with_commit(complete, PERSON)
 
 
 def person_incremental(spark: SparkSession, sf_dir: str, begin: int = 1) -> DataFrame:
@@ -121,7 +121,8 @@ def person_as_of(spark: SparkSession, sf_dir: str, end: int = 10) -> DataFrame:
 def person_change_feed(spark: SparkSession, sf_dir: str, begin: int = 1, end: int = 3) -> DataFrame:
     """The change feed between two commits: every winning change (upserts and deletes) of the
     commits in (begin, end], one per identity and commit, for consumers that replay changes."""
-    feed = _changes(spark, sf_dir).where((F.col("commit") > begin) & (F.col("commit") <= end))
+    complete, _ = keyed.split_incomplete(batches(spark, sf_dir), PERSON)
+    feed = keyed.change_rows(complete, PERSON).where((F.col("commit") > begin) & (F.col("commit") <= end))
     return feed.select("id", "country", "city", "op", "name", "age", "ts", F.col("commit").cast("bigint"))
 
 
@@ -199,20 +200,25 @@ def person_duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def person_catalog_sync(spark: SparkSession, sf_dir: str, database: str = "keyed",
                         table: str = "person") -> DataFrame:
-    """Register the table by name after each commit; report rows per registered partition."""
+    """Publish the table by name after each commit; report rows per partition.
+
+    Readers of the name see one whole commit at any time.
+    """
     path = work_dir(spark, "person-catalog")
     complete, rejected = keyed.split_incomplete(batches(spark, sf_dir), PERSON)
     rejected.write.mode("append").parquet(f"{path}/_quarantine")
     # The commit numbers (one row per batch) drive one commit and one registration each.
     commits = [r[0] for r in complete.select("batch_id").distinct().orderBy("batch_id").collect()]
+    published = None
     for commit in commits:
         done = keyed.cow_apply(spark, path, complete.where(F.col("batch_id") == commit), PERSON, PAYLOAD,
                                commit=int(commit))
         if done is None:
             continue
         schema, partitions = keyed.snapshot_partitions(spark, path)
-        catalog.register_partitioned_table(spark, database, table, path, schema, PERSON.partition_fields, partitions)
-    registered = keyed.with_empty_text(spark.table(f"{database}.{table}"), PERSON.partition_fields)
+        published = catalog.publish_snapshot(spark, database, table, path, schema, PERSON.partition_fields, partitions,
+                                             replaces=published)
+    registered = spark.table(f"{database}.{table}")
     per_partition = (registered.groupBy(keyed.partition_path(PERSON).alias("partition_path"))
                      .agg(F.count(F.lit(1)).alias("rows")))
     parts = catalog.split_partition_path(F.col("partition_path"), ["country", "city"])
@@ -250,7 +256,7 @@ def person_sql_view(spark: SparkSession, sf_dir: str) -> DataFrame:
 def person_changes_current(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every change next to its record's current state, to find edits that were overwritten or lost."""
     complete, _ = keyed.split_incomplete(batches(spark, sf_dir), PERSON)
-    current = keyed.resolve(keyed.change_rows(complete, PERSON), PERSON).select(
+    current = keyed.resolve(keyed.with_commit(complete, PERSON), PERSON).select(
         *PERSON.identity, *[F.col(c).alias(f"current_{c}") for c in ("commit", "ts", "name", "age")])
     return complete.join(current, list(PERSON.identity), "left").select(
         "batch_id", "id", "country", "city", "op", "ts", "name", "age", "current_commit", "current_ts", "current_name", "current_age")

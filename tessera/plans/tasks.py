@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tessera.functions import dates
@@ -111,17 +110,9 @@ def task_retried_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
             .select(F.col("r.id").alias("id"), F.col("r.task_name").alias("task_name"), "repeats_id"))
 
 
-@pandas_udf(LongType())
-def _plus_one(ids):
-    return ids + 1
-
-
 def task_scalar_function(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A typed function registered under a SQL name (``next_id``) and called from SQL.
-
-    The function is a vectorised pandas UDF, so values cross to Python in Arrow batches.
-    """
-    spark.udf.register("next_id", _plus_one)
+    """A typed function registered under a SQL name (``next_id``) and called from SQL."""
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION next_id(id BIGINT) RETURNS BIGINT RETURN id + 1")
     task_runs(spark, sf_dir).createOrReplaceTempView("task_runs_view")
     return spark.sql("SELECT id, next_id(id) AS next_id FROM task_runs_view")
 
@@ -197,7 +188,7 @@ def task_runs_read(spark: SparkSession, url: str, table: str, **conn) -> DataFra
 
 def task_runs_pushdown(spark: SparkSession, url: str, table: str, predicate: str = "id > 1", **conn) -> DataFrame:
     """Rows satisfying a text predicate evaluated by the database."""
-    return jdbc.read_where(spark, url, table, predicate, **conn)
+    return jdbc.read_where(spark, url, table, predicate, partition_column="id", **conn)
 
 
 RUNS_PER_TASK_QUERY = ('SELECT "task_name", "status", COUNT(*) AS "runs" FROM {table} '
@@ -215,10 +206,9 @@ def task_runs_query(spark: SparkSession, url: str, table: str, query: str | None
 
 def task_runs_append(runs: DataFrame, url: str, table: str, **conn) -> None:
     """Append runs without their id in two loads (odd ids, then even ids); the database assigns ids."""
-    payload = [c for c in COLUMNS if c != "id"]
     odd = F.pmod(F.col("id"), F.lit(2)) == 1
-    jdbc.append(runs.where(odd).select(*payload), url, table, **conn)
-    jdbc.append(runs.where(~odd).select(*payload), url, table, **conn)
+    jdbc.append_once(runs.where(odd).select(*COLUMNS), "id", url, table, **conn)
+    jdbc.append_once(runs.where(~odd).select(*COLUMNS), "id", url, table, **conn)
 
 
 # Reference SQL (DuckDB dialect) over a view named task_runs (timestamps are UTC).

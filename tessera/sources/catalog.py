@@ -2,14 +2,16 @@
 
 Tables are external (``LOCATION``), so dropping a name never removes data. Partitioned tables
 over existing folders stay empty until their partitions are registered, which
-:func:`register_partitioned_table` does with an explicit location per partition.
+:func:`publish_snapshot` does with an explicit location per partition.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Characters Spark escapes as %XX in partition folder names (besides control characters).
 PARTITION_ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
@@ -58,30 +60,44 @@ def _literal(value) -> str:
     return f"'{text}'"
 
 
-def register_partitioned_table(spark: SparkSession, database: str, table: str, location: str,
-                               schema: StructType, partition_fields, partitions) -> None:
-    """Point ``database.table`` at exactly the given partition folders.
+def _replace_view(spark: SparkSession, database: str, name: str, select: str) -> None:
+    """Point a view at a new query in one statement; an external table of that name is forgotten first."""
+    qualified = f"{database}.{name}"
+    if spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType != "VIEW":
+        drop_external_table(spark, database, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(database)}.{_quote(name)} AS {select}")
+
 
-    ``partitions`` lists (partition values, folder) pairs; every folder is registered as that
-    partition's location (empty text as NULL, which is how the
-    catalog names it), so readers by name see exactly this set of partitions, whichever
-    folders hold them. The name is re-created (an external table, so no data moves).
+def publish_snapshot(spark: SparkSession, database: str, name: str, location: str, schema: StructType,
+                     partition_fields, partitions, replaces: str | None = None) -> str:
+    """Make ``database.name`` show exactly the given partition folders, without a gap for readers.
+
+    ``partitions`` lists (partition values, folder) pairs. They are registered in a new external
+    table of their own, and then the view ``name`` is pointed at it in one statement, so a reader
+    finds the old snapshot or the new one, whole. The catalog holds empty text as NULL; the view
+    turns it back. Returns the new table's name; pass it as ``replaces`` next time to forget it.
     """
     ensure_database(spark, database)
-    name = f"{_quote(database)}.{_quote(table)}"
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    qualified = f"{_quote(database)}.{_quote(table)}"
     data = [f for f in schema.fields if f.name not in partition_fields]
     parts = [schema[p] for p in partition_fields]
-    drop_external_table(spark, database, table)
     spark.sql(
-        f"CREATE TABLE {name} ({_ddl(StructType(data + parts))}) USING parquet "
-        f"PARTITIONED BY ({', '.join(_quote(p) for p in partition_fields)}) LOCATION '{location}'"
+        f"CREATE TABLE {qualified} ({_ddl(StructType(data + parts))}) USING parquet "
+        f"PARTITIONED BY ({', '.join(_quote(p) for p in partition_fields)}) LOCATION {_literal(location)}"
     )
     specs = []
     for values, folder in partitions:
         assignment = ", ".join(f"{_quote(n)} = {_literal(v) if v != '' else 'NULL'}" for n, v in zip(partition_fields, values))
         specs.append(f"PARTITION ({assignment}) LOCATION {_literal(folder)}")
     for start in range(0, len(specs), 500):
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs[start:start + 500])}")
+        spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {' '.join(specs[start:start + 500])}")
+    text = {f.name for f in parts if f.dataType == StringType()}
+    columns = [f"coalesce({_quote(c)}, '') AS {_quote(c)}" if c in text else _quote(c) for c in schema.fieldNames()]
+    _replace_view(spark, database, name, f"SELECT {', '.join(columns)} FROM {qualified}")
+    if replaces:
+        drop_external_table(spark, database, replaces)
+    return table
 
 
 def split_partition_path(path: Column, names) -> list[Column]:
@@ -99,7 +115,7 @@ def create_table_as(spark: SparkSession, database: str, table: str, schema: Stru
     ensure_database(spark, database)
     name = f"{_quote(database)}.{_quote(table)}"
     drop_external_table(spark, database, table)
-    where = f" LOCATION '{location}'" if location else ""
+    where = f" LOCATION {_literal(location)}" if location else ""
     spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING {fmt}{where}")
     return name
 
@@ -111,16 +127,17 @@ def insert_into(df: DataFrame, qualified: str, overwrite: bool = False) -> None:
 
 def create_text_table(spark: SparkSession, database: str, table: str, schema: StructType,
                       location: str, sep: str) -> str:
-    """Declare a delimited-text table over existing files; short rows pad with NULL."""
-    ensure_database(spark, database)
-    name = f"{_quote(database)}.{_quote(table)}"
-    drop_external_table(spark, database, table)
-    spark.sql(
-        f"CREATE TABLE {name} ({_ddl(schema)}) USING csv "
-        f"OPTIONS (sep '{sep}', header 'false', quote '', escape '', nullValue '\\u0000', mode 'PERMISSIVE') "
-        f"LOCATION '{location}'"
-    )
-    return name
+    """Declare a delimited-text table over existing files; short rows pad with NULL.
+
+    The lines are a table of their own (``<table>_lines``), and ``table`` is a view that splits
+    them, so empty text between or after separators stays empty text.
+    """
+    lines = create_table_as(spark, database, f"{table}_lines", StructType([StructField("value", StringType())]),
+                            location, "text OPTIONS (lineSep '\\n')")
+    parts = f"split(value, {_literal(chr(92) + 'Q' + sep + chr(92) + 'E')}, -1)"
+    columns = [f"try_cast(get({parts}, {i}) AS {f.dataType.simpleString()}) AS {_quote(f.name)}" for i, f in enumerate(schema.fields)]
+    _replace_view(spark, database, table, f"SELECT {', '.join(columns)} FROM {lines}")
+    return f"{_quote(database)}.{_quote(table)}"
 
 
 def list_databases(spark: SparkSession) -> list[str]:

@@ -33,13 +33,15 @@ def read_usage_totals(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def consume_topic(spark: SparkSession, store: topics.TopicStore, topic_names, out: str, checkpoint: str,
-                  columns=("partition", "offset", "timestamp"), trigger: dict | None = None):
+                  columns=("partition", "offset", "timestamp"), trigger: dict | None = None,
+                  starting: str = "earliest"):
     """Decode every record of the topics into ``out`` (exactly once through the file sink).
 
-    On Kafka, use a processing-time trigger of one second so progress is committed every second.
+    A batch starts every second unless ``trigger`` says otherwise, and commits its progress at its
+    end. ``starting`` is where a new consumer begins: "earliest" or, on Kafka, "latest".
     """
-    records = store.read_stream(spark, topic_names, "earliest")
-    return state.append_to_files(topics.decoded(records, columns), out, checkpoint, trigger)
+    records = store.read_stream(spark, topic_names, starting)
+    return state.append_to_files(topics.decoded(records, columns), out, checkpoint, trigger or {"processingTime": "1 second"})
 
 
 def resume_group(spark: SparkSession, store: topics.TopicStore, positions: DataFrame, topic_names, out: str,
@@ -59,20 +61,24 @@ def consume_async(spark: SparkSession, store: topics.TopicStore, topic_names, ou
                   trigger: dict | None = None):
     """Consume with asynchronous progress commits where the sink allows it.
 
-    With a Kafka store, progress is committed without waiting for the commit to finish
-    (``asyncProgressTrackingEnabled``); a failed progress commit only means a restart replays
-    some batches. Batches are written by batch id (a replayed batch overwrites its own folder) and
+    With a Kafka store, ``out`` names a topic that gets every record as a JSON object, and progress is
+    committed without waiting for the commit to finish (``asyncProgressTrackingEnabled``, which Spark
+    has for this sink only); a failed commit only means that a restart sends some batches again.
+    On files, batches are written by batch id (a replayed batch overwrites its own folder) and
     :func:`delivered_once` removes duplicates by (topic, partition, offset), so a record delivered
     again after a restart counts once. A failed write fails the batch, which a restart retries.
     """
     records = topics.decoded(store.read_stream(spark, topic_names, "earliest"), ("topic", "partition", "offset"))
 
+    if store.is_kafka:
+        writer = topics.as_json_records(records, "key").writeStream.format("kafka").option("topic", out)
+        writer = writer.options(**{"kafka.bootstrap.servers": store.bootstrap, "checkpointLocation": checkpoint, "asyncProgressTrackingEnabled": "true"})
+        return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
+
     def write_batch(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    if store.is_kafka:
-        writer = writer.option("asyncProgressTrackingEnabled", "true")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -99,20 +105,23 @@ def publish_with_report(spark: SparkSession, lines: DataFrame, store: topics.Top
                         report_path: str, checkpoint: str, trigger: dict | None = None):
     """Publish a stream of lines under one constant key and report sent/failed counts per batch.
 
-    The count of each batch is observed while it is written (no second pass). A failed batch is
-    reported as failed and the job goes on with the next one.
+    The count of each batch is observed while it is written (no second pass). A batch that can't be
+    sent is reported as failed and stops the query; a restart sends it again and replaces its report.
     """
+    def report(session: SparkSession, batch_id: int, sent: int, failed: int) -> None:
+        counts = session.createDataFrame([(batch_id, sent, failed)], "batch_id long, sent long, failed long")
+        counts.write.mode("overwrite").parquet(f"{report_path}/batch={batch_id}")
+
     def send(df: DataFrame, batch_id: int) -> None:
         observed = Observation(f"publish_{batch_id}")
         records = df.select(F.lit(key).alias("key"), F.col("value").alias("value")).observe(
             observed, F.count(F.lit(1)).alias("rows"))
         try:
-            store.write(records, topic)
-            sent, failed = int(observed.get["rows"]), 0
+            store.write(records, topic, batch_id)
         except Exception:
-            sent, failed = 0, int(df.count())
-        report = df.sparkSession.createDataFrame([(int(batch_id), sent, failed)], "batch_id long, sent long, failed long")
-        report.write.mode("overwrite").parquet(f"{report_path}/batch={batch_id}")
+            report(df.sparkSession, batch_id, 0, df.count())
+            raise
+        report(df.sparkSession, batch_id, observed.get["rows"], 0)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(send)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -7,7 +7,6 @@ the keys whose values changed; :func:`keep_current` writes those rows to their o
 the newest recorded batch, so the write per batch is proportional to the keys it touched, not to
 the table. A retried batch rewrites its own folder, readers only see recorded batches, and a
 restart resumes from the checkpoint, so a stop at any point loses and repeats nothing.
-:func:`keep_current_complete` instead writes the whole result every batch, for small tables.
 """
 
 from __future__ import annotations
@@ -60,20 +59,6 @@ def compact(spark: SparkSession, table_path: str, key_columns) -> int | None:
     return newest
 
 
-def write_version(batch: DataFrame, table_path: str, version: int) -> None:
-    location = f"{table_path}/v={int(version)}"
-    batch.write.mode("overwrite").parquet(location)
-    keyed.record_commit(batch.sparkSession, table_path, int(version), "version", location, batch.schema)
-
-
-def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest recorded version of a table kept by :func:`keep_current_complete`."""
-    version = keyed.latest_commit(spark, table_path, "version")
-    if version is None:
-        raise FileNotFoundError(f"no version recorded at {table_path}")
-    return spark.read.parquet(f"{table_path}/v={version}")
-
-
 def _start(writer, trigger: dict):
     return writer.trigger(**trigger).start()
 
@@ -93,21 +78,6 @@ def keep_current(aggregated: DataFrame, table_path: str, checkpoint: str, trigge
     return _start(writer, trigger or {"availableNow": True})
 
 
-def keep_current_complete(aggregated: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
-                          name: str | None = None):
-    """Run a streaming aggregation in complete mode, writing each batch's result as a new version.
-
-    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process what is available, then
-    stop). Returns the started query.
-    """
-    writer = (aggregated.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: write_version(df, table_path, batch_id)))
-    if name:
-        writer = writer.queryName(name)
-    return _start(writer, trigger or {"availableNow": True})
-
-
 def append_to_files(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                     fmt: str = "parquet"):
     """Append a stream to files with the exactly-once file sink (its log lists committed files)."""
@@ -124,3 +94,11 @@ def run_until_done(query, timeout_seconds: float | None = None) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
+
+
+def run_until_idle(query) -> None:
+    """Let a query with a processing-time trigger work off what has arrived, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

@@ -75,9 +75,11 @@ class TopicStore:
             return reader.load()
         return spark.read.schema(RECORD_SCHEMA).parquet(self.path).where(F.col("topic").isin(list(topics)))
 
-    def write(self, records: DataFrame, topic: str) -> None:
+    def write(self, records: DataFrame, topic: str, batch_id: int | None = None) -> None:
         """Publish ``key``/``value`` rows to ``topic``. A failed send fails the job.
 
+        On files, a batch that is sent again under its ``batch_id`` takes the place of its first attempt.
+
         Kafka's producer sends asynchronously and flushes at the end of each task, so no record
         waits for the one before it.
         """
@@ -89,11 +91,15 @@ class TopicStore:
                 writer = writer.option(k, v)
             writer.save()
             return
-        rows.write.mode("append").parquet(f"{self._published}/topic={topic}")
+        folder = f"{self._published}/topic={topic}"
+        if batch_id is None:
+            rows.write.mode("append").parquet(f"{folder}/single")
+        else:
+            rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
     def read_published(self, spark: SparkSession, topic: str) -> DataFrame:
         """Records published to ``topic`` (file-backed stores)."""
-        return spark.read.parquet(f"{self._published}/topic={topic}")
+        return spark.read.option("recursiveFileLookup", True).parquet(f"{self._published}/topic={topic}")
 
     @property
     def _published(self) -> str:

@@ -43,7 +43,7 @@ def test_asof_native_matches_brute_force(spark):
 
 def test_asof_cogrouped_matches_brute_force(spark):
     left, right = _frames(spark)
-    got = asof.asof_join_cogrouped(left, right, "cell_id", "day", "settings_day", "version", COLS, ASOF_SCHEMA)
+    got = asof.asof_join_cogrouped(left, right, "cell_id", "day", "settings_day", "version", COLS, ASOF_SCHEMA, bucket_width=100)
     assert sorted(map(tuple, got.collect()), key=repr) == _brute(LEFT, RIGHT)
 
 
