@@ -202,13 +202,14 @@ def record_commit(spark: SparkSession, path: str, commit: int, kind: str, locati
     The schema keeps partition columns typed on read; ``manifest`` (a copy-on-write snapshot's
     live partitions, one entry per partition) travels in the same row, so a commit is one write.
     """
-    row = spark.createDataFrame(
-        [(int(commit), kind, location, schema.json() if schema else None,
-          json.dumps([list(e) for e in manifest]) if manifest is not None else None,
-          int(commit if version is None else version))],
-        "commit long, kind string, location string, schema string, manifest string, version long")
-    name = f"{kind}-{int(commit if version is None else version)}"
-    row.coalesce(1).write.mode("overwrite").parquet(f"{path}/{_LOG}/entry={name}")
+    version = int(commit if version is None else version)
+    text = {"kind": kind, "location": location, "schema": schema.json() if schema else None,
+            "manifest": json.dumps([list(e) for e in manifest]) if manifest is not None else None}
+    row = spark.range(0, 1, 1, 1).select(
+        F.lit(int(commit)).cast("long").alias("commit"), *[F.lit(v).cast("string").alias(c) for c, v in text.items()],
+        F.lit(version).cast("long").alias("version"))
+    name = f"{kind}-{version}"
+    row.write.mode("overwrite").parquet(f"{path}/{_LOG}/entry={name}")
 
 
 def snapshot_location(path: str, version: int) -> str:
