@@ -63,16 +63,6 @@ def counter(text: Column) -> Column:
     return F.when(value < F.lit(COUNTER_LIMIT), value)
 
 
-def is_well_formed(parts: Column) -> Column:
-    """True for lines the usage report can use (see the module docstring)."""
-    return (
-        (F.size(parts) == FIELD_COUNT)
-        & (field(parts, 2) != "")
-        & counter(field(parts, 9)).isNotNull()
-        & counter(field(parts, 10)).isNotNull()
-    )
-
-
 def epoch_ms(parts: Column) -> Column:
     """Field 1 without surrounding spaces, as epoch milliseconds; NULL unless all digits."""
     return _digits(F.trim(field(parts, 1)))

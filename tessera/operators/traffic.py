@@ -87,16 +87,6 @@ def parse_log_with_rejects(lines: DataFrame) -> DataFrame:
         "source_file", "byte_offset", *typed, F.when(~ok, F.col("line")).alias("line"), ok.alias("valid"))
 
 
-def parse_log(lines: DataFrame) -> DataFrame:
-    """Typed table of all eleven fields for well-formed lines, keeping the file position."""
-    parts = F.col(_PARTS)
-    return (
-        _with_parts(lines)
-        .where(F.col(_OK))
-        .select("source_file", "byte_offset", *fl.typed_fields(parts))
-    )
-
-
 def report(lines: DataFrame, descending: bool = True) -> DataFrame:
     """The usage report: every well-formed line, largest total first.
 
@@ -226,8 +216,3 @@ def status_counts(lines: DataFrame, known=("200", "206")) -> DataFrame:
 def line_count(lines: DataFrame) -> DataFrame:
     """Number of input lines, counting empty and malformed ones, and whether there are any."""
     return lines.agg(F.count(F.lit(1)).alias("lines")).select("lines", (F.col("lines") > 0).alias("non_empty"))
-
-
-def tab_separated(df: DataFrame, columns) -> DataFrame:
-    """One text column ``value`` with the given columns joined by tabs (for ``write.text``)."""
-    return df.select(F.concat_ws("\t", *[F.col(c).cast("string") for c in columns]).alias("value"))
