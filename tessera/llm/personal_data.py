@@ -61,7 +61,7 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
             if at and text[at - 1] in _DIGITS:
                 continue  # only the first digit of a number is an anchor
             if at >= done["ip"] and (m := _IP.match(text, at)):
-                take("ip", at, m.end(), all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")))
+                take("ip", at, m.end(), all(len(n := p.lstrip("0")) < 4 and int(n or 0) <= 255 for p in m[0].split(".")))
             if at >= done["card"] and (m := _CARD.match(text, at)):
                 digits = re.sub("[^0-9]", "", m[0])
                 take("card", at, m.end(), 13 <= len(digits) <= 19 and _luhn(digits))

@@ -34,6 +34,7 @@ def test_base_kinds_equal_regular_expressions():
         text = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 14)))
         got = [s for s in find_spans(text, automaton) if s[0] in PATTERNS]
         assert got == brute(text), text
+    assert find_spans("0" * 6000 + "9.0.0.1", automaton)[0] == ("ip", 0, 6007)
 
 
 def test_accounts_addresses_and_odd_rows(spark):
