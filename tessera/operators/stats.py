@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.cleaning import nan_as_null
@@ -65,14 +65,6 @@ def describe(df: DataFrame, columns) -> DataFrame:
     return out.withColumn("stddev", F.when(F.col("count") >= 2, F.col("stddev")))
 
 
-def long_values(df: DataFrame, columns) -> DataFrame:
-    """(metric, value) for every non-missing value of the given columns."""
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("metric"), nan_as_null(c).cast("double").alias("value")) for c in columns
-    ])).alias("mv")).select("mv.metric", "mv.value")
-    return stacked.where(F.col("value").isNotNull())
-
-
 def approx_quartiles(df: DataFrame, columns, accuracy: int = 10_000) -> DataFrame:
     """Per column: exact count and approximate p25, p50, p75.
 
@@ -96,97 +88,68 @@ def exact_quantiles(df: DataFrame, columns, probabilities=(0.25, 0.5, 0.75), bra
     """Exact interpolated quantiles per column, without gathering a column in one task.
 
     For probability q over n values, position h = (n - 1) q (from 0) is interpolated between the
-    values at ranks floor(h) and ceil(h). Each such rank is located by narrowing a value bracket
-    [L, U] that is known to contain it:
-
-    1. one pass computes, per rank still to locate, a grid of approximate percentiles (a
-       mergeable sketch, rank error below 1/``accuracy``) of the values inside its bracket, and
-       picks grid points safely below and above the rank as the new bracket;
-    2. one pass counts the values below and inside each new bracket.
-
-    Each round shrinks a bracket by a factor of about ``grid / 2`` (or ends it when L = U), so a
-    few rounds reach at most ``bracket_rows`` values; the final pass groups those by value and a
-    running count over them finds the exact value at each rank. Sketch sizes, brackets and the
-    per-rank metadata collected to the driver are all bounded, whatever the table size.
-    Returns (metric, probability, value).
+    values at ranks floor(h) and ceil(h). Every such rank has a bracket, an open interval of values
+    that holds it. In each round
+
+    1. one pass looks at the values inside each bracket. At most ``bracket_rows`` of them are counted
+       by value, which gives the rank's value at once; of more, a sketch of fixed size gives two values
+       that probably lie on either side of the rank;
+    2. one pass counts the values below, at and between those two. The counts tell where the rank
+       lies, so a poor sketch costs another round but never a wrong result.
+
+    A round shrinks a bracket by a factor of about ``grid / 3``. Both passes are plain aggregates over
+    the original columns; what reaches the caller is a few numbers per rank.
+    Returns (metric, probability, value) for columns with values.
     """
-    spark = df.sparkSession
-    values = long_values(df, columns)
-    counts = {r["metric"]: int(r["n"]) for r in values.groupBy("metric").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    # One target per (metric, probability, rank); state is [L, U, below, inside].
-    targets, state = [], {}
-    for metric, n in counts.items():
-        if n == 0:
-            continue
-        for q in probabilities:
-            h = (n - 1) * q
-            for rank in sorted({math.floor(h), math.ceil(h)}):
-                tid = len(targets)
-                targets.append((tid, metric, float(q), int(rank)))
-                state[tid] = [None, None, 0, n]
-    if not targets:
-        return spark.createDataFrame([], "metric string, probability double, value double")
-
-    def bounds_frame(ids):
-        rows = [(t, targets[t][1], state[t][0], state[t][1]) for t in ids]
-        return spark.createDataFrame(rows, "tid long, metric string, lo double, hi double")
-
-    def within():
-        v = F.col("value")
-        return (F.col("lo").isNull() | (v >= F.col("lo"))) & (F.col("hi").isNull() | (v <= F.col("hi")))
-
-    points = [i / grid for i in range(grid + 1)]
-    margin = 2.0 / accuracy
-    settled = set()
-    for _ in range(12):
-        # A bracket is settled when small enough, a single value, or no longer shrinking (a few
-        # heavily repeated values): the final pass groups by value, so its size is the number of
-        # distinct values inside, never the number of rows.
-        todo = [t for t in state if t not in settled and state[t][3] > bracket_rows
-                and not (state[t][0] is not None and state[t][0] == state[t][1])]
-        if not todo:
+    values = df.select(*[nan_as_null(c).cast("double").alias(f"v{k}") for k, c in enumerate(columns)])
+    sizes = values.agg(*[F.count(v) for v in values.columns]).first()
+    ends = lambda n, q: {math.floor((n - 1) * q), math.ceil((n - 1) * q)}
+    # For each (column, rank): the bracket's ends, the values up to its lower end, the values inside.
+    brackets = {(k, rank): (None, None, 0, n) for k, n in enumerate(sizes) if n for q in probabilities for rank in ends(n, q)}
+    found = {}
+
+    def inside(k: int, lo: float | None, hi: float | None) -> Column:
+        v = F.col(f"v{k}")
+        return (F.lit(True) if lo is None else v > lo) & (F.lit(True) if hi is None else v < hi)
+
+    while brackets:
+        held = values.select(*[F.when(inside(k, lo, hi), F.col(f"v{k}")).alias(f"b{i}") for i, ((k, _), (lo, hi, _, _)) in enumerate(brackets.items())])
+        looks = []
+        for i, ((_, rank), (_, _, below, n)) in enumerate(brackets.items()):
+            share = (rank - below + 0.5) / n
+            if n <= bracket_rows:
+                looks.append(F.expr(f"percentile_disc({share!r}D) WITHIN GROUP (ORDER BY b{i})"))
+            else:
+                sides = [max(share - 1 / grid - 1 / accuracy, 0.0), min(share + 1 / grid + 1 / accuracy, 1.0)]
+                looks.append(F.percentile_approx(f"b{i}", sides, accuracy))
+        seen = dict(zip(brackets, held.agg(*looks).first()))
+        found |= {t: v for t, v in seen.items() if brackets[t][3] <= bracket_rows}
+        brackets = {t: b for t, b in brackets.items() if t not in found}
+        if not brackets:
             break
-        before = {t: (state[t][0], state[t][1]) for t in todo}
-        # The bounds table has one row per rank still to locate (a few per column): broadcast.
-        tagged = values.join(F.broadcast(bounds_frame(todo)), "metric").where(within())
-        sketches = tagged.groupBy("tid").agg(F.percentile_approx("value", points, accuracy).alias("cuts")).collect()
-        for row in sketches:
-            tid, cuts = int(row["tid"]), row["cuts"]
-            lo, hi, below, inside = state[tid]
-            local = targets[tid][3] - below
-            i_lo = max(0, math.floor((local / inside - margin) * grid))
-            i_hi = min(grid, math.ceil(((local + 1) / inside + margin) * grid))
-            state[tid][0] = cuts[i_lo] if i_lo > 0 else cuts[0]
-            state[tid][1] = cuts[i_hi] if i_hi < grid else cuts[grid]
-        recount = (values.join(F.broadcast(bounds_frame(todo)), "metric")
-                   .groupBy("tid")
-                   .agg(F.count(F.when(F.col("value") < F.col("lo"), 1)).alias("below"),
-                        F.count(F.when(within(), 1)).alias("inside"))
-                   .collect())
-        for row in recount:
-            state[int(row["tid"])][2] = int(row["below"])
-            state[int(row["tid"])][3] = int(row["inside"])
-        settled |= {t for t in todo if (state[t][0], state[t][1]) == before[t]}
-
-    final = spark.createDataFrame(
-        [(t, targets[t][1], targets[t][2], targets[t][3], state[t][0], state[t][1], state[t][2]) for t in state],
-        "tid long, metric string, probability double, rank long, lo double, hi double, below long")
-    inside = (values.join(F.broadcast(final.select("tid", "metric", "lo", "hi")), "metric").where(within())
-              .groupBy("tid", "value").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("tid").orderBy("value")
-    located = (inside.join(final.select("tid", "metric", "probability", "rank", "below"), "tid")
-               .withColumn("upto", F.col("below") + F.sum("n").over(w))
-               .withColumn("from", F.col("upto") - F.col("n"))
-               .where((F.col("rank") >= F.col("from")) & (F.col("rank") < F.col("upto")))
-               .select("metric", "probability", "rank", "value"))
-    lo_hi = (located.groupBy("metric", "probability")
-             .agg(F.min_by("value", "rank").alias("v_lo"), F.max_by("value", "rank").alias("v_hi")))
-    n_map = F.create_map(*[x for m, n in counts.items() for x in (F.lit(m), F.lit(n))])
-    h = (n_map[F.col("metric")] - 1) * F.col("probability")
-    frac = h - F.floor(h)
-    return lo_hi.select("metric", "probability",
-                        (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * frac).alias("value"))
+        counts = []
+        for t in brackets:
+            v, (a, b) = F.col(f"v{t[0]}"), seen[t]
+            counts.append(F.struct(*[F.count_if(c) for c in (v < a, v <= a, v < b, v <= b)]))
+        for t, (to_a, with_a, to_b, with_b) in zip(list(brackets), values.agg(*counts).first()):
+            (a, b), (lo, hi, below, n) = seen[t], brackets[t]
+            if to_a <= t[1] < with_a or to_b <= t[1] < with_b:
+                found[t] = a if t[1] < with_a else b
+                del brackets[t]
+            elif t[1] < to_a:
+                brackets[t] = (lo, a, below, to_a - below)
+            elif t[1] < to_b:
+                brackets[t] = (a, b, with_a, to_b - with_a)
+            else:
+                brackets[t] = (b, hi, with_b, below + n - with_b)
+
+    rows = []
+    for k, (metric, n) in enumerate(zip(columns, sizes)):
+        for q in probabilities if n else ():
+            low, high = (found[k, rank] for rank in (min(ends(n, q)), max(ends(n, q))))
+            part = (n - 1) * q % 1
+            rows.append((metric, float(q), low + (high - low) * part if part else low))
+    return df.sparkSession.createDataFrame(rows, "metric string, probability double, value double")
 
 
 def quartile_summary(df: DataFrame, columns) -> DataFrame:
