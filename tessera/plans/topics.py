@@ -12,9 +12,13 @@ from tessera.session import read_table
 from tessera.streaming import topics
 
 
-def seek(spark: SparkSession, store: topics.TopicStore, topic: str, start: int = 10) -> DataFrame:
-    """Replay every partition of ``topic`` from offset ``start`` (inclusive), decoded."""
-    records = store.read(spark, [topic])
+def seek(spark: SparkSession, store: topics.TopicStore, topic: str, start: int = 10, partitions=None) -> DataFrame:
+    """Replay every partition of ``topic`` from offset ``start`` (inclusive), decoded.
+
+    With the list of ``partitions``, a Kafka store reads nothing before ``start``.
+    """
+    assigned = {topic: dict.fromkeys(partitions, start)} if store.is_kafka and partitions else "earliest"
+    records = store.read(spark, [topic], assigned)
     return topics.decoded(topics.from_offsets(records, start), ("partition", "offset", "timestamp"))
 
 

@@ -14,7 +14,7 @@ from tessera.streaming import state, topics
 
 
 def usage_totals_stream(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
-                        trigger: dict | None = None):
+                        trigger: dict | None = None, compact_every: int = 50):
     """Per-subscriber usage totals over log files as they arrive in ``landing``.
 
     Lines are read with ``\\n`` as the only separator (a carriage return stays part of its line
@@ -23,7 +23,7 @@ def usage_totals_stream(spark: SparkSession, landing: str, table_path: str, chec
     """
     lines = spark.readStream.option("lineSep", "\n").text(landing)
     totals = traffic.totals(lines.withColumnRenamed("value", "line"))
-    return state.keep_current(totals, table_path, checkpoint, trigger, name=None)
+    return state.keep_current(totals, table_path, checkpoint, ["subscriber"], trigger, compact_every)
 
 
 def read_usage_totals(spark: SparkSession, table_path: str) -> DataFrame:
@@ -50,9 +50,13 @@ def resume_group(spark: SparkSession, store: topics.TopicStore, positions: DataF
 
     ``positions`` (topic, partition, position) is a static table joined to the stream; the file
     sink commits a micro-batch only after its records are written, and the checkpoint records
-    which input was processed, so a second stop and restart delivers nothing twice.
+    which input was processed, so a second stop and restart delivers nothing twice. On Kafka, a new
+    checkpoint starts reading at the positions, in the topics that have one.
     """
-    records = store.read_stream(spark, topic_names, "earliest")
+    starting: str | dict = "earliest"
+    if store.is_kafka:
+        starting = {t: p for t, p in topics.starting_offsets(positions).items() if topic_names is None or t in topic_names}
+    records = store.read_stream(spark, topic_names, starting)
     chosen = topics.after_positions(records, positions)
     return state.append_to_files(topics.decoded(chosen, ("topic", "partition", "offset")), out, checkpoint, trigger)
 
@@ -88,10 +92,10 @@ def delivered_once(spark: SparkSession, out: str) -> DataFrame:
 
 
 def latest_per_key_stream(spark: SparkSession, store: topics.TopicStore, topic: str, table_path: str,
-                          checkpoint: str, trigger: dict | None = None):
+                          checkpoint: str, trigger: dict | None = None, compact_every: int = 50):
     """Keep a table of the latest value per key of ``topic`` (tombstones are kept as state)."""
     records = store.read_stream(spark, [topic], "earliest")
-    return state.keep_current(topics.latest_per_key(records), table_path, checkpoint, trigger)
+    return state.keep_current(topics.latest_per_key(records), table_path, checkpoint, ["key"], trigger, compact_every)
 
 
 def read_latest_per_key(spark: SparkSession, table_path: str) -> DataFrame:

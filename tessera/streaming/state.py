@@ -50,8 +50,8 @@ def compact(spark: SparkSession, table_path: str, key_columns) -> int | None:
     recorded later are still read from their own folders. Returns the batch the base covers.
     """
     newest = keyed.latest_commit(spark, table_path, "changes")
-    if newest is None:
-        return None
+    if newest is None or newest == keyed.latest_commit(spark, table_path, "base"):
+        return newest
     current = read_latest(spark, table_path, key_columns)
     location = f"{table_path}/base/v={newest}"
     current.write.mode("overwrite").parquet(location)
@@ -63,18 +63,20 @@ def _start(writer, trigger: dict):
     return writer.trigger(**trigger).start()
 
 
-def keep_current(aggregated: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
-                 name: str | None = None):
+def keep_current(aggregated: DataFrame, table_path: str, checkpoint: str, key_columns,
+                 trigger: dict | None = None, compact_every: int = 50):
     """Run a streaming aggregation in update mode, writing each batch's changed rows.
 
-    Read the table with :func:`read_latest`. ``trigger`` is passed to ``DataStreamWriter.trigger``
-    (default: process what is available, then stop). Returns the started query.
+    Read the table with :func:`read_latest`. Every ``compact_every`` batches their rows are folded into
+    a base, so a read never scans more than that many batches besides it. ``trigger`` is passed to
+    ``DataStreamWriter.trigger`` (default: process what is available, then stop). Returns the started query.
     """
-    writer = (aggregated.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: write_changes(df, table_path, batch_id)))
-    if name:
-        writer = writer.queryName(name)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, table_path, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table_path, key_columns)
+
+    writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(writer, trigger or {"availableNow": True})
 
 

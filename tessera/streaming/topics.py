@@ -45,35 +45,36 @@ class TopicStore:
     def is_kafka(self) -> bool:
         return self.bootstrap is not None
 
-    def _kafka(self, reader, topics, starting):
-        reader = reader.format("kafka").option("kafka.bootstrap.servers", self.bootstrap)
-        reader = reader.option("startingOffsets", starting)
-        reader = reader.option("subscribePattern", ".*") if topics is None else reader.option("subscribe", ",".join(topics))
-        for k, v in self.options.items():
-            reader = reader.option(k, v)
-        return reader.load()
-
-    def read_stream(self, spark: SparkSession, topics, starting: str = "earliest") -> DataFrame:
-        """A streaming DataFrame of the topics' records from ``starting`` (earliest or latest).
-
-        Without ``topics``, all topics are read.
+    def kafka_options(self, topics, starting: str | dict = "earliest") -> dict:
+        """Options of a Kafka source.
+
+        ``starting`` is "earliest", "latest", or {topic: {partition: offset}}; the last reads just the
+        partitions that it names. Without ``topics``, all topics are read.
         """
-        if self.is_kafka:
-            return self._kafka(spark.readStream, topics, starting)
+        if isinstance(starting, dict):
+            chosen = {"assign": json.dumps({t: sorted(p) for t, p in starting.items()}),
+                      "startingOffsets": json.dumps({t: {str(p): o for p, o in sorted(parts.items())} for t, parts in starting.items()})}
+        else:
+            chosen = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
+            chosen["startingOffsets"] = starting
+        return {"kafka.bootstrap.servers": self.bootstrap, **chosen, **self.options}
+
+    def _of_topics(self, records: DataFrame, topics, starting: str | dict) -> DataFrame:
         if starting != "earliest":
             raise ValueError("a file-backed topic store replays from the earliest record")
-        stream = spark.readStream.schema(RECORD_SCHEMA).parquet(self.path)
-        return stream if topics is None else stream.where(F.col("topic").isin(list(topics)))
+        return records if topics is None else records.where(F.col("topic").isin(list(topics)))
+
+    def read_stream(self, spark: SparkSession, topics, starting: str | dict = "earliest") -> DataFrame:
+        """A streaming DataFrame of the topics' records; see :meth:`kafka_options` for where it starts."""
+        if self.is_kafka:
+            return spark.readStream.format("kafka").options(**self.kafka_options(topics, starting)).load()
+        return self._of_topics(spark.readStream.schema(RECORD_SCHEMA).parquet(self.path), topics, starting)
 
-    def read(self, spark: SparkSession, topics, starting_offsets: dict | None = None) -> DataFrame:
-        """A bounded read of the topics; ``starting_offsets`` maps topic -> {partition: offset}."""
+    def read(self, spark: SparkSession, topics, starting: str | dict = "earliest") -> DataFrame:
+        """A bounded read of the topics' records, from ``starting`` to what is there now."""
         if self.is_kafka:
-            starting = json.dumps({t: {str(p): o for p, o in parts.items()}
-                                   for t, parts in (starting_offsets or {}).items()}) if starting_offsets else "earliest"
-            reader = spark.read.format("kafka").option("kafka.bootstrap.servers", self.bootstrap)
-            reader = reader.option("subscribe", ",".join(topics)).option("startingOffsets", starting)
-            return reader.load()
-        return spark.read.schema(RECORD_SCHEMA).parquet(self.path).where(F.col("topic").isin(list(topics)))
+            return spark.read.format("kafka").options(**self.kafka_options(topics, starting)).load()
+        return self._of_topics(spark.read.schema(RECORD_SCHEMA).parquet(self.path), topics, starting)
 
     def write(self, records: DataFrame, topic: str, batch_id: int | None = None) -> None:
         """Publish ``key``/``value`` rows to ``topic``. A failed send fails the job.
@@ -127,9 +128,21 @@ def group_positions(commits: DataFrame, group: str) -> DataFrame:
     return latest.select("topic", "partition", F.col("c.committed_offset").alias("position"))
 
 
+def starting_offsets(positions: DataFrame) -> dict:
+    """Positions (one row per topic partition) as {topic: {partition: offset}}."""
+    out: dict = {}
+    for r in positions.select("topic", "partition", "position").collect():
+        out.setdefault(r["topic"], {})[r["partition"]] = r["position"]
+    return out
+
+
 def after_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Records at or after their partition's position; partitions without a position give nothing."""
-    return (records.join(positions, ["topic", "partition"], "inner")
+    """Records at or after their partition's position; partitions without a position give nothing.
+
+    ``positions`` has one row per topic partition, so every task gets it whole and the records of a
+    busy partition stay spread over the tasks that read them.
+    """
+    return (records.join(F.broadcast(positions), ["topic", "partition"], "inner")
             .where(F.col("offset") >= F.col("position")).drop("position"))
 
 

@@ -89,6 +89,28 @@ def test_streaming_totals_survive_a_restart(spark):
     assert got == {"s1": (11, 22, 33, 2), "s2": (5, 5, 10, 1), "s3": (1, 1, 2, 1)}
 
 
+def test_streaming_totals_are_compacted_as_they_grow(spark):
+    base = work_dir(spark, "test-compaction")
+    landing, table = f"{base}/landing", f"{base}/table"
+    for k in range(5):
+        spark.createDataFrame([(_log_line("s1", 1, k),), (_log_line(f"n{k}", 1, 1),)], "value string").write.text(f"{landing}/{k}")
+        state.run_until_done(jobs.usage_totals_stream(spark, landing + "/*", table, f"{base}/ckpt", compact_every=2))
+    assert state.keyed.latest_commit(spark, table, "base") > 0
+    got = {r["subscriber"]: (r["up"], r["down"], r["lines"]) for r in jobs.read_usage_totals(spark, table).collect()}
+    assert got == {"s1": (5, 10, 5)} | {f"n{k}": (1, 1, 1) for k in range(5)}
+
+
+def test_kafka_sources_start_where_a_consumer_group_stopped(spark):
+    positions = spark.createDataFrame([("t", 1, 7), ("t", 0, 5), ("u", 0, 2)], "topic string, partition int, position long")
+    store = topics.TopicStore(bootstrap="broker:9092", options={"failOnDataLoss": "false"})
+    got = store.kafka_options(None, topics.starting_offsets(positions))
+    assert json.loads(got["assign"]) == {"t": [0, 1], "u": [0]}
+    assert json.loads(got["startingOffsets"]) == {"t": {"0": 5, "1": 7}, "u": {"0": 2}}
+    assert got["failOnDataLoss"] == "false" and "subscribe" not in got
+    latest = store.kafka_options(["t", "u"], "latest")
+    assert (latest["subscribe"], latest["startingOffsets"]) == ("t,u", "latest") and "assign" not in latest
+
+
 def _records(spark, rows):
     ts0 = dt.datetime(2024, 3, 1, tzinfo=UTC)
     data = [(None if k is None else bytearray(k), None if v is None else bytearray(v), t, p, o,
