@@ -21,7 +21,7 @@ def main(argv=None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("data", help="folder holding the input tables (<table>.parquet)")
-    run.add_argument("--out", help="write the result here")
+    run.add_argument("--out", help="write the result to this new folder")
     run.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     args = parser.parse_args(argv)
@@ -42,7 +42,7 @@ def main(argv=None) -> int:
     use_utc(spark)
     result = JOBS[args.job](spark, args.data)
     if args.out:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.format(args.format).save(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

@@ -209,7 +209,7 @@ def record_commit(spark: SparkSession, path: str, commit: int, kind: str, locati
         F.lit(int(commit)).cast("long").alias("commit"), *[F.lit(v).cast("string").alias(c) for c, v in text.items()],
         F.lit(version).cast("long").alias("version"))
     name = f"{kind}-{version}"
-    row.write.mode("overwrite").parquet(f"{path}/{_LOG}/entry={name}")
+    row.write.mode("append").parquet(f"{path}/{_LOG}/entry={name}")
 
 
 def snapshot_location(path: str, version: int) -> str:
@@ -299,15 +299,17 @@ def _commit_partitions(spark: SparkSession, path: str, spec: KeySpec, commit: in
     """
     log = commit_log(spark, path)
     version = 1 + (log.where(F.col("kind") == "snapshot").agg(F.max("version")).first()[0] or 0) if log is not None else 1
+    while path_exists(spark, snapshot_location(path, version)):  # left by a write that failed
+        version += 1
     location = snapshot_location(path, version)
     if spec.partition_fields:
-        balanced(rows, spec).write.mode("overwrite").partitionBy(*spec.partition_fields).parquet(location)
+        balanced(rows, spec).write.partitionBy(*spec.partition_fields).parquet(location)
         written = spark.read.schema(_stored_schema(rows, spec)).option("basePath", location).parquet(location)
         # One row per partition folder just written (partition values come from the folder names).
         written = with_empty_text(written, spec.partition_fields)
         live = [tuple(r) for r in written.select(*spec.partition_fields).distinct().collect()]
     else:
-        rows.write.mode("overwrite").parquet(location)
+        rows.write.parquet(location)
         live = [()]
     touched_set = {tuple(t) for t in touched}
     kept = [e for e in (previous or []) if tuple(e[:-1]) not in touched_set]

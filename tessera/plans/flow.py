@@ -113,7 +113,7 @@ def _ensure_route_folders(spark: SparkSession, out: str, count: int) -> None:
     for route in range(count):
         path = f"{out}/route={route}"
         if not path_exists(spark, path):
-            spark.createDataFrame([], schema).write.mode("overwrite").text(path)
+            spark.createDataFrame([], schema).write.text(path)
 
 
 def flow_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def consume_async(spark: SparkSession, store: topics.TopicStore, topic_names, ou
     With a Kafka store, ``out`` names a topic that gets every record as a JSON object, and progress is
     committed without waiting for the commit to finish (``asyncProgressTrackingEnabled``, which Spark
     has for this sink only); a failed commit only means that a restart sends some batches again.
-    On files, batches are written by batch id (a replayed batch overwrites its own folder) and
+    On files, a replayed batch is written again beside its first attempt, and
     :func:`delivered_once` removes duplicates by (topic, partition, offset), so a record delivered
     again after a restart counts once. A failed write fails the batch, which a restart retries.
     """
@@ -80,7 +80,7 @@ def consume_async(spark: SparkSession, store: topics.TopicStore, topic_names, ou
         return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        df.write.mode("append").parquet(f"{out}/batch={batch_id}")
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -5,7 +5,7 @@ grouping key across ``spark.sql.shuffle.partitions``. In update mode each micro-
 the keys whose values changed; :func:`keep_current` writes those rows to their own folder
 ``batch=<id>`` and records the batch in the table's commit log. Readers take, per key, the row of
 the newest recorded batch, so the write per batch is proportional to the keys it touched, not to
-the table. A retried batch rewrites its own folder, readers only see recorded batches, and a
+the table. A retried batch adds equal rows, readers only see recorded batches, and a
 restart resumes from the checkpoint, so a stop at any point loses and repeats nothing.
 """
 
@@ -18,9 +18,12 @@ from tessera.operators import keyed
 
 
 def write_changes(batch: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows and record the batch as committed."""
+    """Write one micro-batch's changed rows and record the batch as committed.
+
+    A batch that runs again adds the same rows again, of which readers take one per key.
+    """
     location = f"{table_path}/changes/batch={int(batch_id)}"
-    batch.write.mode("overwrite").parquet(location)
+    batch.write.mode("append").parquet(location)
     keyed.record_commit(batch.sparkSession, table_path, int(batch_id), "changes", location, batch.schema)
 
 
@@ -54,7 +57,7 @@ def compact(spark: SparkSession, table_path: str, key_columns) -> int | None:
         return newest
     current = read_latest(spark, table_path, key_columns)
     location = f"{table_path}/base/v={newest}"
-    current.write.mode("overwrite").parquet(location)
+    current.write.mode("append").parquet(location)
     keyed.record_commit(spark, table_path, newest, "base", location)
     return newest
 
