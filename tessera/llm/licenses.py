@@ -16,6 +16,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 NOTICES = {
     "licensed under the apache license version": "apache",
     "released under the mit license": "mit",
+    "released under the bsd license": "bsd",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this work is licensed under the gnu general public license version": "gpl",
     "licensed under cc by nc": "cc-by-nc",
@@ -23,6 +24,9 @@ NOTICES = {
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 
+#: Words that tell one license from another. A notice that has some is found only where all of them stand.
+NAMING = frozenset("apache mit bsd gnu general cc by nc mozilla unencumbered".split())
+
 #: A-Z are lower-cased first, so they don't occur here.
 _NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -41,7 +45,8 @@ def _index(spark, counts: dict[str, int], percent: int) -> DataFrame:
             need = ceil(share * len(tokens) / 100)
             for rank, token in enumerate(tokens[: len(tokens) - need + 1]):
                 rows.append(F.struct(*[F.lit(v).alias(k) for k, v in {"word": token, "label": label, "rank": rank, "need": need, "span": len(words), "place": words.index(token), "phrase": share == 100}.items()],
-                                     F.array(*map(F.lit, words)).alias("words"), F.array(*map(F.lit, tokens)).alias("tokens")))
+                                     F.array(*map(F.lit, words)).alias("words"), F.array(*map(F.lit, tokens)).alias("tokens"),
+                                     F.array(*[F.lit(t) for t in tokens if t in NAMING]).cast("array<string>").alias("naming")))
     return spark.range(1).select(F.explode(F.array(*rows)).alias("t")).select("t.*")
 
 
@@ -51,8 +56,8 @@ def find_licenses(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A-Z are lower-cased; words are
     runs of letters, digits and non-ASCII characters. :data:`PHRASES` are found where their words
     stand one after the other. :data:`NOTICES` are found wherever one and a half times as many words
-    as the notice has hold ``percent`` of its different words; the block that is compared reaches so
-    far to both sides of one of them.
+    as the notice has hold ``percent`` of its different words, and all of those that name the license
+    (:data:`NAMING`); the block that is compared reaches so far to both sides of one of them.
 
     Tokens of the templates are counted over the whole corpus. Each template is looked up by its
     rarest tokens only (prefix filter); blocks with too few template words are dropped (length
@@ -92,7 +97,8 @@ def find_licenses(docs: DataFrame, percent: int = 80) -> DataFrame:
     rarer = F.size(F.array_intersect(F.slice("tokens", F.lit(1), F.col("rank")), F.col("block")))
     pairs = pairs.where(rarer + F.size("tokens") - F.col("rank") >= F.col("need"))
     common = F.size(F.array_intersect("tokens", "block"))
-    pairs = pairs.where(common >= F.col("need")).select("row", "label", "phrase", start.cast("long").alias("start"), (common / F.size("tokens")).alias("share"))
+    named = F.size(F.array_except("naming", "block")) == 0
+    pairs = pairs.where((common >= F.col("need")) & named).select("row", "label", "phrase", start.cast("long").alias("start"), (common / F.size("tokens")).alias("share"))
 
     base = lambda c: F.when(F.col("phrase"), F.col(c))
     joined = lambda labels: F.array_join(F.sort_array(F.collect_set(labels)), ",")

@@ -4,7 +4,7 @@ import math
 import random
 import re
 
-from tessera.llm.licenses import NOTICES, PHRASES, find_licenses
+from tessera.llm.licenses import NAMING, NOTICES, PHRASES, find_licenses
 
 
 def brute(text, percent=80):
@@ -20,11 +20,11 @@ def brute(text, percent=80):
     for notice, label in NOTICES.items():
         tokens, reach = set(notice.split()), math.ceil(len(notice.split()) * 1.5)
         need = math.ceil(percent * len(tokens) / 100)
+        holds = lambda block: len(tokens & set(block)) >= need and tokens & NAMING <= set(block)
         for i, w in enumerate(words):
-            common = len(tokens & set(words[max(0, i - reach + 1): i + reach])) if w in tokens else 0
-            if common >= need:
+            if w in tokens and holds(words[max(0, i - reach + 1): i + reach]):
                 labels.add(label)
-            if len(tokens & set(words[i: i + reach])) >= need:
+            if holds(words[i: i + reach]):
                 close.add(label)
     return len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), base | labels, base | close, score
 
@@ -50,3 +50,21 @@ def test_a_changed_notice_is_found(spark):
     got = {r.doc_id: r.labels for r in find_licenses(docs).collect()}
     assert got == {1: "mit", 2: ""}
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_a_license_line_gets_only_its_own_label(spark):
+    lines = {
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+        "Licensed under the Apache License, Version 2.0": "apache",
+        "Released under the MIT License.": "mit",
+        "Released under the BSD License.": "bsd",
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",  # it holds the phrase "cc by" too
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "This work is licensed under the Mozilla Public License, version 2.0": "",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+    }
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in find_licenses(docs).collect()}
+    assert {line: got[i] for i, line in enumerate(lines)} == lines
