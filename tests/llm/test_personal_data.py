@@ -48,3 +48,32 @@ def test_accounts_addresses_and_odd_rows(spark):
     assert out[4].text == "write to <email> or <phone>" and out[4].spans == "k"
     assert out[2].text is None and out[1].text.startswith('api token = "<account>" and ')
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_account_numbers_in_groups():
+    # Account numbers and secrets made up for this test, or taken from public examples of their form.
+    cases = {
+        "IBAN DE89 3704 0044 0532 0130 00 until 12 May": "DE89 3704 0044 0532 0130 00",
+        "IBAN: GB82 WEST 1234 5698 7654 32.": "GB82 WEST 1234 5698 7654 32",
+        "iban NO93\u00a08601\u00a01117\u00a0947 and more": "NO93\u00a08601\u00a01117\u00a0947",
+        "IBAN DE89370400440532013000 2024": "DE89370400440532013000",
+        "SSN 123 45 6789 12 times": "123 45 6789",
+        "ssn: 123-45-6789": "123-45-6789",
+        "account 123 45 6789 01": "123 45 6789 01",
+        "account number 1234 5678 90, please": "1234 5678 90",
+        "account 40-47-84 70872490 since 2019-01-02": "40-47-84 70872490",
+        "passport no. AB 12 34 567": "AB 12 34 567",
+        "\u0130stanbul. Password: hunter2024x": "hunter2024x",
+        "account 12345678 2024-01-02": "12345678",
+        "IBAN DE88 3704 0044 0532 0130 00": "DE88 3704 0044 0532 0130 00",  # wrong check digits, hidden all the same
+        "account of 12 people in 2024": None,
+        "token 12 34": None,
+    }
+    automaton = anchors()
+    for text, want in cases.items():
+        got = [text[a:b] for kind, a, b in find_spans(text, automaton) if kind == "account"]
+        assert got == ([want] if want else []), text
+
+
+def test_lower_case_never_shifts_positions():
+    assert [c for c in map(chr, range(0x110000)) if len(c.lower()) != 1] == ["\u0130"]
