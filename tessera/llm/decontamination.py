@@ -60,33 +60,51 @@ def canonical(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner, template, own
 
 
+def _keys(tokens: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` tokens from each place on; empty if there are fewer."""
+    n = max(len(tokens) - length + 1, 0)
+    key = np.zeros(n, np.uint64)
+    for k in range(length):
+        key = mix(key * np.uint64(3) + tokens[k: k + n])
+    return key
+
+
 def _windows(id_name: str, length: int, least: int, passes: np.ndarray | None):
-    """Windows of ``length`` template tokens with at least ``least`` literal ones, as a task function.
+    """Windows of ``length`` tokens, as a task function.
 
-    Each has its hash, its place, and the hashes of what its placeholders stand for (0: a literal).
+    Each is listed as a template with at least ``least`` literal tokens, then with its names as
+    literals, then with its own words only, as far as these differ. So a copy in other letter case,
+    where names can't be told from words, still shares the later forms. An item's windows are those
+    whose template has enough literals. Each has its hash, its place, and the hashes of what its
+    placeholders stand for (0: a literal).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, texts in slices(batch.column("text")):
                 owner, template, own = canonical(texts)
-                slot = template < 100
                 n = len(owner) - length + 1
                 if n <= 0:
                     continue
-                key, literal = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-                for k in range(length):
-                    key = mix(key * np.uint64(3) + template[k: k + n])
-                    literal += ~slot[k: k + n]
-                good = (owner[:n] == owner[length - 1:]) & (literal >= least)
-                if passes is not None:
-                    good &= passes[key >> np.uint64(64 - FILTER_BITS)]
-                at = np.flatnonzero(good)
-                if len(at):
-                    values = np.where(slot, own, 0)[at[:, None] + np.arange(length)].view(np.int64)
-                    place = at - np.searchsorted(owner, owner[at])
-                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * length), pa.array(values.ravel()))
-                    yield pa.RecordBatch.from_arrays([batch.column(id_name).slice(i, texts.n).take(pa.array(owner[at])), pa.array(key[at].view(np.int64)), pa.array(place), lists], [id_name, "window", "place", "slots"])
+                within = lambda marked: np.diff(np.concatenate([[0], np.cumsum(marked)])[[np.arange(n), np.arange(n) + length]], axis=0)[0]
+                whole = owner[:n] == owner[length - 1:]
+                if passes is None:
+                    whole &= within(template >= 100) >= least
+                before = None
+                for tokens in (template, np.where(template == NAME, own, template), own):
+                    slot = tokens < 100
+                    good = whole & (length - within(slot) >= least)
+                    if before is not None:
+                        good &= within(before != tokens) > 0
+                    before, key = tokens, _keys(tokens, length)
+                    if passes is not None:
+                        good &= passes[key >> np.uint64(64 - FILTER_BITS)]
+                    at = np.flatnonzero(good)
+                    if len(at):
+                        values = np.where(slot, own, 0)[at[:, None] + np.arange(length)].view(np.int64)
+                        place = at - np.searchsorted(owner, owner[at])
+                        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * length), pa.array(values.ravel()))
+                        yield pa.RecordBatch.from_arrays([batch.column(id_name).slice(i, texts.n).take(pa.array(owner[at])), pa.array(key[at].view(np.int64)), pa.array(place), lists], [id_name, "window", "place", "slots"])
 
     return run, f"{id_name} long, window long, place long, slots array<long>"
 
@@ -96,7 +114,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 8, share: fl
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are
     ignored. Both are turned into templates (see :func:`canonical`) and joined on the hashes of their
-    windows of ``length`` tokens, at least half of them literal. Windows that lie equally far apart
+    windows of ``length`` tokens, at least half of them literal; windows also meet where only the letter
+    case tells them apart. Windows that lie equally far apart
     in both texts form one alignment. It counts if its slots are consistent: what the item repeats,
     the document repeats. A document leaks an item if such alignments cover ``share`` of the item's
     windows. Items with fewer tokens, or without such windows, and null texts are never found.

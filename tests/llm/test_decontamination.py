@@ -14,11 +14,12 @@ def test_planted_items(spark):
     changed = other.replace("Bella", "Carlos").replace("90 km", "75.5 miles").replace("7", "9")
     broken = other.replace("Bella leaves", "Carlos leaves").replace("Bella waits", "Dora waits")
     accented = "été ça être où déjà même forêt hôtel naïve garçon élève château sœur"
+    german = "Am Montag bringt der Bauer mit Pferd und Wagen 12 Kisten Birnen zum Markt, wo die Kinder der Stadt Obst und Brot für 3 Taler kaufen"
     docs = [(1, noise(200) + " " + item + " " + noise(50)), (2, noise(40) + ". " + changed), (3, noise(30) + ". " + broken), (4, noise(300)),
-            (5, None), (6, ""), (7, " ".join(str(i) for i in range(500))), (8, item.upper()), (9, accented.upper()), (None, item), (1, noise(5))]
+            (5, None), (6, ""), (7, " ".join(str(i) for i in range(500))), (8, item.upper()), (9, accented.upper()), (16, noise(20) + " " + german.lower()), (None, item), (1, noise(5))]
     docs = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, slots string").repartition(3)
-    bench = spark.createDataFrame([(10, item), (11, other), (11, other), (12, None), (13, "short one"), (15, accented.replace("œ", "Œ")), (14, "1 2 3 4 5 6 7 8 9 10 11 12")], "item_id long, text string")
+    bench = spark.createDataFrame([(10, item), (11, other), (11, other), (12, None), (13, "short one"), (15, accented.replace("œ", "Œ")), (16, german), (14, "1 2 3 4 5 6 7 8 9 10 11 12")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r for r in find_leaks(docs, bench).collect()}
-    assert {(1, 10), (2, 11), (9, 15)} <= set(got) <= {(1, 10), (2, 11), (8, 10), (9, 15)}
-    assert not got[1, 10].changed and got[2, 11].changed
+    assert set(got) == {(1, 10), (2, 11), (8, 10), (9, 15), (16, 16)}
+    assert not got[1, 10].changed and got[2, 11].changed and not got[8, 10].changed
     assert find_leaks(docs.limit(0), bench).count() == find_leaks(docs, bench.limit(0)).count() == 0
