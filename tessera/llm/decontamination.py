@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,27 +69,50 @@ def _keys(tokens: np.ndarray, length: int) -> np.ndarray:
     return key
 
 
-def _windows(id_name: str, length: int, least: int, passes: np.ndarray | None):
+def _windows(id_name: str, length: int, least: int, passes: np.ndarray | None = None, short: Iterable[int] = ()):
     """Windows of ``length`` tokens, as a task function.
 
     Each is listed as a template with at least ``least`` literal tokens, then with its names as
     literals, then with its own words only, as far as these differ. So a copy in other letter case,
-    where names can't be told from words, still shares the later forms. An item's windows are those
-    whose template has enough literals. Each has its hash, its place, and the hashes of what its
-    placeholders stand for (0: a literal).
+    where names can't be told from words, still shares the later forms. Each has its hash, its place,
+    and the hashes of what its placeholders stand for (0: a literal).
+
+    Without ``passes`` the texts are items. An item's windows are those whose template has enough
+    literals, or all if none has; an item with fewer than ``length`` tokens is one window. Documents
+    list only windows that pass the filter, and once each those of the ``short`` lengths.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, texts in slices(batch.column("text")):
                 owner, template, own = canonical(texts)
+                known = lambda key: passes[key >> np.uint64(64 - FILTER_BITS)]
+
+                def listed(at: np.ndarray, key: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+                    place = at - np.searchsorted(owner, owner[at])
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.view(np.int64).ravel()))
+                    return pa.RecordBatch.from_arrays([batch.column(id_name).slice(i, texts.n).take(pa.array(owner[at])), pa.array(key[at].view(np.int64)), pa.array(place), lists], [id_name, "window", "place", "slots"])
+
+                for size in range(1, length) if passes is None else short:
+                    key = _keys(own, size)
+                    good = owner[: len(key)] == owner[size - 1:][: len(key)]
+                    if passes is None:
+                        good &= np.bincount(owner, minlength=1)[owner[: len(key)]] == size
+                        at = np.flatnonzero(good)
+                    else:
+                        at = np.flatnonzero(good & known(key))
+                        at = at[np.unique(np.stack([owner[at].astype(np.uint64), key[at]]), axis=1, return_index=True)[1]]
+                    if len(at):
+                        yield listed(at, key, np.zeros((len(at), size), np.uint64))
+
                 n = len(owner) - length + 1
                 if n <= 0:
                     continue
                 within = lambda marked: np.diff(np.concatenate([[0], np.cumsum(marked)])[[np.arange(n), np.arange(n) + length]], axis=0)[0]
                 whole = owner[:n] == owner[length - 1:]
                 if passes is None:
-                    whole &= within(template >= 100) >= least
+                    enough = whole & (within(template >= 100) >= least)
+                    whole &= enough | ~np.isin(owner[:n], owner[:n][enough])
                 before = None
                 for tokens in (template, np.where(template == NAME, own, template), own):
                     slot = tokens < 100
@@ -98,13 +121,10 @@ def _windows(id_name: str, length: int, least: int, passes: np.ndarray | None):
                         good &= within(before != tokens) > 0
                     before, key = tokens, _keys(tokens, length)
                     if passes is not None:
-                        good &= passes[key >> np.uint64(64 - FILTER_BITS)]
+                        good &= known(key)
                     at = np.flatnonzero(good)
                     if len(at):
-                        values = np.where(slot, own, 0)[at[:, None] + np.arange(length)].view(np.int64)
-                        place = at - np.searchsorted(owner, owner[at])
-                        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * length), pa.array(values.ravel()))
-                        yield pa.RecordBatch.from_arrays([batch.column(id_name).slice(i, texts.n).take(pa.array(owner[at])), pa.array(key[at].view(np.int64)), pa.array(place), lists], [id_name, "window", "place", "slots"])
+                        yield listed(at, key, np.where(slot, own, np.uint64(0))[at[:, None] + np.arange(length)])
 
     return run, f"{id_name} long, window long, place long, slots array<long>"
 
@@ -118,7 +138,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 8, share: fl
     case tells them apart. Windows that lie equally far apart
     in both texts form one alignment. It counts if its slots are consistent: what the item repeats,
     the document repeats. A document leaks an item if such alignments cover ``share`` of the item's
-    windows. Items with fewer tokens, or without such windows, and null texts are never found.
+    windows. An item without half-literal windows (a sum, a series of numbers) is looked up by all its
+    windows word for word, and one with fewer tokens as a whole. Texts without any token are never found.
 
     Returns one row per leaked pair: ``doc_id``, ``item_id``, ``covered`` (share of the windows) and
     ``changed`` (whether numbers, names or units differ from the item's). Rows that repeat a document or
@@ -126,7 +147,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 8, share: fl
     """
     spark = docs.sparkSession
     space = Workspace(spark, "leaks")
-    run, schema = _windows("item_id", length, length // 2, None)
+    run, schema = _windows("item_id", length, length // 2)
     items = benchmark.selectExpr("cast(item_id as long) item_id", "text").where("item_id is not null").mapInArrow(run, schema).distinct()
     items = space.keep(items.withColumnsRenamed({"place": "item_place", "slots": "item_slots"}))
     # At most 2**FILTER_BITS / 64 numbers, however many windows the benchmark has.
@@ -135,10 +156,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 8, share: fl
     filled = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     filled[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
     sent = spark.sparkContext.broadcast(filled.tobytes())
+    short = [r["size"] for r in items.select(F.size("item_slots").alias("size")).where(F.col("size") < length).distinct().collect()]  # fewer than length
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = np.unpackbits(np.frombuffer(sent.value, np.uint8), bitorder="little").astype(bool)
-        return _windows("doc_id", length, length // 2, passes)[0](batches)
+        return _windows("doc_id", length, length // 2, passes, short)[0](batches)
 
     found = docs.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null").mapInArrow(filtered, schema.replace("item_id", "doc_id"))
     found = salted_join(space.keep(found), small_or_not(items), "window", F.struct("doc_id", "place"))

@@ -20,6 +20,16 @@ def test_planted_items(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, slots string").repartition(3)
     bench = spark.createDataFrame([(10, item), (11, other), (11, other), (12, None), (13, "short one"), (15, accented.replace("œ", "Œ")), (16, german), (14, "1 2 3 4 5 6 7 8 9 10 11 12")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r for r in find_leaks(docs, bench).collect()}
-    assert set(got) == {(1, 10), (2, 11), (8, 10), (9, 15), (16, 16)}
+    assert set(got) == {(1, 10), (2, 11), (7, 14), (8, 10), (9, 15), (16, 16)}
     assert not got[1, 10].changed and got[2, 11].changed and not got[8, 10].changed
     assert find_leaks(docs.limit(0), bench).count() == find_leaks(docs, bench.limit(0)).count() == 0
+
+
+def test_short_items_and_items_without_literal_windows(spark):
+    items = {1: "What is 17 + 25?", 2: "3 5 8 13 21 34 55 89 144 233", 3: "Name them: Anna Bella Carlos Dora Emil Frida Gustav Hanna Ida", 4: "Yes", 5: "?!", 6: None, 7: "one two three four five six seven"}
+    docs = {1: "he asked: WHAT is 17 + 25? what is 17 + 25", 2: "the series 3 5 8 13 21 34 55 89 144 233 goes on", 3: "name them: anna bella carlos dora emil frida gustav hanna ida and so on",
+            4: "what is 17 + 26, or 3 5 8 13 21 35 56", 5: "oh yes yes", 6: "", 7: "zero one two three four five six seven eight", 8: "what is 17", 9: "25"}
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    docs = spark.createDataFrame(list(docs.items()), "doc_id long, text string").coalesce(1)
+    got = {(r.doc_id, r.item_id): (r.covered, r.changed) for r in find_leaks(docs, bench).collect()}
+    assert got == {(1, 1): (1.0, False), (2, 2): (1.0, False), (3, 3): (1.0, False), (5, 4): (1.0, False), (7, 7): (1.0, False)}
