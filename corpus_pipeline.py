@@ -5,6 +5,8 @@ kept. Their results are written as Parquet in the cluster's shared folder, so a
 twice and lost executors cost no finished work.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,30 +16,40 @@ from tessera.llm.packing import pack_documents
 from tessera.llm.personal_data import redact
 from tessera.llm.quality_rules import quality_rules
 from tessera.llm.queries import vocabulary_path
-from tessera.llm.tables import Workspace, one_row_per_id, small_or_not
+from tessera.llm.tables import Workspace, small_or_not
 from tessera.session import read_table
 
 
-def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents whose ids aren't in ``found``, which is written first; null isn't an id."""
-    found = Workspace(docs.sparkSession, "dropped").keep(found.select("doc_id").where("doc_id is not null").distinct())
-    return docs.join(small_or_not(found), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame], repeats: bool = True) -> DataFrame:
+    """The rows whose key isn't in ``dropped(docs)``, which sees every row under a ``doc_id`` of its own.
+
+    That key is the row's id. Where any id is missing or repeated, it is a number instead, written with
+    the rows so that it never changes; without ``repeats``, rows with equal id and text are then one.
+    """
+    space = Workspace(docs.sparkSession, "dropped")
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").count():
+        rows = docs if repeats else docs.dropDuplicates(["doc_id", "text"])
+        rows = space.keep(rows.withColumn("_row", F.monotonically_increasing_id()))
+    else:
+        rows = docs.withColumn("_row", F.col("doc_id"))
+    found = dropped(rows.withColumn("doc_id", F.col("_row")).drop("_row"))
+    found = space.keep(found.select(F.col("doc_id").alias("_row")).distinct())
+    return rows.join(small_or_not(found), "_row", "left_anti").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or far from their language's make-up."""
-    return _without(docs.where("text is not null"), quality_rules(docs).where("not kept"))
+    return _without(docs.where("text is not null"), lambda rows: quality_rules(rows).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares most of its five-word shingles."""
-    docs = one_row_per_id(Workspace(spark, "documents"), docs, "doc_id")
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    return _without(docs, lambda rows: near_duplicates(rows).where("not kept"), repeats=False)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    return _without(docs, lambda rows: find_leaks(rows, read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

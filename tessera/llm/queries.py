@@ -32,7 +32,7 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the pages to WARC archives, read the archives back and list what they hold."""
     folder = work_dir(spark, "warc")
     warc.write_archives(read_table(spark, sf_dir, "pages"), folder, date="2024-03-01T00:00:00Z", segment_bytes=1 << 14)
-    page = lambda c: F.regexp_extract(c, "^<urn:page:([0-9-]+)>$", 1).try_cast("long")
+    page = lambda c: F.regexp_extract(c, "^<urn:page:([0-9-]+)(?:/[0-9a-f]+)?>$", 1).try_cast("long")
     stored = F.col("type") == "response"
     return warc.read_archives(spark, folder).select(
         page(F.col("record_id")).alias("page_id"),

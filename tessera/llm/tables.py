@@ -41,12 +41,3 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, spread: Column, how
     left = left.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return left.join(right, [key, "_salt"], how).drop("_salt")
-
-
-def one_row_per_id(space: Workspace, df: DataFrame, name: str) -> DataFrame:
-    """Keep one of the rows that repeat an id; only those rows are shuffled. Null isn't an id."""
-    again = space.keep(df.where(F.col(name).isNotNull()).groupBy(name).count().where("count > 1").select(name))
-    if not again.take(1):
-        return df
-    again = small_or_not(again)
-    return df.join(again, name, "left_anti").select(df.columns).unionByName(df.join(again, name, "left_semi").dropDuplicates([name]))

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import Workspace, one_row_per_id, salted_join
+from tessera.llm.tables import Workspace, salted_join, small_or_not
 
 _RECORDS = "record_id string, type string, date string, uri string, digest string, refers_to string, origin string, segment int, total long, block binary"
 _HEADERS = {"warc-record-id": "record_id", "warc-type": "type", "warc-date": "date", "warc-target-uri": "uri", "warc-payload-digest": "digest", "warc-refers-to": "refers_to", "warc-segment-origin-id": "origin", "warc-segment-number": "segment", "warc-segment-total-length": "total"}
@@ -44,6 +44,23 @@ def _record(block: bytes, **headers: object) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block
 
 
+def _named(space: Workspace, pages: DataFrame) -> DataFrame:
+    """Equal rows once, with ``copy`` to tell apart rows that share an id; it is empty for one of them.
+
+    Only rows that repeat an id are shuffled. Null isn't an id.
+    """
+    again = space.keep(pages.where("page_id is not null").groupBy("page_id").count().where("count > 1").select("page_id"))
+    plain = pages.withColumn("copy", F.lit(""))
+    if not again.take(1):
+        return plain
+    again = small_or_not(again)
+    copy = F.concat(F.sha1(F.encode("url", "utf-8")), F.sha1(F.encode("html", "utf-8")))
+    shared = space.keep(pages.join(again, "page_id", "left_semi").dropDuplicates(["page_id", "url", "html"]).withColumn("copy", copy))
+    first = space.keep(shared.groupBy("page_id").agg(F.min("copy").alias("first")))
+    shared = salted_join(shared, first, "page_id", F.col("copy")).withColumn("copy", F.when(F.col("copy") == F.col("first"), "").otherwise(F.col("copy")))
+    return plain.join(again, "page_id", "left_anti").select(plain.columns).unionByName(shared.select(plain.columns))
+
+
 def write_archives(pages: DataFrame, folder: str, date: str, revisit_bytes: int = 1000, segment_bytes: int = 1 << 20,
                    chunk_bytes: int = 1 << 13, file_records: int = 5000) -> None:
     """Write every page as a WARC record into compressed archives in a new folder.
@@ -52,27 +69,29 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_bytes: int
     HTML of at least ``revisit_bytes`` bytes, the one with the largest id is stored and the others
     refer to it. Payloads are framed as HTTP chunks, and a block longer than ``segment_bytes`` is
     continued in further records. Null HTML is empty; a null or malformed url is left out or put on
-    one line; rows that repeat an id are written once. Every task writes its own archives.
+    one line. Equal rows are written once; of different rows that share an id, all but one have a
+    record id that goes on after the page's, as in ``<urn:page:5/...>``. Every task writes its own archives.
     """
     space = Workspace(pages.sparkSession, "archives")
-    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    pages = one_row_per_id(space, pages, "page_id").withColumn("digest", F.sha1(F.encode("html", "utf-8")))
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("url", "html")])
+    pages = _named(space, pages).withColumn("digest", F.sha1(F.encode("html", "utf-8")))
     long_enough = F.octet_length("html") >= revisit_bytes
-    stored = space.keep(pages.where(long_enough).groupBy("digest").agg(F.max("page_id").alias("stored_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    pages = salted_join(pages, stored, "digest", F.col("page_id"), "left")
+    stored = space.keep(pages.where(long_enough).groupBy("digest").agg(F.max(F.struct("page_id", "copy")).alias("stored"), F.count("*").alias("n")).where("n > 1").select("digest", F.col("stored.page_id").alias("stored_id"), F.col("stored.copy").alias("stored_copy")))
+    pages = salted_join(pages, stored, "digest", F.struct("page_id", "copy"), "left")
+    page_name = lambda page, copy: f"page:{page}/{copy}" if copy else f"page:{page}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, n, ready = TaskContext.get().partitionId(), 0, []
         for batch in batches:
             for row in map(dict, (zip(batch.schema.names, v) for v in zip(*(c for c in batch.columns)))):
-                page, url, html, digest, stored_id = (row[k].as_py() for k in ("page_id", "url", "html", "digest", "stored_id"))
+                page, copy, url, html, digest, stored_id, stored_copy = (row[k].as_py() for k in ("page_id", "copy", "url", "html", "digest", "stored_id", "stored_copy"))
                 n += 1
-                name = f"page:{page}" if page is not None else f"no-page:{task}-{n}"
+                name = page_name(page, copy) if page is not None else f"no-page:{task}-{n}"
                 own = {"WARC_Record_ID": f"<urn:{name}>", "WARC_Date": date, "WARC_Target_URI": " ".join(url.split()) if url else None, "WARC_Payload_Digest": f"sha1:{digest}", "Content_Type": "application/http; msgtype=response"}
                 http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-                if stored_id is not None and stored_id != page:
+                if stored_id is not None and (stored_id, stored_copy) != (page, copy):
                     block = http + b"Content-Length: %d\r\n\r\n" % len(html.encode())
-                    records = [_record(block, WARC_Type="revisit", **own, WARC_Profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", WARC_Refers_To=f"<urn:page:{stored_id}>")]
+                    records = [_record(block, WARC_Type="revisit", **own, WARC_Profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", WARC_Refers_To=f"<urn:{page_name(stored_id, stored_copy)}>")]
                 else:
                     block = http + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(html.encode(), chunk_bytes)
                     parts = [block[i: i + segment_bytes] for i in range(0, len(block), segment_bytes)]

@@ -36,6 +36,18 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
     assert all(left[-1][i].text == rows[i] for i in range(40))
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_alone(spark, tmp_path):
+    rows, item = made_up_documents()
+    folder = str(tmp_path)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(os.path.join(folder, "benchmark.parquet"))
+    good = [(None, rows[0]), (None, rows[1]), (7, rows[2]), (7, rows[3]), (8, rows[4]), (9, rows[5])]
+    bad = [(None, "too short"), (8, "too short"), (None, rows[51]), (9, rows[51] + " again"), (7, rows[3])]
+    docs = spark.createDataFrame([(i, t, "en", None, len(t), None) for i, t in good + bad], SCHEMA).repartition(3)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted((i or 0, t) for i, t in good)
+
+
 def test_stages_take_an_empty_table(spark, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame([], "item_id long, text string").write.parquet(os.path.join(folder, "benchmark.parquet"))

@@ -23,6 +23,17 @@ def test_round_trip(spark, tmp_path):
     assert read_archives(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_different_pages_that_share_an_id_are_all_written(spark, tmp_path):
+    big = "<p>page</p>" * 200
+    rows = [(5, "a", big), (5, "b", big), (5, "a", big), (5, "a", "other"), (5, None, "other"), (7, "a", "x"), (3, "a", big), (None, "n", big)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"), "2024-03-01T00:00:00Z")
+    got = {r.record_id: r for r in read_archives(spark, str(tmp_path / "w")).collect()}
+    body = lambda r: bytes(got[r.refers_to].payload if r.type == "revisit" else r.payload).decode()
+    pages = sorted((i.split("/")[0].strip("<>"), r.uri or "", body(r)) for i, r in got.items() if "no-page" not in i)
+    assert pages == sorted((f"urn:page:{i}", url or "", html) for i, url, html in set(rows) if i)
+    assert len(got) == 7 and "<urn:page:5>" in got and sum(r.type == "revisit" for r in got.values()) == 3
+
+
 def test_missing_segments_and_broken_chunks(spark, tmp_path):
     def record(kind, name, block, *more):
         head = "\r\n".join(["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", *more, f"Content-Length: {len(block)}"])
