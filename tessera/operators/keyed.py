@@ -165,6 +165,9 @@ def change_rows(batches: DataFrame, spec: KeySpec) -> DataFrame:
 
 _LOG = "_log"
 
+#: Commit of a table that was created without any change rows; every batch is newer.
+EMPTY_COMMIT = -1
+
 #: Spark's folder name for a partition value that is NULL or empty text. NULL ones are quarantined.
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -348,7 +351,8 @@ def cow_apply(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec,
 
     ``columns`` lists the payload columns stored besides identity, ordering and commit. When the
     caller knows the batches hold exactly one commit, passing it as ``commit`` saves a pass.
-    Returns the new commit number (or the current one when nothing was new).
+    Returns the new commit number (or the current one when nothing was new). Without any batch, a new
+    table is created empty, as commit ``EMPTY_COMMIT``.
     """
     entry = None if overwrite else _snapshot_entry(spark, path)
     current_commit = entry[0] if entry else None
@@ -366,8 +370,10 @@ def cow_apply(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec,
     else:
         # The newest commit comes from one pruned column of the batches, before any shuffle.
         new_commit = complete.agg(F.max(spec.batch_column)).first()[0]
-        if new_commit is None:
+        if new_commit is None and current_commit is not None:
             return current_commit
+        if new_commit is None:  # a new table without rows
+            new_commit = EMPTY_COMMIT
     stored = [*spec.record_key, *spec.partition_fields, *columns, spec.ordering, spec.commit_column]
     stored = list(dict.fromkeys(stored))
     change_cols = list(dict.fromkeys([*stored, spec.op_column, *spec.tie_break]))
@@ -441,8 +447,14 @@ def mor_append(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec
         .partitionBy(spec.commit_column)
         .parquet(f"{path}/changes"))
     top = complete.agg(F.max(spec.batch_column)).first()[0]
-    if top is not None:
-        record_commit(spark, path, int(top), "changes", f"{path}/changes")
+    if top is not None or stored is None:
+        record_commit(spark, path, EMPTY_COMMIT if top is None else int(top), "changes", f"{path}/changes", changes.schema)
+
+
+def _change_log(spark: SparkSession, path: str) -> DataFrame:
+    """All change rows of a merge-on-read table, with the schema that they were written with."""
+    newest = commit_log(spark, path).where("kind = 'changes'").orderBy(F.col("version").desc()).first()
+    return spark.read.schema(StructType.fromJson(json.loads(newest["schema"]))).parquet(f"{path}/changes")
 
 
 def mor_read(spark: SparkSession, path: str, spec: KeySpec, upto: int | None = None,
@@ -453,7 +465,7 @@ def mor_read(spark: SparkSession, path: str, spec: KeySpec, upto: int | None = N
     the base is not shuffled on read.
     """
     base_commit = latest_commit(spark, path, "base")
-    changes = spark.read.parquet(f"{path}/changes")
+    changes = _change_log(spark, path)
     if upto is not None:
         changes = changes.where(F.col(spec.commit_column) <= F.lit(upto))
         if base_commit is not None and upto < base_commit:
@@ -474,7 +486,7 @@ def mor_compact(spark: SparkSession, path: str, spec: KeySpec, upto: int) -> Non
 
     A previous base is carried forward by merging only the change rows after it.
     """
-    changes = spark.read.parquet(f"{path}/changes").where(F.col(spec.commit_column) <= F.lit(upto))
+    changes = _change_log(spark, path).where(F.col(spec.commit_column) <= F.lit(upto))
     previous = latest_commit(spark, path, "base")
     if previous is not None and previous < upto:
         base = spark.read.parquet(f"{path}/base/v={previous}")

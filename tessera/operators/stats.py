@@ -148,7 +148,13 @@ def exact_quantiles(df: DataFrame, columns, probabilities=(0.25, 0.5, 0.75), bra
         for q in probabilities if n else ():
             low, high = (found[k, rank] for rank in (min(ends(n, q)), max(ends(n, q))))
             part = (n - 1) * q % 1
-            rows.append((metric, float(q), low + (high - low) * part if part else low))
+            if not part or low == high:
+                value = low
+            elif math.isinf(low) or math.isinf(high):  # their difference says nothing
+                value = low * (1 - part) + high * part
+            else:
+                value = low + (high - low) * part
+            rows.append((metric, float(q), value))
     return df.sparkSession.createDataFrame(rows, "metric string, probability double, value double")
 
 

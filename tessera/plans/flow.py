@@ -98,7 +98,7 @@ def flow_route_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     files.write_text(routed.select("route", line), out, partition_by=["route"])
     _ensure_route_folders(spark, out, ROUTE_COUNT)
     parts = F.split("value", "\t", -1)
-    return spark.read.text(out).select(
+    return spark.read.option("lineSep", "\n").text(out).select(
         F.col("route").cast("int").alias("route"),
         F.get(parts, 0).alias("subscriber"),
         F.get(parts, 1).cast("bigint").alias("up"),

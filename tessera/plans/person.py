@@ -147,8 +147,10 @@ def require_key_columns(spark: SparkSession, key_file: str, spec: keyed.KeySpec)
     """Reject a key file whose records lack the record key or a partition field.
 
     The file's own fields are inferred (key files are small), because a declared schema would
-    silently read missing fields as NULL.
+    silently read missing fields as NULL. A file without records lists no keys and lacks nothing.
     """
+    if spark.read.text(key_file).isEmpty():
+        return
     present = set(spark.read.json(key_file).columns)
     missing = [c for c in spec.identity if c not in present]
     if missing:
@@ -209,6 +211,8 @@ def person_catalog_sync(spark: SparkSession, sf_dir: str, database: str = "keyed
     rejected.write.mode("append").parquet(f"{path}/_quarantine")
     # The commit numbers (one row per batch) drive one commit and one registration each.
     commits = [r[0] for r in complete.select("batch_id").distinct().orderBy("batch_id").collect()]
+    if not commits:  # publish the empty table, so that the name shows no earlier rows
+        commits = [keyed.cow_apply(spark, path, complete, PERSON, PAYLOAD)]
     published = None
     for commit in commits:
         done = keyed.cow_apply(spark, path, complete.where(F.col("batch_id") == commit), PERSON, PAYLOAD,
@@ -231,11 +235,14 @@ def person_partition_glob(spark: SparkSession, sf_dir: str, country: str = "Norl
     stored = work_dir(spark, "person-folders")
     keyed.cow_read(spark, path).write.partitionBy("country", "city").parquet(stored)
     pattern = f"country={catalog.escape_partition_value(country)}/*"
-    df = (spark.read.schema(StructType([
+    schema = StructType([
         StructField("id", LongType()), StructField("name", StringType()), StructField("age", LongType()),
         StructField("ts", LongType()), StructField("commit", LongType()),
-        StructField("country", StringType()), StructField("city", StringType())]))
-        .option("basePath", stored).parquet(f"{stored}/{pattern}"))
+        StructField("country", StringType()), StructField("city", StringType())])
+    if files.matches(spark, f"{stored}/{pattern}"):
+        df = spark.read.schema(schema).option("basePath", stored).parquet(f"{stored}/{pattern}")
+    else:  # nobody lives there
+        df = spark.createDataFrame([], schema)
     df = keyed.with_empty_text(df, PERSON.partition_fields)
     return df.select("id", "country", "city", "name", "age", "ts", "commit")
 

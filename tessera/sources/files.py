@@ -129,3 +129,9 @@ def read_partition_glob(spark: SparkSession, base_path: str, pattern: str, fmt:
     Without ``basePath`` a glob read loses the ``name=value`` folder columns.
     """
     return spark.read.format(fmt).option("basePath", base_path).load(f"{base_path.rstrip('/')}/{pattern}")
+
+
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob; reading a pattern without matches fails."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tessera.operators import keyed, traffic
+from tessera.operators import keyed, stats, traffic
 from tessera.plans import flow, notes
 from tessera.plans.person import PAYLOAD, PERSON
 from tessera.sources import files
@@ -61,3 +61,16 @@ def test_csv_keeps_text_that_looks_like_the_null_marker(spark, tmp_path):
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     files.write_csv(df, str(tmp_path / "c"))
     assert {r.i: r.t for r in files.read_csv(spark, str(tmp_path / "c"), df.schema).collect()} == dict(enumerate(texts))
+
+
+def test_routes_keep_carriage_returns(spark, tmp_path):
+    rows = [("f", i, x) for i, x in enumerate([_line(sub="13\r"), _line(sub="14")])]
+    spark.createDataFrame(rows, "source_file string, byte_offset long, line string").write.parquet(str(tmp_path / "flow_log.parquet"))
+    assert {(r.subscriber, r.total) for r in flow.flow_route_partitions(spark, str(tmp_path)).collect()} == {("13\r", 17), ("14", 17)}
+
+
+def test_quartiles_of_infinite_values(spark):
+    inf = float("inf")
+    df = spark.createDataFrame([(v,) for v in (-inf, -inf, 1.0, inf, inf, inf)], "v double")
+    got = {r.probability: r.value for r in stats.exact_quantiles(df, ["v"]).collect()}
+    assert got == {0.25: -inf, 0.5: inf, 0.75: inf}
