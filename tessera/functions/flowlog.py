@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 FIELD_COUNT = 11
 COUNTER_LIMIT = 1 << 62
 
+#: Times from the year 10000 on, in epoch milliseconds, are not accepted.
+TIME_LIMIT_MS = 253_402_300_800_000
+
 # Names of the eleven fields, in line order.
 FIELD_NAMES = (
     "epoch_ms", "subscriber", "access_point", "ip", "host", "category",

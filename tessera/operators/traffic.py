@@ -50,6 +50,18 @@ def usage_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def timed_records(lines: DataFrame) -> DataFrame:
+    """Subscriber, time (``ms``, epoch milliseconds) and ``bytes`` of every well-formed line with a time."""
+    parts = F.col(_PARTS)
+    return (
+        _with_parts(lines)
+        .where(F.col(_OK))
+        .select(fl.field(parts, 2).alias("subscriber"), fl.epoch_ms(parts).alias("ms"),
+                (F.col(_UP) + F.col(_DOWN)).alias("bytes"))
+        .where(F.col("ms") < fl.TIME_LIMIT_MS)
+    )
+
+
 def classified(lines: DataFrame) -> DataFrame:
     """Every line parsed once: ``ok``, the report columns for good lines, and the position and
     raw text of bad lines (good lines do not carry their text)."""

@@ -92,5 +92,13 @@ JOBS = {
     "note_split_columns": notes.note_split_columns,
     "note_split_rows": notes.note_split_rows,
     "note_length_or_zero": notes.note_length_or_zero,
+    "flow_session_gaps": flow.flow_session_gaps,
+    "flow_usage_map": flow.flow_usage_map,
+    "flow_delivery_audit": flow.flow_delivery_audit,
+    "note_search_index": notes.note_search_index,
+    "cell_setting_effect": cells.cell_setting_effect,
+    "cell_load_scores": cells.cell_load_scores,
+    "task_backfill_days": tasks.task_backfill_days,
+    "task_load_peaks": tasks.task_load_peaks,
     "consumer_lag": topics.consumer_lag,
 }

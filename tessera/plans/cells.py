@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField, StructType,
                                TimestampType)
@@ -152,6 +152,51 @@ def cell_settings_history(spark: SparkSession, sf_dir: str) -> DataFrame:
         "cell_id", F.col("from_time").alias("from_day"), F.col("to_time").alias("to_day"), "version", "band", "tilt")
 
 
+def setting_effects(stats: DataFrame, settings: DataFrame) -> DataFrame:
+    """Dropped-call rate under every setting of a cell, next to the rate under the setting before.
+
+    A setting is in force from its day to the cell's next one; one without usable statistics has a NULL
+    rate. Settings and daily statistics are merged by day within each cell, which has one row per day.
+    """
+    finite = lambda c: F.abs(F.col(c)) < float("inf")  # also false for NULL and NaN
+    days = stats.where(finite("calls") & finite("drops")).groupBy("cell_id", "day").agg(F.max(F.struct("calls", "drops")).alias("s"))
+    kept = settings.groupBy("cell_id", "day").agg(F.max(F.struct("version", "band", "tilt")).alias("setting"))
+    both = kept.withColumn("from_day", F.col("day")).unionByName(days, allowMissingColumns=True)
+    order = Window.partitionBy("cell_id").orderBy("day", F.col("from_day").isNull())
+    both = both.withColumn("from_day", F.last("from_day", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    calls = F.sum("s.calls")
+    rates = both.where("from_day is not null").groupBy("cell_id", "from_day").agg(
+        F.max("setting").alias("setting"), F.count("s").alias("days"), F.when(calls != 0, F.sum("s.drops") / calls).alias("drop_rate"))
+    before = F.lag("drop_rate").over(Window.partitionBy("cell_id").orderBy("from_day"))
+    return rates.select("cell_id", "from_day", "setting.*", "days", "drop_rate", before.alias("previous_drop_rate"))
+
+
+def cell_setting_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each new antenna setting did to a cell's dropped calls."""
+    return setting_effects(cell_stats(spark, sf_dir), cell_settings(spark, sf_dir))
+
+
+def load_scores(stats: DataFrame, days: int = 7, least: int = 3) -> DataFrame:
+    """How far each cell's load lies from its own mean of the ``days`` days before, in standard deviations.
+
+    Missing days are not replaced by older ones. Rows without a finite load or a real date are left out.
+    """
+    date = F.try_to_timestamp(F.lpad(F.col("day").cast("string"), 8, "0"), F.lit("yyyyMMdd")).cast("date")
+    real = (F.abs("load_pct") < float("inf")) & F.col("day").between(1_01_01, 9999_12_31)
+    loads = stats.where(real).groupBy("cell_id", "day").agg(F.max("load_pct").alias("load_pct"))
+    loads = loads.withColumn("number", F.unix_date(date)).where("number is not null")
+    before = Window.partitionBy("cell_id").orderBy("number").rangeBetween(-days, -1)
+    spread = F.when((F.count("load_pct").over(before) >= least) & (F.min("load_pct").over(before) < F.max("load_pct").over(before)), F.stddev("load_pct").over(before))
+    mean = F.avg("load_pct").over(before)
+    return loads.select("cell_id", "day", "load_pct", F.count("load_pct").over(before).alias("baseline_days"), mean.alias("baseline_mean"),
+                        ((F.col("load_pct") - mean) / spread).alias("score"))
+
+
+def cell_load_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days on which a cell's load is unusual for that cell, to find faults early."""
+    return load_scores(cell_stats(spark, sf_dir))
+
+
 def cell_demean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's load minus the mean load of its cell."""
     df = cell_stats(spark, sf_dir).select("day", "cell_id", cleaning.nan_as_null("load_pct").alias("load_pct"))
@@ -309,6 +354,22 @@ CELL_SETTINGS_HISTORY_SQL = """
 SELECT cell_id, day AS from_day, lead(day) OVER (PARTITION BY cell_id ORDER BY day) AS to_day, version, band, tilt
 FROM (SELECT *, row_number() OVER (PARTITION BY cell_id, day ORDER BY version DESC) AS rn FROM cell_settings)
 WHERE rn = 1"""
+CELL_SETTING_EFFECT_SQL = """
+WITH k AS (SELECT *, lead(day) OVER (PARTITION BY cell_id ORDER BY day) AS until
+           FROM (SELECT *, row_number() OVER (PARTITION BY cell_id, day ORDER BY version DESC) AS rn FROM cell_settings) WHERE rn = 1),
+d AS (SELECT DISTINCT cell_id, day, calls, drops FROM cell_stats WHERE isfinite(calls) AND isfinite(drops)),
+r AS (SELECT k.cell_id, k.day AS from_day, any_value(k.version) AS version, any_value(k.band) AS band, any_value(k.tilt) AS tilt,
+             COUNT(d.day) AS days, CASE WHEN SUM(calls) <> 0 THEN SUM(drops) / SUM(calls) END AS drop_rate
+      FROM k LEFT JOIN d ON k.cell_id = d.cell_id AND d.day >= k.day AND (until IS NULL OR d.day < until) GROUP BY k.cell_id, k.day)
+SELECT *, lag(drop_rate) OVER (PARTITION BY cell_id ORDER BY from_day) AS previous_drop_rate FROM r"""
+CELL_LOAD_SCORES_SQL = """
+WITH d AS (SELECT DISTINCT cell_id, day, load_pct, CAST(try_strptime(CAST(day AS VARCHAR), '%Y%m%d') AS DATE) AS date
+           FROM cell_stats WHERE isfinite(load_pct)),
+b AS (SELECT a.cell_id, a.day, any_value(a.load_pct) AS load_pct, COUNT(p.day) AS n, AVG(p.load_pct) AS mean,
+             CASE WHEN COUNT(p.day) >= 3 AND MIN(p.load_pct) < MAX(p.load_pct) THEN stddev_samp(p.load_pct) END AS spread
+      FROM d a LEFT JOIN d p ON a.cell_id = p.cell_id AND p.date BETWEEN a.date - 7 AND a.date - 1
+      WHERE a.date IS NOT NULL GROUP BY a.cell_id, a.day)
+SELECT cell_id, day, load_pct, n AS baseline_days, mean AS baseline_mean, (load_pct - mean) / spread AS score FROM b"""
 CELL_DEMEAN_SQL = f"""
 SELECT day, cell_id, {_nn("load_pct")} AS load_pct,
        {_nn("load_pct")} - AVG({_nn("load_pct")}) OVER (PARTITION BY cell_id) AS load_dev FROM cell_stats"""

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.functions.flowlog import FIELD_NAMES as FIELD_ORDER
-from tessera.operators import traffic
+from tessera.functions.geohash import with_geohash
+from tessera.operators import slices, traffic
+from tessera.plans.pings import PARSED_PINGS_SQL, geohash_sql
 from tessera.session import path_exists, read_table, work_dir
 from tessera.sources import files
 
@@ -146,6 +148,30 @@ def flow_line_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     return traffic.line_count(flow_lines(spark, sf_dir))
 
 
+def flow_session_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Longest pause between a subscriber's consecutive usage lines, per day on which it begins.
+
+    Long pauses of subscribers who are usually online point to dropped sessions.
+    """
+    return slices.longest_gaps(traffic.timed_records(flow_lines(spark, sf_dir)), "subscriber")
+
+
+def flow_usage_map(spark: SparkSession, sf_dir: str, precision: int = 5) -> DataFrame:
+    """Bytes, lines and subscribers per geohash cell and day, for planning where capacity is needed.
+
+    Each line counts in the cell of its subscriber's latest ping; '' if that is unknown.
+    """
+    usage = traffic.timed_records(flow_lines(spark, sf_dir)).withColumn("at", F.col("ms") * 1000)
+    pings = with_geohash(read_table(spark, sf_dir, "cell_pings"), "lat", "lon", "cell", precision).select(
+        "subscriber", F.unix_micros("ts").alias("at"), F.col("ping_id").alias("sighting"), F.coalesce("cell", F.lit("")).alias("place"))
+    return slices.usage_by_place(usage, pings).withColumnRenamed("place", "cell")
+
+
+def flow_delivery_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines, repeated lines and missing bytes of every delivered log file, to ask for lost parts again."""
+    return slices.file_coverage(flow_lines(spark, sf_dir))
+
+
 # Reference SQL (DuckDB dialect) for the usage-log jobs, over a view named flow_log.
 _WELL_FORMED = """
   WITH p AS (
@@ -231,6 +257,41 @@ SELECT day, subscriber, hour, total FROM (
 WHERE rn = 1
 """
 
+_TIMED = _WELL_FORMED + """
+, t AS (
+  SELECT subscriber, TRY_CAST(trim(f[1], ' ') AS HUGEINT) AS ms, up_h + down_h AS total
+  FROM g WHERE ok IS TRUE AND regexp_full_match(trim(f[1], ' '), '[0-9]+')),
+u AS (SELECT subscriber, CAST(ms AS BIGINT) AS ms, total FROM t WHERE ms < 253402300800000)
+"""
+
+FLOW_SESSION_GAPS_SQL = _TIMED + """
+, n AS (SELECT subscriber, ms, lead(ms) OVER (PARTITION BY subscriber ORDER BY ms) - ms AS gap_ms
+        FROM (SELECT DISTINCT subscriber, ms FROM u)),
+r AS (SELECT *, CAST(make_timestamp(ms * 1000) AS DATE) AS day FROM n WHERE gap_ms IS NOT NULL)
+SELECT day, subscriber, gap_ms, make_timestamp(ms * 1000) AS gap_start FROM (
+  SELECT *, row_number() OVER (PARTITION BY day, subscriber ORDER BY gap_ms DESC, ms) AS rn FROM r)
+WHERE rn = 1
+"""
+
+FLOW_USAGE_MAP_SQL = _TIMED + f"""
+, c AS (SELECT subscriber, epoch_us(ts) AS us, ping_id, CASE WHEN ok THEN {geohash_sql('la', 'lo', 5)} ELSE '' END AS cell
+        FROM ({PARSED_PINGS_SQL} SELECT * FROM g)),
+k AS (SELECT subscriber, us, arg_max(cell, ping_id) AS cell FROM c GROUP BY subscriber, us)
+SELECT coalesce(k.cell, '') AS cell, CAST(make_timestamp(u.ms * 1000) AS DATE) AS day,
+       CAST(SUM(u.total) AS DECIMAL(38,0)) AS total, COUNT(*) AS lines, COUNT(DISTINCT u.subscriber) AS subscribers
+FROM (SELECT *, ms * 1000 AS us FROM u) u ASOF LEFT JOIN k ON u.subscriber = k.subscriber AND u.us >= k.us
+GROUP BY 1, 2
+"""
+
+FLOW_DELIVERY_AUDIT_SQL = """
+WITH l AS (SELECT source_file, byte_offset, COUNT(*) AS n, MAX(byte_offset + octet_length(encode(line)) + 1) AS stop
+           FROM flow_log GROUP BY ALL),
+h AS (SELECT *, greatest(byte_offset - coalesce(MAX(stop) OVER (PARTITION BY source_file ORDER BY byte_offset
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) AS hole FROM l)
+SELECT source_file, COUNT(*) AS lines, CAST(SUM(n) - COUNT(*) AS BIGINT) AS copies, CAST(SUM(hole) AS BIGINT) AS missing_bytes
+FROM h GROUP BY source_file
+"""
+
 FLOW_LINE_COUNT_SQL = "SELECT COUNT(*) AS lines, COUNT(*) > 0 AS non_empty FROM flow_log"
 
 FLOW_ROUTE_PARTITIONS_SQL = _WELL_FORMED + """

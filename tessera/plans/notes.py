@@ -63,6 +63,29 @@ def note_split_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
         "path", "line_no", F.posexplode(text.split_literal(F.col("value"), " ")).alias("pos", "token"))
 
 
+def search_index(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Every word of every line, weighted by how few other lines hold it; ``path`` is a new folder for the entries.
+
+    ``weight`` is count * ln(lines / lines with the word). Words that make up more than a ten-thousandth of
+    all entries number fewer than 10,000, so their line counts are sent to every task and their
+    entries stay where they are; only the others are joined by word.
+    """
+    words = F.filter(text.split_literal(F.col("value"), " "), lambda w: w != "")
+    files.write_parquet(lines.select(F.explode(words).alias("word"), "path", "line_no").groupBy("word", "path", "line_no").agg(F.count("*").alias("count")), path)
+    entries = spark.read.parquet(path)
+    held = entries.groupBy("word").agg(F.count("*").alias("n"))
+    share = entries.count() / 10_000
+    common = F.broadcast(held.where(F.col("n") > share))
+    rare = entries.join(common, "word", "left_anti").join(held.where(F.col("n") <= share), "word")
+    weight = F.col("count") * F.ln(F.lit(float(lines.count())) / F.col("n"))
+    return entries.join(common, "word").unionByName(rare).select("word", "path", "line_no", "count", weight.alias("weight"))
+
+
+def note_search_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Search index of the notes: each word with the lines that hold it and its weight there."""
+    return search_index(spark, note_lines(spark, sf_dir), work_dir(spark, "note-index"))
+
+
 def note_length_or_zero(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Null-safe length of each line in UTF-16 code units (0 for NULL)."""
     df = note_lines(spark, sf_dir)
@@ -77,6 +100,10 @@ def read_note_files(spark: SparkSession, path: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over a view named note_lines.
 WORD_COUNT_SQL = "SELECT word, COUNT(*) AS count FROM (SELECT unnest(string_split(value, ' ')) AS word FROM note_lines) GROUP BY word"
+NOTE_SEARCH_INDEX_SQL = """
+WITH w AS (SELECT word, path, line_no, COUNT(*) AS count
+           FROM (SELECT unnest(string_split(value, ' ')) AS word, path, line_no FROM note_lines) WHERE word <> '' GROUP BY ALL)
+SELECT word, path, line_no, count, count * ln((SELECT COUNT(*) FROM note_lines) / COUNT(*) OVER (PARTITION BY word)) AS weight FROM w"""
 NOTE_SPLIT_ROWS_SQL = """
 SELECT path, line_no, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS token
 FROM (SELECT path, line_no, string_split(value, ' ') AS t FROM note_lines)"""

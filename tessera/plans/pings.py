@@ -30,7 +30,7 @@ def ping_density(spark: SparkSession, sf_dir: str, precision: int = 5) -> DataFr
 
 
 # Reference SQL (DuckDB dialect) over a view named cell_pings: the same grid arithmetic.
-def _geohash_sql(lat: str, lon: str, chars: int) -> str:
+def geohash_sql(lat: str, lon: str, chars: int) -> str:
     y = f"(CAST(floor({lat} / 180.0 * 33554432) AS BIGINT) + 16777216)"
     x = f"(CAST(floor({lon} / 360.0 * 33554432) AS BIGINT) + 16777216)"
     parts = []
@@ -44,7 +44,7 @@ def _geohash_sql(lat: str, lon: str, chars: int) -> str:
     return " || ".join(parts)
 
 
-_PARSED = r"""
+PARSED_PINGS_SQL = r"""
 WITH p AS (
   SELECT ping_id, subscriber, ts,
     CASE WHEN regexp_full_match(trim(lat, E' \t\n\r\f\v'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
@@ -55,9 +55,9 @@ WITH p AS (
 g AS (SELECT *, la >= -90 AND la < 90 AND lo >= -180 AND lo < 180 AS ok FROM p)
 """
 
-PING_GEOHASH_SQL = _PARSED + f"""
-SELECT ping_id, CASE WHEN ok THEN {_geohash_sql('la', 'lo', 10)} END AS geohash FROM g"""
-PING_DENSITY_SQL = _PARSED + f"""
-SELECT {_geohash_sql('la', 'lo', 5)} AS cell, CAST(timezone('UTC', ts) AS DATE) AS day,
+PING_GEOHASH_SQL = PARSED_PINGS_SQL + f"""
+SELECT ping_id, CASE WHEN ok THEN {geohash_sql('la', 'lo', 10)} END AS geohash FROM g"""
+PING_DENSITY_SQL = PARSED_PINGS_SQL + f"""
+SELECT {geohash_sql('la', 'lo', 5)} AS cell, CAST(timezone('UTC', ts) AS DATE) AS day,
        COUNT(*) AS pings, COUNT(DISTINCT subscriber) AS subscribers
 FROM g WHERE ok GROUP BY 1, 2"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tessera.functions import dates
-from tessera.operators import enums, frames
+from tessera.operators import enums, frames, slices
 from tessera.session import read_table, work_dir
 from tessera.sources import catalog, files, jdbc
 
@@ -56,6 +56,35 @@ def task_name_upper(spark: SparkSession, sf_dir: str) -> DataFrame:
     return task_runs(spark, sf_dir).select("id", F.upper("task_name").alias("name_upper"))
 
 
+def backfill_days(runs: DataFrame) -> DataFrame:
+    """Days of each task's period on which no run succeeded, with how often it was tried.
+
+    Names and statuses are compared in lower case without outer spaces. A task's period runs from its
+    first data day to the latest one of any task, so a task that stopped running shows up.
+    """
+    plain = lambda c: F.lower(F.trim(c))
+    tried = runs.where("interface_time is not null").groupBy(plain("task_name").alias("task_name"), dates.utc_date(F.col("interface_time")).alias("day")).agg(
+        F.count("*").alias("attempts"), F.coalesce(F.max(plain("status") == "success"), F.lit(False)).alias("done"))
+    latest = tried.agg(F.max("day")).first()[0]
+    period = tried.groupBy("task_name").agg(F.explode(F.sequence(F.min("day"), F.lit(latest).cast("date"))).alias("day"))
+    open_days = period.join(tried, ["task_name", "day"], "left").where("done is null or not done")
+    return open_days.select("task_name", "day", F.coalesce("attempts", F.lit(0)).alias("attempts"))
+
+
+def task_backfill_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Data days that each scheduled task still has to process."""
+    return backfill_days(task_runs(spark, sf_dir))
+
+
+def task_load_peaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each day the most task runs were in progress at once, to plan schedules and capacity.
+
+    Retried appends repeat a run under a new id; such copies count once.
+    """
+    runs = task_runs(spark, sf_dir).select("task_name", F.unix_micros("begin_time").alias("begin"), F.unix_micros("end_time").alias("end")).distinct()
+    return slices.concurrent_runs(runs)
+
+
 def task_failed_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs whose status is exactly FAILED."""
     return task_runs(spark, sf_dir).where(F.col("status") == F.lit("FAILED"))
@@ -260,3 +289,22 @@ TASK_RUNS_READ_SQL = "SELECT * FROM task_runs"
 TASK_RUNS_PUSHDOWN_SQL = "SELECT * FROM task_runs WHERE id > 1"
 TASK_RUNS_QUERY_SQL = "SELECT task_name, status, COUNT(*) AS runs FROM task_runs GROUP BY task_name, status"
 TASK_RUNS_APPEND_SQL = "SELECT task_name, begin_time, end_time, status, interface_time FROM task_runs"
+
+TASK_BACKFILL_DAYS_SQL = """
+WITH r AS (SELECT lower(trim(task_name, ' ')) AS task_name, CAST(timezone('UTC', interface_time) AS DATE) AS day,
+                  lower(trim(status, ' ')) = 'success' AS good FROM task_runs WHERE interface_time IS NOT NULL),
+t AS (SELECT task_name, day, COUNT(*) AS attempts, coalesce(bool_or(good), false) AS done FROM r GROUP BY ALL),
+p AS (SELECT task_name, CAST(unnest(generate_series(MIN(day), (SELECT MAX(day) FROM r), INTERVAL 1 DAY)) AS DATE) AS day FROM r GROUP BY task_name)
+SELECT task_name, day, coalesce(attempts, 0) AS attempts FROM p LEFT JOIN t USING (task_name, day) WHERE done IS NOT TRUE"""
+
+TASK_LOAD_PEAKS_SQL = """
+WITH r AS (SELECT DISTINCT task_name, epoch_us(begin_time) AS b, epoch_us(end_time) AS e FROM task_runs WHERE end_time > begin_time),
+d AS (SELECT DISTINCT b // 86400000000 * 86400000000 AS d FROM r),
+m AS (SELECT d, d AS t FROM d UNION SELECT d, b FROM d JOIN r ON b >= d AND b < d + 86400000000
+      UNION SELECT d, e FROM d JOIN r ON e >= d AND e < d + 86400000000),
+l AS (SELECT d, t, coalesce(lead(t) OVER (PARTITION BY d ORDER BY t), d + 86400000000) - t AS span,
+             (SELECT COUNT(*) FROM r WHERE b <= t AND t < e) AS level FROM m),
+p AS (SELECT *, MAX(level) OVER (PARTITION BY d) AS peak FROM l)
+SELECT CAST(make_timestamp(d) AS DATE) AS day, (SELECT COUNT(*) FROM r WHERE b < d + 86400000000 AND e > d) AS runs,
+       MAX(peak) AS peak, make_timestamp(MIN(t)) AS peak_start, CAST(SUM(span) // 1000 AS BIGINT) AS peak_ms
+FROM p WHERE level = peak GROUP BY d"""

@@ -86,6 +86,14 @@ CASES = [
     ("note_length_or_zero", notes.note_length_or_zero, notes.NOTE_LENGTH_OR_ZERO_SQL),
     ("ping_geohash", pings.ping_geohash, pings.PING_GEOHASH_SQL),
     ("ping_density", pings.ping_density, pings.PING_DENSITY_SQL),
+    ("flow_session_gaps", flow.flow_session_gaps, flow.FLOW_SESSION_GAPS_SQL),
+    ("flow_usage_map", flow.flow_usage_map, flow.FLOW_USAGE_MAP_SQL),
+    ("flow_delivery_audit", flow.flow_delivery_audit, flow.FLOW_DELIVERY_AUDIT_SQL),
+    ("note_search_index", notes.note_search_index, notes.NOTE_SEARCH_INDEX_SQL),
+    ("cell_setting_effect", cells.cell_setting_effect, cells.CELL_SETTING_EFFECT_SQL),
+    ("cell_load_scores", cells.cell_load_scores, cells.CELL_LOAD_SCORES_SQL),
+    ("task_backfill_days", tasks.task_backfill_days, tasks.TASK_BACKFILL_DAYS_SQL),
+    ("task_load_peaks", tasks.task_load_peaks, tasks.TASK_LOAD_PEAKS_SQL),
     ("consumer_lag", topics.consumer_lag, topics.CONSUMER_LAG_SQL),
 ]
 
