@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tessera.llm.vocabulary import encoding, read_vocabulary
+from tessera.llm.vocabulary import encoder, read_vocabulary
 
 
 class OpenWindows:
@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, size: int = 2048, end_
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(content.value).encode_to_numpy
+        encode = encoder(content.value)
         sequence = TaskContext.get().partitionId() << 33
 
         def packed(ids: list, tokens: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +100,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, size: int = 2048, end_
         ids, tokens, n = [], [], 0
         for batch in batches:
             for i, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                own = np.append(encode(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                own = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
                 ids.append(i)
                 tokens.append(own)
                 n += len(own)

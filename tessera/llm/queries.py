@@ -7,15 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality_classifier, quality_rules, token_counts, warc
+from tessera.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality_classifier, quality_rules, token_alignment, token_counts, warc
 from tessera.session import read_table, work_dir
 
 #: The vocabulary file, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
-def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,3 +76,10 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     of = lambda kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
     text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     return found.select("doc_id", *[F.size(of([k])).cast("long").alias(f"n_{k}") for k in base], F.sha2(text(of(base)), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the groups."""
+    aligned = token_alignment.align_tokens(read_table(spark, sf_dir, "documents"), vocabulary_path(), vocabulary_path(PIECES))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return token_alignment.score_links(aligned.withColumn("groups", digest)).withColumnRenamed("groups", "groups_sha256")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +20,11 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in prints} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+#: Characters of white space in a row that are too many for ``tiktoken``, with a wide margin.
+LONG_RUN = 100_000
+_WHITE = re.compile(r"\s+")
+
+
 class Vocabulary:
     """Tokens, merges and special tokens of one vocabulary file's content."""
 
@@ -51,6 +58,29 @@ def encoding(content: bytes):
     return vocabulary(content).encoding()
 
 
+@lru_cache(2)
+def encoder(content: bytes, plain: bool = False) -> Callable[[str], np.ndarray]:
+    """A function that gives a text's ids exactly as the ``tokenizers`` library does.
+
+    With ``plain``, strings of special tokens in a text are ordinary text. ``tiktoken`` is several times
+    faster but can't read very long runs of white space, so texts with such a run go to the library.
+    """
+    fast, special = encoding(content), set() if plain else "all"
+    slow = []
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) > LONG_RUN and max(map(len, _WHITE.findall(text)), default=0) > LONG_RUN:
+            if not slow:
+                from tokenizers import Tokenizer
+
+                slow.append(Tokenizer.from_buffer(content))
+                slow[0].encode_special_tokens = plain
+            return np.array(slow[0].encode(text, add_special_tokens=False).ids, np.uint32)
+        return fast.encode_to_numpy(text, allowed_special=special, disallowed_special=())
+
+    return encode
+
+
 def read_vocabulary(spark, path: str):
     """Read a vocabulary file where the job starts and send it to every executor once."""
     with open(path, "rb") as file:
