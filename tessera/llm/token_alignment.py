@@ -7,7 +7,8 @@ few words make up most texts, so each pair of id sequences is aligned once and t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,9 @@ MEMORY_WINDOWS, MEMORY_TOKENS, STEP_CHARS = 200_000, 32, 1_000_000
 #: An id pair as one number: the first tokenizer's id times this, plus the second's.
 PAIR = 1 << 32
 
+#: Marks the ids of the second tokenizer in a window's key.
+SECOND = 1 << 31
+
 
 @lru_cache(2)
 def _pieces(content: bytes):
@@ -46,46 +50,52 @@ class Windows:
     """Alignments of short token sequences, by the ids on both sides."""
 
     def __init__(self, first: list[bytes], second: list[bytes]):
-        self.sizes = [np.array([len(t) for t in side]) for side in (first, second)]
+        self.lengths = [[len(t) for t in side] for side in (first, second)]
+        self.sizes = [np.array(side) for side in self.lengths]
         self.spaced = [np.array([t.startswith(b" ") for t in side]) for side in (first, second)]
         self.known = {}
 
-    def align(self, a: tuple, b: tuple) -> tuple[str, int, np.ndarray]:
-        """The groups of a window as text, their number, and the id pairs whose bytes overlap."""
-        if found := self.known.get((a, b)):
-            return found
-        (a_size, b_size), i, j = self.sizes, 0, 0
-        a_end, b_end = int(a_size[a[0]]), int(b_size[b[0]])
-        groups, links, a_from, b_from = [], [], 0, 0
-        while True:
-            links.append(a[i] * PAIR + b[j])
-            if a_end == b_end:
-                groups.append(",".join(map(str, a[a_from: i + 1])) + "|" + ",".join(map(str, b[b_from: j + 1])))
-                a_from, b_from = i + 1, j + 1
-                if a_from == len(a):
-                    break
-            step_a, step_b = a_end <= b_end, b_end <= a_end
-            if step_a:
-                i += 1
-                a_end += int(a_size[a[i]])
-            if step_b:
-                j += 1
-                b_end += int(b_size[b[j]])
-        found = ";".join(groups), len(groups), np.array(links, np.int64)
-        if len(a) + len(b) <= MEMORY_TOKENS:
-            if len(self.known) >= MEMORY_WINDOWS:
-                self.known = {}
-            self.known[a, b] = found
-        return found
-
-    def document(self, a: np.ndarray, b: np.ndarray) -> list[tuple[str, int, np.ndarray]]:
+    def align(self, a: Iterable[int], b: Iterable[int]) -> tuple[str, int, bytes]:
+        """The groups of a window as text, their number, and the id pairs whose bytes overlap (64 bits each)."""
+        a_size, b_size = self.lengths
+        groups, links, text, more = [], [], "", iter(b)
+        y = next(more)
+        other, ahead = str(y), b_size[y]  # bytes by which the second side is ahead of the first one
+        for x in a:
+            text += f",{x}" if text else str(x)
+            links.append(x * PAIR + y)
+            ahead -= a_size[x]
+            while ahead < 0:
+                y = next(more)
+                other += f",{y}"
+                links.append(x * PAIR + y)
+                ahead += b_size[y]
+            if not ahead:
+                groups.append(f"{text}|{other}")
+                text = other = ""
+                if (y := next(more, None)) is not None:
+                    ahead, other = b_size[y], str(y)
+        return ";".join(groups), len(groups), array("q", links).tobytes()
+
+    def document(self, a: np.ndarray, b: np.ndarray) -> list[tuple[str, int, bytes]]:
         """The windows of a text, in order; both id sequences spell the same bytes."""
         starts = [np.cumsum(size[ids]) - size[ids] for size, ids in zip(self.sizes, (a, b))]
         anchors = np.intersect1d(*(at[spaced[ids]] for at, spaced, ids in zip(starts, self.spaced, (a, b))), assume_unique=True)
-        cuts_a, cuts_b = (np.searchsorted(at, anchors).tolist() + [len(at)] for at in starts)
-        cuts_a[0] = cuts_b[0] = 0
-        a, b = a.tolist(), b.tolist()
-        return [self.align(tuple(a[i:k]), tuple(b[j:m])) for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        cuts_a, cuts_b = (np.append(4 * np.searchsorted(at, anchors), 4 * len(at)).tolist() for at in starts)
+        # An id has four bytes; those of the second side have their highest bit set, so a key tells the sides apart.
+        a, b, found = a.astype(np.uint32).tobytes(), (b.astype(np.uint32) | np.uint32(SECOND)).tobytes(), []
+        if len(self.known) > MEMORY_WINDOWS:
+            self.known = {}
+        known = self.known
+        for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
+            window = a[i:k] + b[j:m]
+            if (aligned := known.get(window)) is None:
+                ids = array("I", window).tolist()
+                aligned = self.align(ids[: (k - i) // 4], [x - SECOND for x in ids[(k - i) // 4:]])
+                if len(ids) <= MEMORY_TOKENS:
+                    known[window] = aligned
+            found.append(aligned)
+        return found
 
 
 def align_tokens(docs: DataFrame, first_path: str, second_path: str) -> DataFrame:
@@ -116,7 +126,7 @@ def align_tokens(docs: DataFrame, first_path: str, second_path: str) -> DataFram
                     continue
                 a = encode(" " + text)
                 found = windows.document(a, np.array(b))
-                links = np.concatenate([w[2] for w in found])
+                links = np.frombuffer(b"".join([w[2] for w in found]), np.int64)
                 pairs, times = np.unique(links, return_counts=True)
                 groups = ";".join([w[0] for w in found])
                 rows.append((i, len(a), len(b), sum(w[1] for w in found), len(links), groups, pairs, times))
