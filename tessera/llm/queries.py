@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality_classifier, quality_rules, token_alignment, token_counts, warc
+from tessera.llm import decontamination, html_extraction, licenses, near_duplicates, packing, page_layouts, personal_data, quality_classifier, quality_rules, token_alignment, token_counts, warc
 from tessera.session import read_table, work_dir
 
 #: The vocabulary file, in the folder that TOKENIZER_DIR names.
@@ -83,3 +83,9 @@ def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     aligned = token_alignment.align_tokens(read_table(spark, sf_dir, "documents"), vocabulary_path(), vocabulary_path(PIECES))
     digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
     return token_alignment.score_links(aligned.withColumn("groups", digest)).withColumnRenamed("groups", "groups_sha256")
+
+
+def page_texts(spark: SparkSession, sf_dir: str, training_pages: int = 800) -> DataFrame:
+    """Main text of every web page, by a model trained on labelled pages of many layouts."""
+    model = html_extraction.train(page_layouts.labelled_pages(training_pages))
+    return html_extraction.extract_text(read_table(spark, sf_dir, "pages"), model).withColumn("n_chars", F.length("text").cast("long"))
