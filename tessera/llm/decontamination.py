@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import Workspace, salted_join, small_or_not
+from tessera.llm.tables import Workspace, small_or_not
 from tessera.llm.textbatch import LOWER, Texts, mix, slices
 
 #: Units of measure, in lower case; one counts as a unit only after a number.
@@ -48,8 +48,8 @@ def canonical(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     accented = np.concatenate([[False], data[:-1] == 195])[: len(data)] & (data >= 128) & (data <= 158) & (data != 151)
     owner, own = texts.owner(at), texts.hashes(LOWER[data] + 32 * accented.astype(np.uint8), at, end)
     first = np.diff(owner, prepend=-1) != 0
-    marks = np.concatenate([[0], np.cumsum(_MARK[data])])
-    inside = ~first & (marks[at] == marks[np.concatenate([[0], end[:-1]])[: len(at)]])
+    marks = np.flatnonzero(_MARK[data])
+    inside = ~first & (np.searchsorted(marks, at) == np.searchsorted(marks, np.concatenate([[0], end[:-1]])[: len(at)]))
     after_number = ~first & np.concatenate([[False], number[:-1]])[: len(at)]
     units = " ".join(UNITS).encode()
     known = Texts(np.frombuffer(units, np.uint8), np.array([0, len(units)]))
@@ -86,7 +86,8 @@ def _windows(id_name: str, length: int, least: int, passes: np.ndarray | None =
         for batch in batches:
             for i, texts in slices(batch.column("text")):
                 owner, template, own = canonical(texts)
-                known = lambda key: passes[key >> np.uint64(64 - FILTER_BITS)]
+                bit = lambda key: key >> np.uint64(64 - FILTER_BITS)
+                known = lambda key: (passes[bit(key) >> np.uint64(3)] >> (bit(key) & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
                 def listed(at: np.ndarray, key: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
                     place = at - np.searchsorted(owner, owner[at])
@@ -159,11 +160,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 8, share: fl
     short = [r["size"] for r in items.select(F.size("item_slots").alias("size")).where(F.col("size") < length).distinct().collect()]  # fewer than length
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passes = np.unpackbits(np.frombuffer(sent.value, np.uint8), bitorder="little").astype(bool)
+        passes = np.frombuffer(sent.value, np.uint8)
         return _windows("doc_id", length, length // 2, passes, short)[0](batches)
 
     found = docs.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null").mapInArrow(filtered, schema.replace("item_id", "doc_id"))
-    found = salted_join(space.keep(found), small_or_not(items), "window", F.struct("doc_id", "place"))
+    found = space.keep(found).join(small_or_not(items), "window")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda s: s["item_slots"] != 0)
     aligned = found.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))

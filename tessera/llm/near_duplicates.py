@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.tables import Workspace, salted_join, small_or_not
+from tessera.llm.tables import Workspace, small_or_not
 from tessera.llm.textbatch import mix, shingles, slices
 
 #: Slots of a signature. A prime, so that start + step * j visits every slot once.
@@ -90,7 +89,9 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 def _links_in_block(percent: int):
     """Compare a block's queries with its other sets; one link for each query and component met."""
 
-    def run(block: pd.DataFrame) -> pd.DataFrame:
+    def run(block):
+        import pandas as pd
+
         nodes, comps, sizes = block["node"].to_numpy(), block["component"].to_numpy(), block["items"].map(len).to_numpy()
         if not len(nodes):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
@@ -111,7 +112,7 @@ def _links_in_block(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: int = 3) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of at least
     ``percent`` / 100, directly or through other documents.
 
@@ -123,7 +124,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
 
     1. Equal sets fall together by a grouped aggregation; their smallest id stands for them.
     2. Signatures are cut into bands of ``rows`` slots, and sets that share a band meet in a bucket.
-       With 24 bands of 4, a pair at similarity 0.8 is missed three times in a million.
+       With 32 bands of 3, about one pair in ten thousand million at similarity 0.8 shares none.
     3. In each bucket all sets are compared with one hub, the set that meets most others. Links are
        confirmed on the full sets and joined by union-find, so a group of any size costs one
        comparison per member instead of one per pair.
@@ -139,18 +140,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
     classes = space.keep(full.groupBy(identity.alias("set")).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
     banded = space.keep(classes.select("node", F.explode("bands").alias("bucket")))
     buckets = space.keep(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
-    members = space.keep(salted_join(banded, buckets, "bucket", F.col("node")))
+    members = space.keep(banded.join(buckets, "bucket"))
     met = space.keep(members.groupBy("node").agg(F.sum("n").alias("met")))
     members = space.keep(members.join(met, "node"))
     hubs = members.groupBy("bucket").agg((-F.max(F.struct("met", (-F.col("node")).alias("node")))["node"]).alias("hub"))
-    starred = space.keep(salted_join(members.select("bucket", "node", "n"), hubs, "bucket", F.col("node")))
+    starred = space.keep(members.select("bucket", "node", "n").join(hubs, "bucket"))
     texts = docs.withColumnRenamed("doc_id", "node").join(small_or_not(met.select("node")), "node", "left_semi")
     sets = space.keep(_sets(texts, words).dropDuplicates(["node"]))
 
     # A hub's set is sent once for every HUB_SHARE sets that are compared with it.
     pairs = space.keep(starred.where("node <> hub").select("node", "hub").distinct())
     shares = space.keep(pairs.groupBy("hub").agg(F.ceil(F.count("*") / HUB_SHARE).cast("int").alias("shares")))
-    pairs = salted_join(pairs, shares, "hub", F.col("node")).select("node", "hub", F.pmod(F.xxhash64("node"), F.col("shares")).cast("int").alias("share"))
+    pairs = pairs.join(shares, "hub").select("node", "hub", F.pmod(F.xxhash64("node"), F.col("shares")).cast("int").alias("share"))
     hub_sets = sets.withColumnRenamed("node", "hub").join(shares, "hub").select("hub", "items", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
     near = pairs.join(sets.withColumnRenamed("items", "own"), "node").join(hub_sets, ["hub", "share"])
     common = F.size(F.array_intersect("own", "items"))
@@ -161,13 +162,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
     # What is left: sets in a bucket of three or more that the hub's group didn't take in.
     named = space.keep(sets.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
     apart = starred.where("n > 2").select("node", "hub").distinct().join(named, "node")
-    apart = salted_join(apart, named.select(F.col("node").alias("hub"), F.col("component").alias("group")), "hub", F.col("node"))
+    apart = apart.join(named.select(F.col("node").alias("hub"), F.col("component").alias("group")), "hub")
     apart = space.keep(apart.where("component <> group").select("group", "node", "component").distinct())
     around = apart.select("group").distinct()
-    around = salted_join(named.withColumn("group", F.col("component")), around, "group", F.col("node")).select("group", "node", "component")
+    around = named.withColumn("group", F.col("component")).join(around, "group").select("group", "node", "component")
     crowd = space.keep(apart.withColumn("query", F.lit(True)).unionByName(around.withColumn("query", F.lit(False))))
     sizes = crowd.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.ceil(F.sum(F.col("query").cast("int")) / BLOCK).cast("int").alias("parts"))
-    dealt = salted_join(crowd, sizes, "group", F.col("node"))
+    dealt = crowd.join(sizes, "group")
     part, block = (F.pmod(F.xxhash64("node", F.lit(k)), F.col(n)).cast("int") for k, n in enumerate(("parts", "blocks")))
     asked = dealt.where("query").withColumn("part", part).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     held = dealt.withColumn("query", F.lit(False)).withColumn("block", block).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -175,11 +176,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
     more = both.join(sets, "node").groupBy("group", "part", "block").applyInPandas(_links_in_block(percent), "a long, b long")
     more = space.keep(more)
     if more.take(1):
-        found = space.keep(connected_components(space, links.unionByName(more)))
+        stars = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        found = space.keep(connected_components(space, stars.unionByName(more)))
 
     named = classes.select("set", "node").join(found, "node", "left").select("set", F.coalesce("component", "node").alias("component"))
     named = space.keep(named)
-    out = salted_join(signed.select("doc_id", "n_shingles", identity.alias("set")), named, "set", F.col("doc_id"), "left")
+    out = signed.select("doc_id", "n_shingles", identity.alias("set")).join(named, "set", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), component)
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))

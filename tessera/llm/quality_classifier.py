@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.quality_rules import N_CLASSES, _CLASSES, _LETTERS
-from tessera.llm.tables import Workspace, salted_join, small_or_not
+from tessera.llm.tables import Workspace, small_or_not
 from tessera.llm.textbatch import LOWER, WHITE_SPACE, Texts, slices
 
 #: Features are dealt to 2**BITS places of a table, whose size is thus fixed.
@@ -159,6 +159,6 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
     by_host, by_path = _strength(hosts, mean), _strength(paths, mean)
     hosts = hosts.select("host", ((F.col("sum") + by_host * mean) / (F.col("n") + by_host)).alias("above"))
     sites = paths.join(hosts, "host").select(F.struct("host", "path").alias("site"), held((F.col("sum") + by_path * F.col("above")) / (F.col("n") + by_path)).alias("site_prior"))
-    out = salted_join(rows.withColumn("site", F.struct("host", "path")), small_or_not(space.keep(sites)), "site", F.col("doc_id"))
+    out = rows.withColumn("site", F.struct("host", "path")).join(small_or_not(space.keep(sites)), "site")
     out = out.withColumn("p_good", logistic(F.col("evidence") + _logit(F.col("site_prior"))))
     return out.select("doc_id", "evidence", "site_prior", "p_good", (F.col("p_good") >= threshold).alias("kept"))

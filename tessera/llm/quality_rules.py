@@ -63,8 +63,7 @@ def measure(texts: Texts, common: np.ndarray) -> dict[str, np.ndarray]:
     n_words = np.bincount(owner, minlength=n)
 
     lines_at, lines_end = texts.runs(data != 10)
-    solid = np.concatenate([[0], np.cumsum(~space)])
-    full = solid[lines_end] > solid[lines_at]
+    full = np.searchsorted(ends, lines_at, "right") < np.searchsorted(starts, lines_end)  # it has a word
     line_owner = texts.owner(lines_at[full])
     later, _ = _again(line_owner, texts.hashes(data, lines_at[full], lines_end[full]))
 
@@ -81,11 +80,10 @@ def measure(texts: Texts, common: np.ndarray) -> dict[str, np.ndarray]:
     plain, plain_owner = texts.hashes(LOWER[data], at, end), texts.owner(at)
     place = np.minimum(np.searchsorted(common, plain), len(common) - 1)
     place = np.where(common[place] == plain, place, len(common))
-    byte_owner = np.repeat(np.arange(n), np.diff(texts.at))
     return {
         "n_words": n_words, "word_chars": texts.count(starts_char & ~space), "n_symbols": texts.count(_SYMBOLS[data]),
         "n_dup_lines": np.bincount(line_owner[later], minlength=n), "n_repeat_words": np.bincount(owner[covered], minlength=n),
-        "chars": np.bincount(byte_owner * N_CLASSES + _CLASSES[data], minlength=n * N_CLASSES).reshape(n, -1)[:, :-1],
+        "chars": texts.tally(_CLASSES, N_CLASSES)[:, :-1],
         "common": np.bincount(plain_owner * (len(common) + 1) + place, minlength=n * (len(common) + 1)).reshape(n, -1),
     }
 

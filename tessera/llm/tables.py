@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import work_dir
 
 #: A side of a join is sent whole to every task only if it was counted to be at most this long.
-SMALL_ROWS = 500_000
+SMALL_ROWS = 100_000
 
 
 class Workspace:
@@ -30,14 +30,3 @@ class Workspace:
 def small_or_not(df: DataFrame) -> DataFrame:
     """Ask for a broadcast where the table, already written, proves to be short."""
     return F.broadcast(df) if df.count() <= SMALL_ROWS else df
-
-
-def salted_join(left: DataFrame, right: DataFrame, key: str, spread: Column, how: str = "inner", salts: int = 16) -> DataFrame:
-    """Join on ``key`` with the left rows of one key dealt to ``salts`` tasks.
-
-    ``right`` has few rows for each key and is repeated for every salt. ``spread`` is what the left
-    rows of a key are told apart by.
-    """
-    left = left.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return left.join(right, [key, "_salt"], how).drop("_salt")

@@ -9,12 +9,14 @@ one in a billion even for texts of a million words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-#: Texts are worked through in slices of about this many bytes; a longer text is a slice alone.
-SLICE_BYTES = 1 << 20
+#: Texts are worked through in slices of about this many bytes; a longer text is a slice alone. What
+#: needs many bytes of memory for each byte of text is done in parts of this size even then.
+SLICE_BYTES = 1 << 18
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -27,17 +29,14 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-class _Powers:
-    """Powers of an odd number and of its inverse modulo 2**64, as far as they were needed."""
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
-    up = down = np.ones(1, np.uint64)
 
-    @classmethod
-    def get(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            make = lambda b: np.concatenate([[np.uint64(1)], np.cumprod(np.full(n, b, np.uint64))])
-            cls.up, cls.down = make(_BASE), make(pow(_BASE, -1, 1 << 64))
-        return cls.up, cls.down
+@lru_cache(1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse modulo 2**64, for one part of a slice."""
+    make = lambda b: np.concatenate([[np.uint64(1)], np.cumprod(np.full(SLICE_BYTES, b, np.uint64))])
+    return make(_BASE), make(_INVERSE)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -67,15 +66,35 @@ class Texts:
         return np.flatnonzero(starts), np.flatnonzero(ends)
 
     def hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each ``data[start:end]``."""
-        up, down = _Powers.get(len(data) + 1)
-        total = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[data] * up[: len(data)])])
-        return mix((total[ends] - total[starts]) * down[starts])
+        """A 64-bit hash of each ``data[start:end]``; both are in ascending order."""
+        (up, down), carried = _powers(), np.uint64(0)
+        at_start, at_end, back = (np.zeros(len(starts), np.uint64) for _ in range(3))
+        for part in range(0, len(data) + 1, SLICE_BYTES):
+            own = data[part: part + SLICE_BYTES]
+            here = _BYTE_VALUES[own]
+            here *= up[: len(own)]
+            here *= np.uint64(pow(_BASE, part, 1 << 64))
+            total = np.concatenate([[carried], here])
+            np.cumsum(total, out=total)
+            for places, out in ((starts, at_start), (ends, at_end)):
+                i, j = np.searchsorted(places, [part, part + SLICE_BYTES])
+                out[i:j] = total[places[i:j] - part]
+            i, j = np.searchsorted(starts, [part, part + SLICE_BYTES])
+            back[i:j] = down[starts[i:j] - part] * np.uint64(pow(_INVERSE, part, 1 << 64))
+            carried = total[-1]
+        return mix((at_end - at_start) * back)
 
     def count(self, marked: np.ndarray) -> np.ndarray:
         """How many marked bytes each text has."""
-        total = np.concatenate([[0], np.cumsum(marked)])
-        return total[self.at[1:]] - total[self.at[:-1]]
+        return np.array([np.count_nonzero(marked[i:j]) for i, j in zip(self.at, self.at[1:])], np.int64)
+
+    def tally(self, classes: np.ndarray, n: int) -> np.ndarray:
+        """How many bytes of each of ``n`` classes each text has; ``classes`` maps a byte to its class."""
+        out = np.zeros((self.n, n), np.int64)
+        for k, (i, j) in enumerate(zip(self.at, self.at[1:])):
+            for part in range(i, j, SLICE_BYTES):
+                out[k] += np.bincount(classes[self.data[part: min(part + SLICE_BYTES, j)]], minlength=n)
+        return out
 
 
 def slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, Texts]]:

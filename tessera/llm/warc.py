@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import Workspace, salted_join, small_or_not
+from tessera.llm.tables import Workspace, small_or_not
 
 _RECORDS = "record_id string, type string, date string, uri string, digest string, refers_to string, origin string, segment int, total long, block binary"
 _HEADERS = {"warc-record-id": "record_id", "warc-type": "type", "warc-date": "date", "warc-target-uri": "uri", "warc-payload-digest": "digest", "warc-refers-to": "refers_to", "warc-segment-origin-id": "origin", "warc-segment-number": "segment", "warc-segment-total-length": "total"}
@@ -57,7 +57,7 @@ def _named(space: Workspace, pages: DataFrame) -> DataFrame:
     copy = F.concat(F.sha1(F.encode("url", "utf-8")), F.sha1(F.encode("html", "utf-8")))
     shared = space.keep(pages.join(again, "page_id", "left_semi").dropDuplicates(["page_id", "url", "html"]).withColumn("copy", copy))
     first = space.keep(shared.groupBy("page_id").agg(F.min("copy").alias("first")))
-    shared = salted_join(shared, first, "page_id", F.col("copy")).withColumn("copy", F.when(F.col("copy") == F.col("first"), "").otherwise(F.col("copy")))
+    shared = shared.join(first, "page_id").withColumn("copy", F.when(F.col("copy") == F.col("first"), "").otherwise(F.col("copy")))
     return plain.join(again, "page_id", "left_anti").select(plain.columns).unionByName(shared.select(plain.columns))
 
 
@@ -77,7 +77,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_bytes: int
     pages = _named(space, pages).withColumn("digest", F.sha1(F.encode("html", "utf-8")))
     long_enough = F.octet_length("html") >= revisit_bytes
     stored = space.keep(pages.where(long_enough).groupBy("digest").agg(F.max(F.struct("page_id", "copy")).alias("stored"), F.count("*").alias("n")).where("n > 1").select("digest", F.col("stored.page_id").alias("stored_id"), F.col("stored.copy").alias("stored_copy")))
-    pages = salted_join(pages, stored, "digest", F.struct("page_id", "copy"), "left")
+    pages = pages.join(stored, "digest", "left")
     page_name = lambda page, copy: f"page:{page}/{copy}" if copy else f"page:{page}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

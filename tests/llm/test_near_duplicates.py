@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm import textbatch
+from tessera.llm.near_duplicates import band_keys, near_duplicates, super_minhash
 
 
 def brute(rows, words, percent):
@@ -60,3 +62,22 @@ def test_empty_table_repeated_rows_and_null_ids(spark):
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (9, "a b c d e f")]
     got = sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, schema)).collect()), key=str)
     assert got == sorted([(None, 2, None, True), (3, 2, 3, True), (3, 2, 3, True), (9, 2, 3, False)], key=str)
+
+
+def test_a_million_small_pairs_share_a_band():
+    rng = np.random.default_rng(8)
+    for _ in range(20):
+        large = rng.integers(0, 1 << 63, (50_000, 5), dtype=np.uint64)
+        keys = [band_keys(super_minhash(sets.ravel(), np.arange(len(sets) + 1) * sets.shape[1]), 3) for sets in (large, large[:, :4])]
+        assert (keys[0] == keys[1]).any(axis=1).all()
+
+
+def test_hashes_do_not_depend_on_the_part_size(monkeypatch):
+    data = np.random.default_rng(9).integers(0, 256, 5000).astype(np.uint8)
+    texts = textbatch.Texts(data, np.array([0, 1200, 1200, 5000]))
+    runs = texts.runs(data > 20)
+    whole, counts = texts.hashes(data, *runs), texts.tally(np.arange(256) % 3, 3)
+    monkeypatch.setattr(textbatch, "SLICE_BYTES", 64)
+    textbatch._powers.cache_clear()
+    assert (texts.hashes(data, *runs) == whole).all() and (texts.tally(np.arange(256) % 3, 3) == counts).all()
+    textbatch._powers.cache_clear()
