@@ -146,12 +146,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
     hubs = members.groupBy("bucket").agg((-F.max(F.struct("met", (-F.col("node")).alias("node")))["node"]).alias("hub"))
     starred = space.keep(members.select("bucket", "node", "n").join(hubs, "bucket"))
     texts = docs.withColumnRenamed("doc_id", "node").join(small_or_not(met.select("node")), "node", "left_semi")
-    sets = space.keep(_sets(texts, words).dropDuplicates(["node"]))
+    sets = space.keep(_sets(texts, words))
 
     # A hub's set is sent once for every HUB_SHARE sets that are compared with it.
-    pairs = space.keep(starred.where("node <> hub").select("node", "hub").distinct())
+    # Sets whose sizes alone rule out the similarity are not compared.
+    size = classes.select("node", F.col("set.n_shingles").alias("n"))
+    pairs = starred.where("node <> hub").select("node", "hub").distinct().join(size, "node").join(size.toDF("hub", "m"), "hub")
+    pairs = space.keep(pairs.where(100 * F.least("n", "m") >= percent * F.greatest("n", "m")).select("node", "hub"))
     shares = space.keep(pairs.groupBy("hub").agg(F.ceil(F.count("*") / HUB_SHARE).cast("int").alias("shares")))
-    pairs = pairs.join(shares, "hub").select("node", "hub", F.pmod(F.xxhash64("node"), F.col("shares")).cast("int").alias("share"))
+    # Written tables have a known size, so Spark can send a short one to the sets instead of moving the sets.
+    pairs = space.keep(pairs.join(shares, "hub").select("node", "hub", F.pmod(F.xxhash64("node"), F.col("shares")).cast("int").alias("share")))
     hub_sets = sets.withColumnRenamed("node", "hub").join(shares, "hub").select("hub", "items", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
     near = pairs.join(sets.withColumnRenamed("items", "own"), "node").join(hub_sets, ["hub", "share"])
     common = F.size(F.array_intersect("own", "items"))
@@ -160,10 +164,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
     found = space.keep(connected_components(space, links))
 
     # What is left: sets in a bucket of three or more that the hub's group didn't take in.
-    named = space.keep(sets.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
+    named = space.keep(met.select("node").join(size, "node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "n"))
     apart = starred.where("n > 2").select("node", "hub").distinct().join(named, "node")
+    sizes = named.groupBy(F.col("component").alias("group")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
     apart = apart.join(named.select(F.col("node").alias("hub"), F.col("component").alias("group")), "hub")
-    apart = space.keep(apart.where("component <> group").select("group", "node", "component").distinct())
+    apart = apart.where("component <> group").select("group", "node", "component", "n").distinct().join(sizes, "group")
+    apart = space.keep(apart.where((100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n"))).select("group", "node", "component"))
     around = apart.select("group").distinct()
     around = named.withColumn("group", F.col("component")).join(around, "group").select("group", "node", "component")
     crowd = space.keep(apart.withColumn("query", F.lit(True)).unionByName(around.withColumn("query", F.lit(False))))
@@ -172,7 +178,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
     part, block = (F.pmod(F.xxhash64("node", F.lit(k)), F.col(n)).cast("int") for k, n in enumerate(("parts", "blocks")))
     asked = dealt.where("query").withColumn("part", part).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     held = dealt.withColumn("query", F.lit(False)).withColumn("block", block).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    both = asked.unionByName(held).select("group", "part", "block", "node", "component", "query")
+    both = space.keep(asked.unionByName(held).select("group", "part", "block", "node", "component", "query"))
     more = both.join(sets, "node").groupBy("group", "part", "block").applyInPandas(_links_in_block(percent), "a long, b long")
     more = space.keep(more)
     if more.take(1):
