@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, folder of the data set) and works on all rows that the one before it
 kept. Their results are written as Parquet in the cluster's shared folder, so a stage never runs
 twice and lost executors cost no finished work.
+
+Documents without text go in the first stage; so do those too short to judge. Rows without an id are judged
+like any other. Of rows that repeat an id and text, the near-duplicate stage keeps one; the others treat each
+by itself. Extra columns pass through to the last stage, and an empty table stays empty.
 """
 
 from collections.abc import Callable
