@@ -154,10 +154,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
     pairs = starred.where("node <> hub").select("node", "hub").distinct().join(size, "node").join(size.toDF("hub", "m"), "hub")
     pairs = space.keep(pairs.where(100 * F.least("n", "m") >= percent * F.greatest("n", "m")).select("node", "hub"))
     shares = space.keep(pairs.groupBy("hub").agg(F.ceil(F.count("*") / HUB_SHARE).cast("int").alias("shares")))
-    # Written tables have a known size, so Spark can send a short one to the sets instead of moving the sets.
+    # A short table is sent to the sets, so that these stay in place.
     pairs = space.keep(pairs.join(shares, "hub").select("node", "hub", F.pmod(F.xxhash64("node"), F.col("shares")).cast("int").alias("share")))
-    hub_sets = sets.withColumnRenamed("node", "hub").join(shares, "hub").select("hub", "items", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
-    near = pairs.join(sets.withColumnRenamed("items", "own"), "node").join(hub_sets, ["hub", "share"])
+    hub_sets = sets.withColumnRenamed("node", "hub").join(small_or_not(shares), "hub").select("hub", "items", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    near = sets.withColumnRenamed("items", "own").join(small_or_not(pairs), "node").join(hub_sets, ["hub", "share"])
     common = F.size(F.array_intersect("own", "items"))
     near = near.where(100 * common >= percent * (F.size("own") + F.size("items") - common))
     links = space.keep(near.select(F.col("node").alias("a"), F.col("hub").alias("b")))
@@ -179,7 +179,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: in
     asked = dealt.where("query").withColumn("part", part).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     held = dealt.withColumn("query", F.lit(False)).withColumn("block", block).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     both = space.keep(asked.unionByName(held).select("group", "part", "block", "node", "component", "query"))
-    more = both.join(sets, "node").groupBy("group", "part", "block").applyInPandas(_links_in_block(percent), "a long, b long")
+    more = sets.join(small_or_not(both), "node").groupBy("group", "part", "block").applyInPandas(_links_in_block(percent), "a long, b long")
     more = space.keep(more)
     if more.take(1):
         stars = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
