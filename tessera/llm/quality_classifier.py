@@ -127,10 +127,10 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
 
     The text's evidence is how far a logistic regression on its features moves the log-odds that it is
     good (see :func:`fit`). Grouped aggregation then gives every
-    host the mean of its documents' probabilities, shrunk towards the mean of all, and every path
-    the same, shrunk towards its host; the fewer documents a site has, the more it leans on the level
-    above. How strongly is estimated from how much sites differ. The path's value is the document's
-    prior. Returns one row per input row: ``doc_id``, ``evidence``, ``site_prior``, ``p_good`` and ``kept``
+    host the sum of its documents' probabilities, and every path the same. A document's prior is the mean of
+    the others in its path, shrunk towards the mean of the others in its host, itself shrunk towards the mean
+    of all; the fewer documents a site has, the more it leans on the level above. How strongly is estimated
+    from how much sites differ. Returns one row per input row: ``doc_id``, ``evidence``, ``site_prior``, ``p_good`` and ``kept``
     (``p_good`` at least ``threshold``). Null hosts and paths are sites of their own; a null text is
     empty. Without labels of both kinds all documents get the same value and are kept.
     """
@@ -157,8 +157,10 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
     mean = paths.agg(F.sum("sum") / F.sum("n")).first()[0]
     mean = min(max(mean if mean is not None else prior, 1e-3), 1 - 1e-3)
     by_host, by_path = _strength(hosts, mean), _strength(paths, mean)
-    hosts = hosts.select("host", ((F.col("sum") + by_host * mean) / (F.col("n") + by_host)).alias("above"))
-    sites = paths.join(hosts, "host").select(F.struct("host", "path").alias("site"), held((F.col("sum") + by_path * F.col("above")) / (F.col("n") + by_path)).alias("site_prior"))
+    hosts = hosts.select("host", F.col("sum").alias("host_sum"), F.col("n").alias("host_n"))
+    sites = paths.join(hosts, "host").select(F.struct("host", "path").alias("site"), "sum", "n", "host_sum", "host_n")
     out = rows.withColumn("site", F.struct("host", "path")).join(small_or_not(space.keep(sites)), "site")
+    others = lambda total, n, strength, above: (F.col(total) - probability + strength * above) / (F.col(n) - 1 + strength)
+    out = out.withColumn("site_prior", held(others("sum", "n", by_path, others("host_sum", "host_n", by_host, mean))))
     out = out.withColumn("p_good", logistic(F.col("evidence") + _logit(F.col("site_prior"))))
     return out.select("doc_id", "evidence", "site_prior", "p_good", (F.col("p_good") >= threshold).alias("kept"))

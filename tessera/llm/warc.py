@@ -17,6 +17,8 @@ from tessera.llm.tables import Workspace, small_or_not
 _RECORDS = "record_id string, type string, date string, uri string, digest string, refers_to string, origin string, segment int, total long, block binary"
 _HEADERS = {"warc-record-id": "record_id", "warc-type": "type", "warc-date": "date", "warc-target-uri": "uri", "warc-payload-digest": "digest", "warc-refers-to": "refers_to", "warc-segment-origin-id": "origin", "warc-segment-number": "segment", "warc-segment-total-length": "total"}
 
+_RECORD_END = b"\r\n\r\n"
+
 
 def chunked(body: bytes, size: int) -> bytes:
     """Frame a body as HTTP chunks."""
@@ -62,7 +64,7 @@ def _named(space: Workspace, pages: DataFrame) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, revisit_bytes: int = 1000, segment_bytes: int = 1 << 20,
-                   chunk_bytes: int = 1 << 13, file_records: int = 5000) -> None:
+                   chunk_bytes: int = 1 << 13, archive_bytes: int = 1 << 27) -> None:
     """Write every page as a WARC record into compressed archives in a new folder.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. Among pages with equal
@@ -70,7 +72,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_bytes: int
     refer to it. Payloads are framed as HTTP chunks, and a block longer than ``segment_bytes`` is
     continued in further records. Null HTML is empty; a null or malformed url is left out or put on
     one line. Equal rows are written once; of different rows that share an id, all but one have a
-    record id that goes on after the page's, as in ``<urn:page:5/...>``. Every task writes its own archives.
+    record id that goes on after the page's, as in ``<urn:page:5/...>``. Every task writes its own archives,
+    and starts a new one after about ``archive_bytes`` bytes before compression.
     """
     space = Workspace(pages.sparkSession, "archives")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("url", "html")])
@@ -79,9 +82,11 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_bytes: int
     stored = space.keep(pages.where(long_enough).groupBy("digest").agg(F.max(F.struct("page_id", "copy")).alias("stored"), F.count("*").alias("n")).where("n > 1").select("digest", F.col("stored.page_id").alias("stored_id"), F.col("stored.copy").alias("stored_copy")))
     pages = pages.join(stored, "digest", "left")
     page_name = lambda page, copy: f"page:{page}/{copy}" if copy else f"page:{page}"
+    line_bytes = max(archive_bytes // 128, 1)  # records are handed to the writer in lines of about this size
+    line = lambda records: pa.RecordBatch.from_arrays([pa.array([_RECORD_END.join(records)], pa.binary())], ["record"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, n, ready = TaskContext.get().partitionId(), 0, []
+        task, n, ready, size = TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
             for row in map(dict, (zip(batch.schema.names, v) for v in zip(*(c for c in batch.columns)))):
                 page, copy, url, html, digest, stored_id, stored_copy = (row[k].as_py() for k in ("page_id", "copy", "url", "html", "digest", "stored_id", "stored_copy"))
@@ -98,50 +103,82 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_bytes: int
                     records = [_record(parts[0], WARC_Type="response", **own, WARC_Segment_Number=1 if len(parts) > 1 else None)]
                     for k, part in enumerate(parts[1:], start=2):
                         records.append(_record(part, WARC_Type="continuation", WARC_Record_ID=f"<urn:{name}:{k}>", WARC_Date=date, WARC_Segment_Origin_ID=f"<urn:{name}>", WARC_Segment_Number=k, WARC_Segment_Total_Length=len(block) if k == len(parts) else None))
-                ready += records
-                if len(ready) >= 100 or len(records) > 1:
-                    yield pa.RecordBatch.from_arrays([pa.array(ready, pa.binary())], ["record"])
-                    ready = []
+                for record in records:
+                    ready.append(record)
+                    size += len(record)
+                    if size >= line_bytes:
+                        yield line(ready)
+                        ready, size = [], 0
         if ready:
-            yield pa.RecordBatch.from_arrays([pa.array(ready, pa.binary())], ["record"])
+            yield line(ready)
 
     # A text file whose line end is the end of a WARC record; the writer passes the bytes through.
     lines = pages.mapInArrow(run, "record binary").select(F.col("record").cast("string").alias("value"))
-    lines.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", file_records).text(folder)
-
-
-def _unpacked(content: bytes) -> bytes:
-    """The bytes of an archive, compressed as a whole, record by record, or not at all."""
-    out = []
-    while content[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
-        out.append(member.decompress(content))
-        content = member.unused_data
-    return b"".join(out) if out else content
-
-
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all archives in a folder, continuation records included."""
+    lines.write.option("lineSep", _RECORD_END.decode()).option("compression", "gzip").option("maxRecordsPerFile", 128).text(folder)
+
+
+class _Unpacked(io.RawIOBase):
+    """The bytes of an archive compressed as a whole or record by record, up to where it was cut short."""
+
+    def __init__(self, content: bytes):
+        self.content, self.at, self.member, self.ready = memoryview(content), 0, None, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not self.ready and (self.member or self.content[self.at: self.at + 2] == b"\x1f\x8b"):
+            part = self.content[self.at: self.at + (1 << 14)]
+            if not part:
+                break
+            self.member = self.member or zlib.decompressobj(31)
+            self.ready = memoryview(self.member.decompress(part))
+            self.at += len(part) - len(self.member.unused_data)
+            if self.member.eof:
+                self.member = None
+        n = min(len(buffer), len(self.ready))
+        buffer[:n], self.ready = self.ready[:n], self.ready[n:]
+        return n
+
+
+def _records(content: bytes) -> Iterator[dict]:
+    """The whole records of an archive, unpacked one after the other."""
+    file = io.BufferedReader(_Unpacked(content), 1 << 16) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
+    while line := file.readline():
+        if not line.startswith(b"WARC/"):
+            continue  # the empty lines after a record
+        row, length = {}, None
+        while line := file.readline().strip():
+            key, _, value = line.decode("utf-8", "replace").partition(":")
+            if key.lower() == "content-length":
+                length = int(value)
+            elif name := _HEADERS.get(key.lower()):
+                row[name] = int(value) if name in ("segment", "total") else value.strip()
+        if length is None:  # cut short inside its headers
+            continue
+        row["block"] = file.read(length)
+        if len(row["block"]) == length:
+            yield row
+
+
+def read_records(spark: SparkSession, folder: str, batch_bytes: int = 1 << 23) -> DataFrame:
+    """The records of all archives in a folder, continuation records included.
+
+    A task holds one archive as it is stored and about ``batch_bytes`` of unpacked records. Of an archive that
+    was cut short, the records before the cut are returned.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(f.split()[0], {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}[f.split()[1]]) for f in _RECORDS.split(", ")])
         for batch in batches:
             for content in batch.column("content"):
-                file, rows = io.BytesIO(_unpacked(content.as_py())), []
-                while line := file.readline():
-                    if not line.startswith(b"WARC/"):
-                        continue  # the empty lines after a record
-                    row, length = dict.fromkeys(schema.names), 0
-                    while (line := file.readline().strip()):
-                        key, _, value = line.decode("utf-8", "replace").partition(":")
-                        if key.lower() == "content-length":
-                            length = int(value)
-                        elif name := _HEADERS.get(key.lower()):
-                            row[name] = int(value) if name in ("segment", "total") else value.strip()
-                    rows.append(row | {"block": file.read(length)})
-                    if len(rows) == 500:
+                rows, size = [], 0
+                for row in _records(content.as_py()):
+                    rows.append(row)
+                    size += len(row["block"]) + 500  # its headers
+                    if size >= batch_bytes:
                         yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows = []
+                        rows, size = [], 0
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 

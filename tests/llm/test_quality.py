@@ -58,3 +58,14 @@ def test_held_out_accuracy(spark):
     nothing = classify_quality(docs, labels.limit(0))
     assert nothing.where("kept").count() == 1500
     assert classify_quality(docs.limit(0), labels).count() == 0
+
+
+def test_a_document_does_not_count_in_its_own_prior(spark):
+    # Documents made up for this test; "bad" marks those of low quality.
+    rows = [(i, "plain words about gardens " + ("bad" if i % 2 else "fine"), f"s{i % 9}") for i in range(400)]
+    rows += [(1000, "bad", "alone"), (1001, "fine", "by itself")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "'en' lang")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(400)], "doc_id long, good int")
+    got = {r.doc_id: r for r in classify_quality(docs, labels).where("doc_id >= 1000").collect()}
+    assert got[1000].evidence < 0 < got[1001].evidence
+    assert abs(got[1000].site_prior - got[1001].site_prior) < 1e-9

@@ -1,6 +1,8 @@
 """Pages written to archives and read back; broken archives made up for the test."""
 
+import gzip
 import hashlib
+from pathlib import Path
 
 from tessera.llm.warc import chunked, read_archives, unchunked, write_archives
 
@@ -50,6 +52,23 @@ def test_missing_segments_and_broken_chunks(spark, tmp_path):
     assert got == {"b": (b"hello", True), "c": (None, False), "d": (None, False)}
 
 
+def test_archives_are_limited_by_bytes(spark, tmp_path):
+    folder = str(tmp_path / "w")
+    rows = [(i, "u", chr(97 + i % 26) * 20_000 + str(i)) for i in range(200)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), folder, "2024-03-01T00:00:00Z", archive_bytes=1_000_000)
+    sizes = [len(gzip.decompress(f.read_bytes())) for f in Path(folder).glob("*.gz")]
+    assert len(sizes) > 1 and max(sizes) < 128 * (1_000_000 // 128 + 21_000)
+    assert sorted(bytes(r.payload).decode() for r in read_archives(spark, folder).collect()) == sorted(r[2] for r in rows)
+
+
+def test_an_archive_cut_short_gives_the_records_before_the_cut(spark, tmp_path):
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: %d\r\nContent-Length: 24\r\n\r\nHTTP/1.1 200 OK\r\n\r\nhello\r\n\r\n"
+    (tmp_path / "plain.warc").write_bytes(record % 1 + (record % 2)[:-9])
+    (tmp_path / "headers.warc").write_bytes((record % 6)[:40])
+    (tmp_path / "by-record.warc.gz").write_bytes(gzip.compress(record % 3) + gzip.compress(record % 4) + gzip.compress(record % 5)[:-30])
+    assert {r.record_id: bytes(r.payload) for r in read_archives(spark, str(tmp_path)).collect()} == dict.fromkeys("134", b"hello")
+
+
 def test_chunks():
     for n in (0, 1, 7, 8, 50):
         assert unchunked(chunked(b"x" * n, 7)) == b"x" * n
