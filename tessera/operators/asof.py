@@ -14,8 +14,8 @@ many right rows offers each left row only the few intervals of its own bucket. A
 splits a key whose left rows crowd one partition, because the right side of an outer join can be
 replicated.
 
-:func:`asof_join_cogrouped` is the function form: both sides are grouped by key and time bucket, and
-each pair of groups is merged with pandas inside one task. A bucket also gets the right row that is
+:func:`asof_join_cogrouped` is the function form: the keys' time buckets are dealt to groups, and each
+group of both sides is merged with pandas inside one task. A bucket also gets the right row that is
 in force when it starts.
 """
 
@@ -78,11 +78,12 @@ def validity_intervals(right: DataFrame, key: str, time: str, tie_break: str, co
 
 
 def asof_join_cogrouped(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
-                        tie_break: str, right_columns, schema: StructType, bucket_width: float) -> DataFrame:
-    """The same join as :func:`asof_join`, computed per key and bucket by a pandas function on both groups.
+                        tie_break: str, right_columns, schema: StructType, bucket_width: float, group_rows: int = 100_000) -> DataFrame:
+    """The same join as :func:`asof_join`, computed by a pandas function on groups of both sides.
 
-    Groups arrive unsorted, so each side is sorted inside the function. The right columns are
-    renamed apart before merging so that a right column sharing a left name stays separate.
+    A group holds the rows of many keys and buckets, about ``group_rows`` of the left side, so that one call
+    serves many small keys; one key's bucket is never split. Groups arrive unsorted: one search over
+    (key, time) finds every left row's partner.
     """
     right_cols = list(right_columns)
     left_cols = list(left.columns)
@@ -107,18 +108,17 @@ def asof_join_cogrouped(left: DataFrame, right: DataFrame, key: str, left_time:
 
         if lpdf.empty:
             return pd.DataFrame({n: pd.Series(dtype="object") for n in out_names})
-        # Right rows in (time, tie-break) order; the last row of each time is the one that counts.
-        r = rpdf.sort_values([right_time, tie_break], kind="mergesort", na_position="first")
-        rt = r[right_time].to_numpy(dtype="int64")
-        last = np.ones(len(rt), dtype=bool)
-        if len(rt):
-            last[:-1] = rt[1:] != rt[:-1]
-        r = r[last]
-        rt = rt[last]
-        lt = lpdf[left_time].to_numpy(dtype="int64")
-        pos = np.searchsorted(rt, lt, side="right") - 1
-        unmatched = pos < 0
-        take = np.where(unmatched, 0, pos)
+        # Keys and times as small numbers, so that one number orders a row by both.
+        keys, _ = pd.factorize(pd.concat([rpdf[key], lpdf[key]], ignore_index=True))
+        _, times = np.unique(np.concatenate([rpdf[right_time].to_numpy("int64"), lpdf[left_time].to_numpy("int64")]), return_inverse=True)
+        place = keys * (times.max() + 1) + times
+        order = np.argsort(place[:len(rpdf)], kind="stable")
+        r, lt = rpdf.iloc[order], lpdf[left_time]
+        pos = np.searchsorted(place[order], place[len(rpdf):], side="right") - 1
+        take = np.maximum(pos, 0)
+        unmatched = (pos < 0) | (keys[len(rpdf):] < 0)
+        if len(r):
+            unmatched |= keys[order][take] != keys[len(rpdf):]
         out = {}
         for c in left_cols:
             col = lpdf[c]
@@ -138,4 +138,5 @@ def asof_join_cogrouped(left: DataFrame, right: DataFrame, key: str, left_time:
     intervals = validity_intervals(right, key, right_time, tie_break, others).withColumnRenamed("from_time", right_time)
     right = _by_bucket(intervals, left, left_time, right_time, "to_time", bucket_width).drop("to_time")
     left = left.withColumn("__bucket", F.floor(F.col(left_time) / F.lit(bucket_width)))
-    return left.groupBy(key, "__bucket").cogroup(right.groupBy(key, "__bucket")).applyInPandas(merge, schema)
+    group = F.pmod(F.xxhash64(key, "__bucket"), F.lit(left.count() // group_rows + 1)).alias("__group")
+    return left.groupBy(group).cogroup(right.groupBy(group)).applyInPandas(merge, schema)

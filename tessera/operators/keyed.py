@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.session import path_exists
-from tessera.sources.catalog import escape_partition_value
+from tessera.sources.catalog import LONG_VALUES, escape_partition_value, fit_folder_names, whole_values
 
 _WIN = "__winner"
 
@@ -257,9 +257,9 @@ def _read_partitions(spark: SparkSession, path: str, spec: KeySpec, schema: Stru
         suffix = _partition_dir(spec, values)
         paths.append(f"{snapshot_location(path, version)}/{suffix}" if suffix else snapshot_location(path, version))
     fields = [f for f in schema.fields if f.name not in spec.partition_fields]
-    with_version = StructType(fields + [StructField("v", LongType())] + [schema[p] for p in spec.partition_fields])
+    with_version = StructType(fields + [LONG_VALUES, StructField("v", LongType())] + [schema[p] for p in spec.partition_fields])
     rows = spark.read.schema(with_version).option("basePath", path).parquet(*paths)
-    return with_empty_text(rows, spec.partition_fields).select(*schema.fieldNames())
+    return whole_values(rows, spec.partition_fields).select(*schema.fieldNames())
 
 
 def cow_read(spark: SparkSession, path: str) -> DataFrame:
@@ -297,7 +297,7 @@ def _commit_partitions(spark: SparkSession, path: str, spec: KeySpec, commit: in
                        previous, touched) -> None:
     """Write ``rows`` (the new content of the ``touched`` partitions) as commit ``commit``.
 
-    The new manifest keeps every untouched partition of ``previous`` where it was and points the
+    Partitions are named as their folders are (see ``fit_folder_names``). The new manifest keeps every untouched partition of ``previous`` where it was and points the
     touched ones that still hold rows at the new folder; touched partitions left empty drop out.
     """
     log = commit_log(spark, path)
@@ -306,7 +306,7 @@ def _commit_partitions(spark: SparkSession, path: str, spec: KeySpec, commit: in
         version += 1
     location = snapshot_location(path, version)
     if spec.partition_fields:
-        balanced(rows, spec).write.partitionBy(*spec.partition_fields).parquet(location)
+        balanced(fit_folder_names(rows, spec.partition_fields), spec).write.partitionBy(*spec.partition_fields).parquet(location)
         written = spark.read.schema(_stored_schema(rows, spec)).option("basePath", location).parquet(location)
         # One row per partition folder just written (partition values come from the folder names).
         written = with_empty_text(written, spec.partition_fields)
@@ -333,7 +333,7 @@ def _touched_partitions(spark: SparkSession, path: str, spec: KeySpec, changed:
         living = current.join(keys, list(spec.record_key), "left_semi").select(*spec.partition_fields)
         parts = living if parts is None else parts.unionByName(living)
     # Bounded by the number of partitions of the table.
-    return [tuple(r) for r in parts.distinct().collect()]
+    return [tuple(r) for r in fit_folder_names(parts, spec.partition_fields).select(*spec.partition_fields).distinct().collect()]
 
 
 def cow_apply(spark: SparkSession, path: str, batches: DataFrame, spec: KeySpec,

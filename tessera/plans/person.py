@@ -233,17 +233,17 @@ def person_partition_glob(spark: SparkSession, sf_dir: str, country: str = "Norl
     """Store the table in country/city folders, then read one country's folders by pattern."""
     path, _ = build_table(spark, batches(spark, sf_dir), PERSON, "person-glob")
     stored = work_dir(spark, "person-folders")
-    keyed.cow_read(spark, path).write.partitionBy("country", "city").parquet(stored)
+    catalog.fit_folder_names(keyed.cow_read(spark, path), PERSON.partition_fields).write.partitionBy("country", "city").parquet(stored)
     pattern = f"country={catalog.escape_partition_value(country)}/*"
     schema = StructType([
         StructField("id", LongType()), StructField("name", StringType()), StructField("age", LongType()),
-        StructField("ts", LongType()), StructField("commit", LongType()),
+        StructField("ts", LongType()), StructField("commit", LongType()), catalog.LONG_VALUES,
         StructField("country", StringType()), StructField("city", StringType())])
     if files.matches(spark, f"{stored}/{pattern}"):
         df = spark.read.schema(schema).option("basePath", stored).parquet(f"{stored}/{pattern}")
     else:  # nobody lives there
         df = spark.createDataFrame([], schema)
-    df = keyed.with_empty_text(df, PERSON.partition_fields)
+    df = catalog.whole_values(df, PERSON.partition_fields)
     return df.select("id", "country", "city", "name", "age", "ts", "commit")
 
 

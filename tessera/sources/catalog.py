@@ -8,10 +8,12 @@ over existing folders stay empty until their partitions are registered, which
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Characters Spark escapes as %XX in partition folder names (besides control characters).
 PARTITION_ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
@@ -28,6 +30,31 @@ def escape_partition_value(value: str) -> str:
     return "".join(out)
 
 
+#: Holds the partition values of a row if one of them is too long for a folder name, else NULL.
+LONG_VALUES = StructField("_long_partition_values", ArrayType(StringType()))
+
+#: A folder name has at most 255 bytes, and escaping makes three bytes of one.
+FOLDER_TEXT_BYTES = 64
+
+
+def fit_folder_names(rows: DataFrame, names) -> DataFrame:
+    """Put a hash in place of text in the partition columns that is too long to name a folder.
+
+    The text itself goes to the column ``LONG_VALUES``; :func:`whole_values` puts it back after a read.
+    """
+    text = [n for n in names if rows.schema[n].dataType == StringType()]
+    too_long = {n: F.octet_length(n) > FOLDER_TEXT_BYTES for n in text}
+    kept = F.when(reduce(or_, too_long.values(), F.lit(False)), F.array(*[F.col(n).cast("string") for n in names]))
+    return rows.withColumns({LONG_VALUES.name: kept.cast(LONG_VALUES.dataType)} | {
+        n: F.when(long, F.concat(F.lit("sha256-"), F.sha2(n, 256))).otherwise(F.col(n)) for n, long in too_long.items()})
+
+
+def whole_values(rows: DataFrame, names) -> DataFrame:
+    """The text of the partition columns as it was written; a folder's NULL was empty text."""
+    return rows.withColumns({n: F.coalesce(F.get(LONG_VALUES.name, F.lit(i)), n, F.lit("")) for i, n in enumerate(names)
+                             if rows.schema[n].dataType == StringType()}).drop(LONG_VALUES.name)
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -74,8 +101,8 @@ def publish_snapshot(spark: SparkSession, database: str, name: str, location: st
 
     ``partitions`` lists (partition values, folder) pairs. They are registered in a new external
     table of their own, and then the view ``name`` is pointed at it in one statement, so a reader
-    finds the old snapshot or the new one, whole. The catalog holds empty text as NULL; the view
-    turns it back. Returns the new table's name; pass it as ``replaces`` next time to forget it.
+    finds the old snapshot or the new one, whole. The catalog holds empty text as NULL and long text as a
+    hash (see :func:`fit_folder_names`); the view turns both back. Returns the new table's name; pass it as ``replaces`` next time to forget it.
     """
     ensure_database(spark, database)
     table = f"{name}_{uuid.uuid4().hex[:12]}"
@@ -83,7 +110,7 @@ def publish_snapshot(spark: SparkSession, database: str, name: str, location: st
     data = [f for f in schema.fields if f.name not in partition_fields]
     parts = [schema[p] for p in partition_fields]
     spark.sql(
-        f"CREATE TABLE {qualified} ({_ddl(StructType(data + parts))}) USING parquet "
+        f"CREATE TABLE {qualified} ({_ddl(StructType([*data, LONG_VALUES, *parts]))}) USING parquet "
         f"PARTITIONED BY ({', '.join(_quote(p) for p in partition_fields)}) LOCATION {_literal(location)}"
     )
     specs = []
@@ -92,8 +119,8 @@ def publish_snapshot(spark: SparkSession, database: str, name: str, location: st
         specs.append(f"PARTITION ({assignment}) LOCATION {_literal(folder)}")
     for start in range(0, len(specs), 500):
         spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {' '.join(specs[start:start + 500])}")
-    text = {f.name for f in parts if f.dataType == StringType()}
-    columns = [f"coalesce({_quote(c)}, '') AS {_quote(c)}" if c in text else _quote(c) for c in schema.fieldNames()]
+    text = {f.name: i for i, f in enumerate(parts) if f.dataType == StringType()}
+    columns = [f"coalesce(get({LONG_VALUES.name}, {text[c]}), {_quote(c)}, '') AS {_quote(c)}" if c in text else _quote(c) for c in schema.fieldNames()]
     _replace_view(spark, database, name, f"SELECT {', '.join(columns)} FROM {qualified}")
     if replaces:
         drop_external_table(spark, database, replaces)
