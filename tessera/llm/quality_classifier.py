@@ -52,29 +52,36 @@ def _logistic_regression(x: np.ndarray, good: np.ndarray, ridge: float = 1.0) ->
     return weights
 
 
+def _found(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The features in a batch's column ``found`` as (row, place)."""
+    found = batch.column("found")
+    return np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy())), found.flatten().to_numpy()
+
+
 def fit(docs: DataFrame, labels: DataFrame, min_z: float = 4.0, n_features: int = 500, sample: int = 20_000) -> tuple[np.ndarray, float, float]:
     """Learn what tells good documents from bad: a weight for every feature, a constant, and the
     share of good documents.
 
-    One grouped aggregation counts every feature over all labelled documents. The ``n_features`` whose
+    ``docs`` has ``doc_id`` and ``found``, the places of a document's features. One grouped aggregation counts
+    every feature over all labelled documents. The ``n_features`` whose
     shares of good and bad documents differ most, and by at least ``min_z`` standard errors, go into a
     logistic regression over at most ``sample`` labelled documents, those with the smallest hashed ids.
+    Where labels of one document differ, the lowest counts.
     """
-    known = labels.selectExpr("cast(doc_id as long) doc_id", "good").where("good is not null").dropDuplicates(["doc_id"])
-    known = docs.select("doc_id", "text").join(small_or_not(known), "doc_id")
+    known = labels.selectExpr("cast(doc_id as long) doc_id", "good").where("good is not null and doc_id is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
+    docs = docs.select("doc_id", "found")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, docs_ = np.zeros((2, 1 << BITS), np.int64), np.zeros(2, np.int64)
         for batch in batches:
             good = np.array(batch.column("good").to_pylist(), np.int64)
             docs_ += np.bincount(good, minlength=2)
-            for i, texts in slices(batch.column("text")):
-                owner, place = features(texts)
-                np.add.at(counts, (good[i: i + texts.n][owner], place), 1)
+            owner, place = _found(batch)
+            np.add.at(counts, (good[owner], place), 1)
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), *(pa.array(np.append(counts[k, seen], docs_[k])) for k in (0, 1))], ["place", "bad", "good"])
 
-    rows = known.select("text", "good").mapInArrow(count, "place long, bad long, good long").groupBy("place").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    rows = docs.join(small_or_not(known), "doc_id").select("found", "good").mapInArrow(count, "place long, bad long, good long").groupBy("place").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     table = rows.toPandas().set_index("place")  # at most 2**BITS + 1 rows
     weights = np.zeros(1 << BITS)
     if -1 not in table.index or not table.loc[-1].all():
@@ -90,14 +97,13 @@ def fit(docs: DataFrame, labels: DataFrame, min_z: float = 4.0, n_features: int
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, texts in slices(batch.column("text")):
-                owner, place = features(texts)
-                told = np.isin(place, places)
-                at = np.searchsorted(owner[told], np.arange(texts.n + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column("good").slice(i, texts.n), pa.ListArray.from_arrays(pa.array(at), pa.array(np.searchsorted(places, place[told])))], ["good", "found"])
+            owner, place = _found(batch)
+            told = np.isin(place, places)
+            at = np.searchsorted(owner[told], np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("good"), pa.ListArray.from_arrays(pa.array(at), pa.array(np.searchsorted(places, place[told])))], ["good", "found"])
 
-    chosen = small_or_not(labels.selectExpr("cast(doc_id as long) doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(sample))
-    seen = known.join(chosen, "doc_id").select("text", "good").mapInArrow(pick, "good int, found array<long>").toPandas()  # at most ``sample`` rows
+    chosen = small_or_not(known.orderBy(F.xxhash64("doc_id")).limit(sample))
+    seen = docs.join(chosen, "doc_id").select("found", "good").mapInArrow(pick, "good int, found array<long>").toPandas()  # at most ``sample`` documents
     x = np.zeros((len(seen), len(places) + 1))
     x[:, -1] = 1
     x[np.repeat(np.arange(len(seen)), seen["found"].map(len)), np.concatenate([*seen["found"], np.zeros(0)]).astype(int)] = 1
@@ -137,18 +143,28 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
     spark = docs.sparkSession
     space = Workspace(spark, "quality")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(k) for c, k in ((host, "host"), (path, "path"))])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, texts in slices(batch.column("text")):
+                owner, place = features(texts)
+                at = np.searchsorted(owner, np.arange(texts.n + 1)).astype(np.int32)
+                found = pa.ListArray.from_arrays(pa.array(at), pa.array(place.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, texts.n) for c in ("doc_id", "host", "path")), found], ["doc_id", "host", "path", "found"])
+
+    # The texts are read once; what follows works on their features, which are much smaller.
+    docs = space.keep(docs.mapInArrow(read, "doc_id long, host string, path string, found array<int>"))
     weights, constant, prior = fit(docs, labels)
     constant -= float(np.log(prior / (1 - prior)))
     sent = spark.sparkContext.broadcast(weights)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, texts in slices(batch.column("text")):
-                owner, place = features(texts)
-                evidence = np.bincount(owner, sent.value[place], minlength=texts.n) + constant
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, texts.n) for c in ("doc_id", "host", "path")), pa.array(np.clip(evidence, -20, 20))], ["doc_id", "host", "path", "evidence"])
+            owner, place = _found(batch)
+            evidence = np.bincount(owner, sent.value[place], minlength=batch.num_rows) + constant
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "host", "path")), pa.array(np.clip(evidence, -20, 20))], ["doc_id", "host", "path", "evidence"])
 
-    rows = space.keep(docs.mapInArrow(run, "doc_id long, host string, path string, evidence double"))
+    rows = space.keep(docs.mapInArrow(judge, "doc_id long, host string, path string, evidence double"))
     logistic = lambda x: 1 / (1 + F.exp(-x))
     held = lambda c: F.least(F.greatest(c, F.lit(1e-3)), F.lit(1 - 1e-3))
     probability = logistic(F.col("evidence") + float(np.log(prior / (1 - prior))))
