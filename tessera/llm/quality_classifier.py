@@ -15,6 +15,11 @@ from tessera.llm.textbatch import LOWER, WHITE_SPACE, Texts, slices
 
 #: Features are dealt to 2**BITS places of a table, whose size is thus fixed.
 BITS = 18
+#: Stored places are split below their upper bits; HEAD is the length of the counts before them, in 16 bits.
+UPPER = 1 << BITS - 16
+HEAD = 2 * UPPER
+#: Labelled ids are marked in 2**MARKS bits (16 MB).
+MARKS = 27
 
 
 def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -52,17 +57,59 @@ def _logistic_regression(x: np.ndarray, good: np.ndarray, ridge: float = 1.0) ->
     return weights
 
 
+def _packed(owner: np.ndarray, place: np.ndarray, n: int) -> pa.Array:
+    """The ascending places of each of ``n`` texts, in two bytes each.
+
+    Those are the lower 16 bits; before them stands how many places have each value of the upper bits.
+    """
+    counts = np.bincount(owner * UPPER + (place >> 16), minlength=n * UPPER).astype(np.uint32)
+    starts = np.searchsorted(owner, np.arange(n + 1)) + np.arange(n + 1) * HEAD
+    out = np.empty(starts[-1], np.uint16)
+    out[(starts[:-1, None] + np.arange(HEAD)).ravel()] = counts.view(np.uint16)
+    out[np.arange(len(place)) + (owner + 1) * HEAD] = place & 0xFFFF
+    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((starts * 2).astype(np.int32)), pa.py_buffer(out)])
+
+
 def _found(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The features in a batch's column ``found`` as (row, place)."""
-    found = batch.column("found")
-    return np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy())), found.flatten().to_numpy()
+    found, n = batch.column("found").cast(pa.binary()), batch.num_rows
+    if not n:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    _, offsets, data = found.buffers()
+    starts = np.frombuffer(offsets, np.int32)[found.offset: found.offset + n].astype(np.int64) // 2
+    data = np.frombuffer(data, np.uint16, data.size // 2)
+    counts = data[(starts[:, None] + np.arange(HEAD)).ravel()].view(np.uint32).astype(np.int64)
+    owner = np.repeat(np.arange(n), counts.reshape(n, UPPER).sum(axis=1))
+    lower = data[starts[0] + np.arange(len(owner)) + (owner + 1) * HEAD]
+    return owner, np.repeat(np.tile(np.arange(UPPER), n), counts) << 16 | lower
+
+
+def _with_marked_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among ``ids``, and few others.
+
+    Hashed ids are marked in a table of bits of a fixed size that every task gets, so rows without a partner
+    are dropped where they lie. The more ids there are, the more others stay; a join must follow.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MARKS)) + 1  # blocks of bits count from 1
+    blocks = ids.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros(1 << MARKS - 3, np.uint8)
+    for block, bits in blocks.collect():
+        marks[(block - 1) * len(bits): block * len(bits)] = np.frombuffer(bits, np.uint8)
+    sent = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy() - 1
+            yield batch.select(["doc_id", "found"]).filter(pa.array((sent.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+
+    return docs.select("doc_id", "found", place.alias("place")).mapInArrow(marked, "doc_id long, found binary")
 
 
 def fit(docs: DataFrame, labels: DataFrame, min_z: float = 4.0, n_features: int = 500, sample: int = 20_000) -> tuple[np.ndarray, float, float]:
     """Learn what tells good documents from bad: a weight for every feature, a constant, and the
     share of good documents.
 
-    ``docs`` has ``doc_id`` and ``found``, the places of a document's features. One grouped aggregation counts
+    ``docs`` has ``doc_id`` and ``found``, the places of a document's features as :func:`_packed` stores them. One grouped aggregation counts
     every feature over all labelled documents. The ``n_features`` whose
     shares of good and bad documents differ most, and by at least ``min_z`` standard errors, go into a
     logistic regression over at most ``sample`` labelled documents, those with the smallest hashed ids.
@@ -81,7 +128,9 @@ def fit(docs: DataFrame, labels: DataFrame, min_z: float = 4.0, n_features: int
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), *(pa.array(np.append(counts[k, seen], docs_[k])) for k in (0, 1))], ["place", "bad", "good"])
 
-    rows = docs.join(small_or_not(known), "doc_id").select("found", "good").mapInArrow(count, "place long, bad long, good long").groupBy("place").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    # Only labelled documents' features move to their labels, so what is moved follows the labels at any size.
+    labelled = _with_marked_ids(docs, known).join(known.hint("merge"), "doc_id")
+    rows = labelled.select("found", "good").mapInArrow(count, "place long, bad long, good long").groupBy("place").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     table = rows.toPandas().set_index("place")  # at most 2**BITS + 1 rows
     weights = np.zeros(1 << BITS)
     if -1 not in table.index or not table.loc[-1].all():
@@ -148,12 +197,10 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
         for batch in batches:
             for i, texts in slices(batch.column("text")):
                 owner, place = features(texts)
-                at = np.searchsorted(owner, np.arange(texts.n + 1)).astype(np.int32)
-                found = pa.ListArray.from_arrays(pa.array(at), pa.array(place.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, texts.n) for c in ("doc_id", "host", "path")), found], ["doc_id", "host", "path", "found"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, texts.n) for c in ("doc_id", "host", "path")), _packed(owner, place, texts.n)], ["doc_id", "host", "path", "found"])
 
     # The texts are read once; what follows works on their features, which are much smaller.
-    docs = space.keep(docs.mapInArrow(read, "doc_id long, host string, path string, found array<int>"))
+    docs = space.keep(docs.mapInArrow(read, "doc_id long, host string, path string, found binary"))
     weights, constant, prior = fit(docs, labels)
     constant -= float(np.log(prior / (1 - prior)))
     sent = spark.sparkContext.broadcast(weights)

@@ -4,6 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
+from tessera.llm import quality_classifier
 from tessera.llm.quality_classifier import classify_quality
 from tessera.llm.quality_rules import quality_rules
 
@@ -69,3 +73,22 @@ def test_a_document_does_not_count_in_its_own_prior(spark):
     got = {r.doc_id: r for r in classify_quality(docs, labels).where("doc_id >= 1000").collect()}
     assert got[1000].evidence < 0 < got[1001].evidence
     assert abs(got[1000].site_prior - got[1001].site_prior) < 1e-9
+
+
+def test_features_are_stored_in_two_bytes_and_read_back():
+    rng = np.random.default_rng(3)
+    places = [np.sort(rng.choice(1 << quality_classifier.BITS, n, replace=False)) for n in (0, 1, 70_000, 0, 300, 0)]
+    owner = np.repeat(np.arange(len(places)), [len(p) for p in places])
+    packed = quality_classifier._packed(owner, np.concatenate(places), len(places))
+    assert len(packed[4].as_py()) == 2 * 300 + 16
+    for start in range(len(places) + 1):
+        rows, found = quality_classifier._found(pa.RecordBatch.from_arrays([packed.slice(start)], ["found"]))
+        assert rows.tolist() == (owner[owner >= start] - start).tolist()
+        assert found.tolist() == np.concatenate([*places[start:], np.zeros(0, int)]).tolist()
+
+
+def test_documents_without_labels_are_dropped_where_they_lie(spark):
+    docs = spark.range(-500, 20_000).selectExpr("id doc_id", "cast('' as binary) found")
+    ids = spark.range(-500, 20_000, 100).selectExpr("id doc_id")
+    left = {r.doc_id for r in quality_classifier._with_marked_ids(docs, ids).collect()}
+    assert left >= set(range(-500, 20_000, 100)) and len(left) < 220
