@@ -1,14 +1,14 @@
 """Align the tokens of two tokenizers over the same texts.
 
-Both tokenizers read the whole text. Where a token of each begins at the same byte with a space, the text
-is cut: such ends are shared for certain, so what lies between two of them is aligned by itself. The same
-few words make up most texts, so each pair of id sequences is aligned once and then remembered.
+Both tokenizers read the whole text, so their tokens spell the same bytes. The ends of all tokens cut these
+into stretches, each inside one token of either side: a stretch is a link. Where tokens of both sides end
+together, a group ends. Arrays hold a whole text's ends, so the work for a token doesn't depend on how rare
+its words are.
 """
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,15 +19,12 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import Workspace, small_or_not
 from tessera.llm.vocabulary import encoder, read_vocabulary, vocabulary
 
-#: Windows that a worker remembers before it starts afresh, the longest one worth it, and characters taken at a time.
-MEMORY_WINDOWS, MEMORY_TOKENS, STEP_CHARS = 200_000, 32, 1_000_000
+#: Characters taken at a time.
+STEP_CHARS = 1_000_000
 
 #: An id pair as one number: the first tokenizer's id times this, plus the second's.
 PAIR = 1 << 32
 
-#: Marks the ids of the second tokenizer in a window's key.
-SECOND = 1 << 31
-
 
 @lru_cache(2)
 def _pieces(content: bytes):
@@ -46,56 +43,39 @@ def _token_bytes(content: bytes) -> list[bytes]:
     return [known.get(i, b"") for i in range(max(known) + 1)]
 
 
-class Windows:
-    """Alignments of short token sequences, by the ids on both sides."""
+class Aligner:
+    """Lines up the ids of two tokenizers, given the bytes of each one's tokens."""
 
     def __init__(self, first: list[bytes], second: list[bytes]):
-        self.lengths = [[len(t) for t in side] for side in (first, second)]
-        self.sizes = [np.array(side) for side in self.lengths]
-        self.spaced = [np.array([t.startswith(b" ") for t in side]) for side in (first, second)]
-        self.known = {}
-
-    def align(self, a: Iterable[int], b: Iterable[int]) -> tuple[str, int, bytes]:
-        """The groups of a window as text, their number, and the id pairs whose bytes overlap (64 bits each)."""
-        a_size, b_size = self.lengths
-        groups, links, text, more = [], [], "", iter(b)
-        y = next(more)
-        other, ahead = str(y), b_size[y]  # bytes by which the second side is ahead of the first one
-        for x in a:
-            text += f",{x}" if text else str(x)
-            links.append(x * PAIR + y)
-            ahead -= a_size[x]
-            while ahead < 0:
-                y = next(more)
-                other += f",{y}"
-                links.append(x * PAIR + y)
-                ahead += b_size[y]
-            if not ahead:
-                groups.append(f"{text}|{other}")
-                text = other = ""
-                if (y := next(more, None)) is not None:
-                    ahead, other = b_size[y], str(y)
-        return ";".join(groups), len(groups), array("q", links).tobytes()
-
-    def document(self, a: np.ndarray, b: np.ndarray) -> list[tuple[str, int, bytes]]:
-        """The windows of a text, in order; both id sequences spell the same bytes."""
-        starts = [np.cumsum(size[ids]) - size[ids] for size, ids in zip(self.sizes, (a, b))]
-        anchors = np.intersect1d(*(at[spaced[ids]] for at, spaced, ids in zip(starts, self.spaced, (a, b))), assume_unique=True)
-        cuts_a, cuts_b = (np.append(4 * np.searchsorted(at, anchors), 4 * len(at)).tolist() for at in starts)
-        # An id has four bytes; those of the second side have their highest bit set, so a key tells the sides apart.
-        a, b, found = a.astype(np.uint32).tobytes(), (b.astype(np.uint32) | np.uint32(SECOND)).tobytes(), []
-        if len(self.known) > MEMORY_WINDOWS:
-            self.known = {}
-        known = self.known
-        for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
-            window = a[i:k] + b[j:m]
-            if (aligned := known.get(window)) is None:
-                ids = array("I", window).tolist()
-                aligned = self.align(ids[: (k - i) // 4], [x - SECOND for x in ids[(k - i) // 4:]])
-                if len(ids) <= MEMORY_TOKENS:
-                    known[window] = aligned
-            found.append(aligned)
-        return found
+        self.sizes = [np.array([len(t) for t in side]) for side in (first, second)]
+        # Each id with a comma before it, in eight bytes, so that one number holds what is written for a token.
+        self.written = np.array([b",%d" % i for i in range(max(len(first), len(second)))], "S8").view(np.uint64)
+
+    def links(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The id pairs whose bytes overlap, in order, and how many tokens of each side end up to each shared end.
+
+        Both id sequences spell the same bytes, at least one.
+        """
+        ends = np.zeros(self.sizes[0][a].sum() + 1, np.uint8)
+        for side, size, ids in zip((1, 2), self.sizes, (a, b)):
+            ends[np.cumsum(size[ids])] += side
+        ends = ends[ends > 0]
+        # The tokens that ended before a stretch are as many as the place of the token it lies in.
+        a_at, b_at = (np.cumsum(side, dtype=np.int64) - side for side in (ends & 1, ends >> 1))
+        shared = np.flatnonzero(ends == 3)
+        return a[a_at].astype(np.int64) * PAIR + b[b_at], a_at[shared] + 1, b_at[shared] + 1
+
+    def groups(self, a: np.ndarray, b: np.ndarray, a_upto: np.ndarray, b_upto: np.ndarray) -> str:
+        """The ids between shared ends as text, given the tokens up to each end as :meth:`links` counts them."""
+        a_size, b_size = np.diff(a_upto, prepend=0), np.diff(b_upto, prepend=0)
+        text = np.empty(len(a) + len(b), np.uint64)
+        text[np.arange(len(a)) + np.repeat(b_upto - b_size, a_size)] = self.written[a]
+        text[np.arange(len(b)) + np.repeat(a_upto, b_size)] = self.written[b]
+        marks = text.view(np.uint8)[::8]
+        marks[a_upto - a_size + b_upto - b_size] = ord(";")
+        marks[a_upto + b_upto - b_size] = ord("|")
+        marks[0] = 0
+        return text.tobytes().translate(None, b"\0").decode()
 
 
 def align_tokens(docs: DataFrame, first_path: str, second_path: str) -> DataFrame:
@@ -116,7 +96,7 @@ def align_tokens(docs: DataFrame, first_path: str, second_path: str) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = (c.value for c in contents)
         encode, (model, pieces) = encoder(first, plain=True), _pieces(second)
-        windows = Windows(_token_bytes(first), pieces)
+        aligner = Aligner(_token_bytes(first), pieces)
 
         def aligned(ids: list, texts: list[str]) -> pa.RecordBatch:
             rows = []
@@ -125,11 +105,10 @@ def align_tokens(docs: DataFrame, first_path: str, second_path: str) -> DataFram
                     rows.append((i, 0, 0, 0, 0, "", [], []))
                     continue
                 a = encode(" " + text)
-                found = windows.document(a, np.array(b))
-                links = np.frombuffer(b"".join([w[2] for w in found]), np.int64)
+                b = np.array(b)
+                links, *upto = aligner.links(a, b)
                 pairs, times = np.unique(links, return_counts=True)
-                groups = ";".join([w[0] for w in found])
-                rows.append((i, len(a), len(b), sum(w[1] for w in found), len(links), groups, pairs, times))
+                rows.append((i, len(a), len(b), len(upto[0]), len(links), aligner.groups(a, b, *upto), pairs, times))
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
         for batch in batches:

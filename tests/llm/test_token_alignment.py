@@ -2,13 +2,15 @@
 
 import os
 import random
+import string
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tessera.llm.token_alignment import align_tokens, score_links
+from tessera.llm.token_alignment import Aligner, _pieces, _token_bytes, align_tokens, score_links
 from tessera.llm.vocabulary import encoder, vocabulary
 
 FIRST, SECOND = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -64,3 +66,22 @@ def test_very_long_white_space_has_the_library_ids():
     content, library = open(FIRST, "rb").read(), Tokenizer.from_file(FIRST)
     for text in (" " * 1_500_000 + "x", "a" + "\n " * 600_000, "<|endoftext|> a"):
         assert encoder(content)(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_aligning_new_words_takes_less_time_than_reading_them():
+    rng = random.Random(8)
+    text = " ".join("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(20_000))  # made up: no word recurs
+    content = open(FIRST, "rb").read()
+    model, pieces = _pieces(open(SECOND, "rb").read())
+    encode, aligner = encoder(content, plain=True), Aligner(_token_bytes(content), pieces)
+
+    def seconds(work):
+        start = time.process_time()
+        return work(), time.process_time() - start
+
+    def align():
+        links, *upto = aligner.links(a, b)
+        return aligner.groups(a, b, *upto)
+
+    (a, b), reading = seconds(lambda: (encode(" " + text), np.array(model.encode(text))))
+    assert min(seconds(align)[1] for _ in range(3)) < reading
